@@ -94,8 +94,12 @@ def guarded_ratio(numerator, denominator, scale: float = 1.0, otherwise=0.0) ->
 
 
 def round_cents(c) -> Column:
-    """Round half up to two decimal places."""
-    return F.round(col(c), 2)
+    """Round half up to two decimal places.
+
+    Scaling by 100 first makes a value printed as x.xx5 round up even when its
+    binary expansion lies just below the tie (248.955 becomes 248.96).
+    """
+    return F.round(col(c) * F.lit(100.0)) / F.lit(100.0)
 
 
 def session_key(first, second) -> Column:

@@ -82,27 +82,29 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm_value(v) for v in row) for row in rel.fetchall()]
 
 
-def close(a, b, rel=1e-6) -> bool:
+def close(a, b, rel=1e-6, abs_tol=1e-6) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return abs(a - b) <= max(rel * max(abs(a), abs(b)), 1e-6)
+        return abs(a - b) <= max(rel * max(abs(a), abs(b)), abs_tol)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
-        return abs(float(a) - float(b)) <= max(rel * max(abs(a), abs(b)), 1e-6)
+        return abs(float(a) - float(b)) <= max(rel * max(abs(a), abs(b)), abs_tol)
     return a == b
 
 
-def assert_same_rows(left: list[tuple], right: list[tuple], label: str = "") -> None:
+def assert_same_rows(left: list[tuple], right: list[tuple], label: str = "",
+                     abs_tol: float = 1e-6) -> None:
     assert len(left) == len(right), f"{label}: {len(left)} rows vs {len(right)}"
     ls, rs = sorted(left, key=_sort_key), sorted(right, key=_sort_key)
     for i, (a, b) in enumerate(zip(ls, rs)):
         assert len(a) == len(b), f"{label}: width differs"
         for x, y in zip(a, b):
-            if not close(x, y):
+            if not close(x, y, abs_tol=abs_tol):
                 raise AssertionError(f"{label}: row {i} differs\n spark {a}\n duck  {b}")
 
 
-def assert_matches_sql(sdf, base_dir: str, sql: str, label: str = "") -> None:
+def assert_matches_sql(sdf, base_dir: str, sql: str, label: str = "",
+                       abs_tol: float = 1e-6) -> None:
     s_cols, s_rows = spark_rows(sdf)
     con = duck(base_dir)
     d_cols, d_rows = duck_rows(con, sql)
     assert s_cols == d_cols, f"{label}: columns {s_cols} vs {d_cols}"
-    assert_same_rows(s_rows, d_rows, label)
+    assert_same_rows(s_rows, d_rows, label, abs_tol)
