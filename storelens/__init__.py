@@ -8,3 +8,11 @@ the Parquet scan and split partial from final aggregation.  Jobs named
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# The few pandas UDFs in the library carry their code with the task, so
+# executors need no separate copy of this package on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
