@@ -79,13 +79,10 @@ def _display(groups: DataFrame) -> DataFrame:
     )
 
 
-def traffic_detail(events: DataFrame, start=None, end=None, model: str = "last_click",
-                   sort: str | None = "orders", limit: int | None = 10_000, offset: int = 0,
-                   already_unique: bool = False) -> DataFrame:
-    """One page per tenant of traffic groups, sorted by ``sort`` (orders,
-    revenue, sessions, add_to_carts, event_date or hour; anything else means
-    orders) and then by every measure and key, with ``total_rows`` and an
-    exact ``has_more``.  The limit defaults to 10,000 and is capped at 50,000."""
+def detail_page(groups: DataFrame, sort: str | None = "orders", limit: int | None = 10_000,
+                offset: int = 0) -> DataFrame:
+    """One page per tenant of already computed traffic groups (see
+    ``traffic_groups``), so a stored full report can serve any page."""
     lim, off = clamp_page(limit, offset, 10_000, 50_000)
     key = choose_sort(sort, SORT_CHOICES, "orders")
     ties = ["orders", "revenue", "sessions", "add_to_carts", "paid_orders", "paid_revenue",
@@ -93,16 +90,12 @@ def traffic_detail(events: DataFrame, start=None, end=None, model: str = "last_c
     order = [F.col(key).desc()] + [F.col(c).desc() for c in ties] + [
         F.col(c).asc() for c in ("source", "medium", "campaign", "traffic_category",
                                   "page_location", "content", "discount_code")]
-    groups = traffic_groups(events, start, end, model, already_unique)
-    page = page_per_group(groups, ["tenant"], order, lim, off)
-    return _display(page)
+    return _display(page_per_group(groups, ["tenant"], order, lim, off))
 
 
-def traffic_summary(events: DataFrame, start=None, end=None, model: str = "last_click",
-                    already_unique: bool = False) -> DataFrame:
-    """Per-tenant totals over all traffic groups with conversion, cart and
-    checkout rates and order averages, rounded half up to cents."""
-    shown = _display(traffic_groups(events, start, end, model, already_unique))
+def groups_summary(groups: DataFrame) -> DataFrame:
+    """Per-tenant totals and rates over already computed traffic groups."""
+    shown = _display(groups)
     t = shown.groupBy("tenant").agg(*[F.sum(c).alias(c) for c in MEASURES])
     return t.select(
         "tenant",
@@ -118,6 +111,23 @@ def traffic_summary(events: DataFrame, start=None, end=None, model: str = "last_
     )
 
 
+def traffic_detail(events: DataFrame, start=None, end=None, model: str = "last_click",
+                   sort: str | None = "orders", limit: int | None = 10_000, offset: int = 0,
+                   already_unique: bool = False) -> DataFrame:
+    """One page per tenant of traffic groups, sorted by ``sort`` (orders,
+    revenue, sessions, add_to_carts, event_date or hour; anything else means
+    orders) and then by every measure and key, with ``total_rows`` and an
+    exact ``has_more``.  The limit defaults to 10,000 and is capped at 50,000."""
+    return detail_page(traffic_groups(events, start, end, model, already_unique), sort, limit, offset)
+
+
+def traffic_summary(events: DataFrame, start=None, end=None, model: str = "last_click",
+                    already_unique: bool = False) -> DataFrame:
+    """Per-tenant totals over all traffic groups with conversion, cart and
+    checkout rates and order averages, rounded half up to cents."""
+    return groups_summary(traffic_groups(events, start, end, model, already_unique))
+
+
 def traffic_detail_stacked(events: DataFrame, start=None, end=None, model: str = "last_click",
                            already_unique: bool = False) -> DataFrame:
     """Session, cart and purchase aggregates as separate rows ('kind') over
