@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.expressions import utc_date
-from storelens.sources.schemas import CONFIG, DDL, GROWING, schema_of
+from storelens.sources.schemas import CONFIG, DDL, GROWING, column_names, schema_of
 from storelens.sources.store import path_exists
 from storelens.sources.tables import dataset_path, read_dataset
 
-EVENT_COLUMNS = [f.name for f in schema_of("site_events").fields]
+EVENT_COLUMNS = column_names("site_events")
 
 
 def event_reject_reason(df: DataFrame):
@@ -73,7 +73,7 @@ def ingest_site_events(spark: SparkSession, source_path: str, table_path: str,
     return spark.read.schema(schema_of("site_events")).parquet(table_path).select(*EVENT_COLUMNS)
 
 
-SALES_COLUMNS = [f.name for f in schema_of("purchase_items").fields] + ["sale_date"]
+SALES_COLUMNS = column_names("purchase_items") + ["sale_date"]
 SALES_SCHEMA = DDL["purchase_items"] + ", sale_date DATE"
 
 

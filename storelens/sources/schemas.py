@@ -85,6 +85,11 @@ GROWING = ("site_events", "order_touches", "purchase_items", "lead_orders", "ad_
 CONFIG = ("admin_requests", "account_grants", "goal_docs", "traffic_rules")
 
 
+def column_names(dataset: str) -> list[str]:
+    """Column names of ``dataset`` in declared order (no session needed)."""
+    return [part.split()[0] for part in DDL[dataset].split(",")]
+
+
 def schema_of(dataset: str) -> StructType:
     """The declared StructType of ``dataset``."""
     return StructType.fromDDL(DDL[dataset])
