@@ -1,15 +1,19 @@
-"""Connected components over an edge list, as iterated DataFrame joins.
-
-Each node starts labelled with itself.  A round (1) lowers every node's
-label to the smallest label among its neighbours (a grouped ``min``, which
-pre-aggregates map-side, so a hub node with millions of edges costs one
-partial aggregate per task, not one hot task), then (2) jumps every label to
-its label's label.  Labels only decrease and are always node ids of the same
-component, so at the fixpoint every component carries its smallest node id.
-Pointer jumping makes the number of rounds grow with the log of a chain's
-length rather than its length.  Each round's labels are checkpointed to the
-shared checkpoint folder to cut the lineage; the loop stops when a round
-changes no label (one small count per round reaches the driver).
+"""Connected components over an edge list with the alternating Large-Star
+and Small-Star rounds of Kiveris et al. ("Connected Components in MapReduce
+and Beyond", SoCC 2014), expressed as DataFrame aggregations and joins.
+
+* Large-Star: every node links each strictly larger neighbour to the
+  smallest node among itself and its neighbours.
+* Small-Star: every node links itself and each smaller neighbour to the
+  smallest node among itself and its smaller neighbours.
+
+Both keep components intact, and alternating them turns every component
+into a star around its smallest node within O(log^2 n) rounds.  Each round
+is a grouped ``min`` per node (partial aggregation map-side, so a hub with
+millions of edges does not put them in one task) and a join back to the
+edges.  Each round's edges are checkpointed to the shared checkpoint folder
+to cut the lineage; the loop stops when a round leaves the edge set
+unchanged (one small count per round reaches the driver).
 """
 
 from __future__ import annotations
@@ -22,39 +26,54 @@ from pyspark.sql import functions as F
 from storelens.session import checkpoint_root
 
 
+def _undirected(edges: DataFrame, scope: list[str]) -> DataFrame:
+    both = edges.unionByName(edges.select(*scope, F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.where(F.col("u") != F.col("v")).distinct()
+
+
+def _large_star(edges: DataFrame, scope: list[str]) -> DataFrame:
+    low = edges.groupBy(*scope, "u").agg(F.min("v").alias("m"))
+    low = low.select(*scope, "u", F.least("u", "m").alias("m"))
+    linked = (edges.join(low, [*scope, "u"]).where(F.col("v") > F.col("u"))
+              .select(*scope, F.col("v").alias("u"), F.col("m").alias("v")))
+    return _undirected(linked, scope)
+
+
+def _small_star(edges: DataFrame, scope: list[str]) -> DataFrame:
+    smaller = edges.where(F.col("v") < F.col("u"))
+    low = smaller.groupBy(*scope, "u").agg(F.min("v").alias("m"))
+    linked_nbrs = (smaller.join(low, [*scope, "u"])
+                   .select(*scope, F.col("v").alias("u"), F.col("m").alias("v")))
+    linked_self = low.select(*scope, "u", F.col("m").alias("v"))
+    # Every undirected edge is a smaller-neighbour edge of its larger end,
+    # so the two link sets above replace all edges.
+    return _undirected(linked_nbrs.unionByName(linked_self), scope)
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame, scope: Sequence[str] = (),
-                         max_rounds: int = 100) -> DataFrame:
+                         max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    ``edges`` has columns ``*scope, src, dst``; ``nodes`` has ``*scope, node``
-    and must include every edge endpoint.  Components never cross ``scope``
-    (for example a tenant).  Returns ``*scope, node, component``.
+    ``edges`` has columns ``*scope, src, dst``; ``nodes`` has ``*scope, node``.
+    Components never cross ``scope`` (for example a tenant).  Returns
+    ``*scope, node, component``.
     """
     scope = list(scope)
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = (edges.select(*scope, F.col("src").alias("a"), F.col("dst").alias("b"))
-            .unionByName(edges.select(*scope, F.col("dst").alias("a"), F.col("src").alias("b")))
-            .where(F.col("a") != F.col("b")).distinct())
-    both = both.checkpoint()
-    labels = nodes.select(*scope, "node", F.col("node").alias("label")).distinct().checkpoint()
+    checkpoint_root(nodes.sparkSession)
+    current = _undirected(edges.select(*scope, F.col("src").alias("u"), F.col("dst").alias("v")),
+                          scope).checkpoint()
+    size = current.count()
     for _ in range(max_rounds):
-        # (1) smallest label among the node and its neighbours.
-        via = (both.join(labels.withColumnRenamed("node", "a").withColumnRenamed("label", "la"),
-                         on=[*scope, "a"])
-               .groupBy(*scope, F.col("b").alias("node")).agg(F.min("la").alias("nbr")))
-        lowered = (labels.join(via, on=[*scope, "node"], how="left")
-                   .select(*scope, "node", F.least("label", F.coalesce("nbr", "label")).alias("label")))
-        # (2) pointer jumping: adopt the label's own label.
-        parent = lowered.select(*scope, F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (lowered.join(parent, on=[*scope, "label"], how="left")
-                  .select(*scope, "node", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), on=[*scope, "node"])
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        nxt = _small_star(_large_star(current, scope), scope).checkpoint()
+        nxt_size = nxt.count()
+        same = nxt_size == size and nxt.join(current, [*scope, "u", "v"], "left_anti").limit(1).count() == 0
+        current, size = nxt, nxt_size
+        if same:
             break
     else:
         raise RuntimeError("connected components did not converge")
-    return labels.select(*scope, "node", F.col("label").alias("component"))
+    centre = current.groupBy(*scope, "u").agg(F.min("v").alias("m")) \
+        .select(*scope, F.col("u").alias("node"), F.least("u", "m").alias("component"))
+    all_nodes = nodes.select(*scope, "node").distinct()
+    return (all_nodes.join(centre, [*scope, "node"], "left")
+            .select(*scope, "node", F.coalesce("component", "node").alias("component")))

@@ -4,7 +4,7 @@ site-measured orders, spend reconciliation and top creatives by ROAS."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.expressions import (
@@ -44,8 +44,17 @@ def upsert_ad_results(spark: SparkSession, loads: DataFrame, table_root: str) ->
     """Merge new platform loads into the current ad results table under
     ``table_root`` (a new snapshot per run) and return the new table."""
     previous = read_snapshot(spark, table_root, schema_of("ad_daily"))
-    merged = loads if previous is None else previous.unionByName(loads)
-    path = write_snapshot(current_ad_results(merged), table_root)
+    if previous is None:
+        merged = current_ad_results(loads)
+    else:
+        # Per ad-day keep the side holding the newest load; on a tie the load
+        # is already stored, so the stored rows stay and nothing is doubled.
+        tagged = previous.withColumn("__side", F.lit(0)).unionByName(loads.withColumn("__side", F.lit(1)))
+        newest = current_ad_results(tagged)
+        w = Window.partitionBy(*AD_DAY_KEY)
+        merged = (newest.withColumn("__first", F.min("__side").over(w))
+                  .where(F.col("__side") == F.col("__first")).drop("__side", "__first"))
+    path = write_snapshot(merged, table_root)
     return spark.read.schema(schema_of("ad_daily")).parquet(path)
 
 
