@@ -6,8 +6,9 @@ Sinks are crash-safe and exactly-once:
   each micro-batch's files atomically with the checkpoint.
 * Running aggregates are written by ``foreachBatch`` into a result log
   partitioned by ``epoch``.  A micro-batch that is re-run after a stop
-  overwrites only its own epoch folder, and readers take the newest epoch of
-  every key, so nothing is lost or counted twice.
+  overwrites only its own epoch folder, and readers combine the epochs
+  (newest value per key, or the sum of additive partial sums), so nothing is
+  lost or counted twice.
 """
 
 from __future__ import annotations
@@ -127,45 +128,46 @@ def daily_revenue_table(spark: SparkSession, result_path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- hourly category sales
 
+HOURLY_KEY = ["tenant", "item_category", "window_start"]
+
+
 def _hourly_batch(result_path: str):
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite") \
+        partial = (batch.groupBy("tenant", F.coalesce("item_category", F.lit("")).alias("item_category"),
+                                 F.window("event_timestamp", "1 hour").start.alias("window_start"))
+                   .agg(F.count(F.lit(1)).alias("items"), F.sum("quantity").alias("quantity"),
+                        F.sum(F.coalesce("item_revenue", F.lit(0.0))).alias("revenue")))
+        partial.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite") \
             .partitionBy("epoch").parquet(result_path)
     return apply
 
 
 def stream_hourly_category_sales(spark: SparkSession, source_path: str, work_path: str,
-                                 lateness: str = "11 days", max_files_per_trigger: int | None = None,
-                                 available_now: bool = True,
+                                 max_files_per_trigger: int | None = None, available_now: bool = True,
                                  stop_after_batches: int | None = None) -> DataFrame:
     """Live items, quantity and revenue per store, product category (NULL as
     '') and UTC clock hour.
 
-    A windowed streaming aggregation with a watermark of ``lateness`` keeps
-    the state bounded; its updated rows go each micro-batch to the epoch
-    result log.  Rows later than the watermark are dropped by Spark, so the
-    default allows the ten days a purchase may take to arrive."""
+    Each micro-batch sums its own rows per (store, category, hour) and writes
+    them under its epoch; the live table is the sum over epochs.  Sums add up
+    across batches, so a purchase arriving any number of days late is still
+    counted, no streaming state has to be kept, and a re-run epoch rewrites
+    the same partial sums instead of adding them twice."""
     items = _source(spark, "purchase_items", source_path, max_files_per_trigger)
-    agg = (items.withWatermark("event_timestamp", lateness)
-           .groupBy("tenant", F.coalesce("item_category", F.lit("")).alias("item_category"),
-                    F.window("event_timestamp", "1 hour").alias("w"))
-           .agg(F.count(F.lit(1)).alias("items"), F.sum("quantity").alias("quantity"),
-                F.sum(F.coalesce("item_revenue", F.lit(0.0))).alias("revenue"))
-           .select("tenant", "item_category", F.col("w.start").alias("window_start"),
-                   "items", "quantity", "revenue"))
     result_path = f"{work_path}/hourly"
-    writer = (agg.writeStream.outputMode("update").foreachBatch(_hourly_batch(result_path))
+    writer = (items.writeStream.foreachBatch(_hourly_batch(result_path))
               .option("checkpointLocation", f"{work_path}/checkpoint"))
     _run(writer, available_now, stop_after_batches)
     return hourly_sales_table(spark, result_path)
 
 
 def hourly_sales_table(spark: SparkSession, result_path: str) -> DataFrame:
+    """The live hourly table: partial sums added over all committed epochs."""
     if not path_exists(spark, result_path):
         return spark.createDataFrame(
             [], "tenant string, item_category string, window_start timestamp, items bigint, "
                 "quantity bigint, revenue double")
-    return latest_epoch_rows(spark.read.parquet(result_path), ["tenant", "item_category", "window_start"]) \
-        .select("tenant", "item_category", "window_start", "items", "quantity", "revenue")
-
-
+    parts = spark.read.parquet(result_path)
+    return parts.groupBy(*HOURLY_KEY).agg(
+        F.sum("items").cast("bigint").alias("items"), F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum("revenue").alias("revenue"))
