@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.plans import admin, ads, catalog, channel, leads, orders, purchases, traffic
-from storelens.session import new_work_dir
+from storelens.functions.expressions import date_between
+from storelens.operators.dedup import distinct_events
+from storelens.session import checkpoint_root, new_work_dir
+from storelens.sources.schemas import schema_of
 from storelens.sources.materialize import materialize_report
 from storelens.sources.tables import read_dataset
 
@@ -42,8 +45,18 @@ def report_materialize_job(spark: SparkSession, base_dir: str, store_root: str |
     return traffic.detail_page(groups, sort, limit, offset)
 
 
-def _reports(spark: SparkSession, base_dir: str, start, end) -> dict[str, DataFrame]:
-    events = read_dataset(spark, base_dir, "site_events")
+def _reports(spark: SparkSession, base_dir: str, start, end, events_table: str | None = None
+             ) -> dict[str, DataFrame]:
+    """Every report over the same inputs.  Events are de-duplicated once:
+    either ``events_table`` names the clean table written by the ingest job,
+    or the raw events are de-duplicated and checkpointed here, and every
+    report then reads them with ``already_unique=True``."""
+    if events_table is not None:
+        events = spark.read.schema(schema_of("site_events")).parquet(events_table)
+    else:
+        checkpoint_root(spark)
+        events = distinct_events(read_dataset(spark, base_dir, "site_events")
+                                 .where(date_between("event_date", start, end))).checkpoint()
     ads_now = ads.current_ad_results(read_dataset(spark, base_dir, "ad_daily"))
     orders_now = orders.current_orders(read_dataset(spark, base_dir, "order_touches"))
     items = read_dataset(spark, base_dir, "purchase_items")
@@ -51,15 +64,15 @@ def _reports(spark: SparkSession, base_dir: str, start, end) -> dict[str, DataFr
     scores = read_dataset(spark, base_dir, "item_scores")
     tests = read_dataset(spark, base_dir, "experiment_impressions")
     pairs = read_dataset(spark, base_dir, "lead_orders")
-    groups = traffic.traffic_groups(events, start, end)
-    perf = channel.channel_performance(events, start, end)
+    groups = traffic.traffic_groups(events, start, end, already_unique=True)
+    perf = channel.channel_performance(events, start, end, already_unique=True)
     stores = admin.stores_of(events)
     return {
         "channel_performance": perf,
         "channel_summary": channel.channel_summary(perf),
         "traffic_detail": traffic._display(groups),
         "traffic_summary": traffic.groups_summary(groups),
-        "daily_funnel": traffic.daily_funnel(events, start, end),
+        "daily_funnel": traffic.daily_funnel(events, start, end, already_unique=True),
         "campaign_results": ads.campaign_results(ads_now, start, end),
         "campaign_summary": ads.campaign_summary(ads_now, start, end),
         "creative_results": ads.creative_results(ads_now, start, end),
@@ -78,12 +91,12 @@ def _reports(spark: SparkSession, base_dir: str, start, end) -> dict[str, DataFr
 
 
 def daily_report_refresh(spark: SparkSession, base_dir: str, out_root: str, start=None,
-                         end=None) -> DataFrame:
+                         end=None, events_table: str | None = None) -> DataFrame:
     """Recompute every report for all stores over [start, end] and write
     each to ``<out_root>/<report>`` partitioned by tenant.  Returns one row
     per report with its folder and the rows written (read back)."""
     rows = []
-    for name, df in _reports(spark, base_dir, start, end).items():
+    for name, df in _reports(spark, base_dir, start, end, events_table).items():
         path = f"{out_root.rstrip('/')}/{name}"
         writer = df.write.mode("overwrite")
         if "tenant" in df.columns:

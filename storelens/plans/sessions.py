@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storelens.functions.expressions import date_between, net_revenue, utc_date
 from storelens.operators.dedup import distinct_events
 from storelens.operators.sequence import number_within
-from storelens.session import new_work_dir
+from storelens.session import checkpoint_root, new_work_dir
 from storelens.sources.tables import read_dataset
 
 SESSION_KEY = ["tenant", "user_pseudo_id", "ga_session_id"]
@@ -78,7 +78,7 @@ def _is_direct(source: str = "source"):
 
 
 def order_touch_attribution(events: DataFrame, sessions: DataFrame | None = None,
-                            already_unique: bool = False) -> DataFrame:
+                            already_unique: bool = False, materialize: bool = True) -> DataFrame:
     """Each order's last non-direct click (else last session), first click
     and first-lead session, from the buyer's sessions that started at or
     before the order.  Ties on session start go to the smallest session id.
@@ -87,9 +87,18 @@ def order_touch_attribution(events: DataFrame, sessions: DataFrame | None = None
     (buyer, day): a running ``last`` over the day's sessions and orders in
     time order, combined with the latest session of the buyer's earlier days
     (a running ``max`` over the small per-day table).  No order is paired
-    with all of its buyer's sessions, and only buyers' sessions are read."""
+    with all of its buyer's sessions, and only buyers' sessions are read.
+
+    The session table and the orders feed several branches of the plan;
+    with ``materialize`` they are checkpointed once (to the shared checkpoint
+    folder) instead of being recomputed by each branch."""
     orders = first_purchases(events, already_unique).withColumnRenamed("first_seen", "order_time")
     sess = sessions if sessions is not None else session_summary(events, already_unique)
+    if materialize:
+        checkpoint_root(events.sparkSession)
+        orders = orders.checkpoint()
+        if sessions is None:
+            sess = sess.checkpoint()
     buyers = orders.select("tenant", "user_pseudo_id").distinct()
     sess = sess.join(buyers, ["tenant", "user_pseudo_id"], "left_semi")
     touch = F.struct(F.col("session_start").alias("t"), (-F.col("ga_session_id")).alias("neg_id"),

@@ -59,7 +59,8 @@ def ingest_site_events(spark: SparkSession, source_path: str, table_path: str,
     checked = batch.withColumn("reject_reason", event_reject_reason(batch)).checkpoint()
     high_water = checked.agg(F.max("loaded_at")).first()[0]
     checked.where(F.col("reject_reason").isNotNull()).write.mode("append").parquet(quarantine_path)
-    valid = checked.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS).dropDuplicates(["event_id"])
+    # Rows sharing an event_id are identical copies, so a hash distinct keeps one.
+    valid = checked.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS).distinct()
     if path_exists(spark, table_path):
         current = spark.read.schema(schema_of("site_events")).parquet(table_path)
         valid = valid.join(current.select("tenant", "event_date", "event_id"),
