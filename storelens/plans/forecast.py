@@ -8,21 +8,26 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.expressions import NOT_SET, as_date, nan_to_zero, net_revenue, trimmed_lower
+from storelens.functions.expressions import (
+    NOT_SET, PAID_STATUSES, as_date, guarded_ratio, nan_to_zero, net_revenue, trimmed_lower)
 from storelens.operators.dedup import distinct_events
 from storelens.sources.tables import read_dataset
 
 
-def daily_purchase_revenue(events: DataFrame, already_unique: bool = False) -> DataFrame:
-    """Net revenue of last-click purchases per tenant and day (NaN as 0)."""
+def daily_purchase_revenue(events: DataFrame, already_unique: bool = False,
+                           paid_only: bool = False) -> DataFrame:
+    """Net revenue of last-click purchases per tenant and day (NaN as 0);
+    with ``paid_only`` only orders whose status is paid or authorized."""
     buys = events.where(F.col("event_name") == "purchase")
+    if paid_only:
+        buys = buys.where(F.col("status").isin(*PAID_STATUSES))
     buys = distinct_events(buys, ["tenant", "event_date", "value", "total_discounts", "shipping_value"],
                            already_unique)
     return buys.groupBy("tenant", "event_date").agg(F.sum(nan_to_zero(net_revenue())).alias("revenue"))
 
 
 def revenue_forecast(events: DataFrame, as_of=None, horizon_days: int = 28, weeks: int = 8,
-                     already_unique: bool = False) -> DataFrame:
+                     already_unique: bool = False, paid_only: bool = False) -> DataFrame:
     """Forecast each store's daily revenue for ``horizon_days`` after
     ``as_of`` (default: the last event date) as the mean revenue of the same
     weekday over the last ``weeks`` weeks, with a 95% band from that
@@ -31,7 +36,7 @@ def revenue_forecast(events: DataFrame, as_of=None, horizon_days: int = 28, week
     The history calendar is generated per store with ``sequence`` (one row
     per store and day), so the work grows with stores x days, never with a
     join of all stores against all days."""
-    daily = daily_purchase_revenue(events, already_unique)
+    daily = daily_purchase_revenue(events, already_unique, paid_only)
     if as_of is None:
         as_of = events.agg(F.max("event_date")).first()[0]
     last = as_of_date = as_date(as_of)
@@ -102,6 +107,54 @@ def lead_purchase_propensity(pairs: DataFrame, as_of=None, maturity_days: int =
                          F.coalesce("segment_buyers", F.lit(0)).cast("bigint").alias("segment_buyers"))
 
 
+def goal_pacing(events: DataFrame, goal_docs: DataFrame, as_of=None, weeks: int = 8,
+                already_unique: bool = False) -> DataFrame:
+    """Month-to-date paid revenue per store beside the month's revenue goal,
+    projected to the end of the month with the weekday-seasonal forecast of
+    paid revenue for the remaining days.
+
+    ``as_of`` (default: the last event date) closes the elapsed part of the
+    month.  The goal is the store's ``meta_receita_paga`` for the month, or
+    the default goal when the store uses defaults."""
+    from storelens.plans.admin import goal_attainment, goals_with_defaults, stores_of
+    from storelens.plans.channel import channel_performance
+
+    if as_of is None:
+        as_of = events.agg(F.max("event_date")).first()[0]
+    day = as_date(as_of)
+    first = day.replace(day=1)
+    nxt = (first + dt.timedelta(days=32)).replace(day=1)
+    last = nxt - dt.timedelta(days=1)
+    month_rows = events.where((F.col("event_date") >= F.lit(first)) & (F.col("event_date") <= F.lit(day)))
+    goals = goals_with_defaults(stores_of(events), goal_docs)
+    actual = goal_attainment(channel_performance(month_rows, already_unique=already_unique), goals) \
+        .select("tenant", "month", "paid_revenue", "revenue_goal")
+    rest_days = (last - day).days
+    if rest_days > 0:
+        rest = (revenue_forecast(events, day, rest_days, weeks, already_unique, paid_only=True)
+                .groupBy("tenant").agg(F.sum("forecast_revenue").alias("forecast_rest_revenue")))
+        actual = actual.join(rest, "tenant", "left")
+    else:
+        actual = actual.withColumn("forecast_rest_revenue", F.lit(0.0))
+    projected = F.col("paid_revenue") + F.coalesce("forecast_rest_revenue", F.lit(0.0))
+    remaining_goal = F.greatest(F.col("revenue_goal") - F.col("paid_revenue"), F.lit(0.0))
+    return actual.select(
+        "tenant", "month", F.lit(day).alias("as_of"),
+        F.lit((day - first).days + 1).alias("days_elapsed"), F.lit(last.day).alias("days_in_month"),
+        F.col("paid_revenue").alias("mtd_paid_revenue"),
+        F.coalesce("forecast_rest_revenue", F.lit(0.0)).alias("forecast_rest_revenue"),
+        projected.alias("projected_paid_revenue"), "revenue_goal",
+        F.when(F.col("revenue_goal") > 0, projected / F.col("revenue_goal") * 100.0)
+        .alias("projected_attainment"),
+        F.when(F.col("revenue_goal").isNotNull() & F.lit(rest_days > 0),
+               remaining_goal / F.lit(max(rest_days, 1))).alias("required_daily_revenue"))
+
+
+def goal_pacing_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame:
+    return goal_pacing(read_dataset(spark, base_dir, "site_events"),
+                       read_dataset(spark, base_dir, "goal_docs"), as_of)
+
+
 def revenue_forecast_job(spark: SparkSession, base_dir: str, as_of=None, horizon_days: int = 28,
                          weeks: int = 8) -> DataFrame:
     return revenue_forecast(read_dataset(spark, base_dir, "site_events"), as_of, horizon_days, weeks)

@@ -119,6 +119,30 @@ def orders_by_sales_channel(current: DataFrame, start=None, end=None) -> DataFra
                     guarded_ratio("revenue", "orders").alias("average_order_value"))
 
 
+TOUCHES = [("last_click", "traffic_category"), ("first_click", "fs_traffic_category"),
+           ("first_lead", "fsm_traffic_category")]
+
+
+def touch_category_performance(current: DataFrame, start=None, end=None) -> DataFrame:
+    """Orders, paid orders and gross revenue per store, UTC order day, touch
+    (last click, first click, first lead) and that touch's traffic category
+    (NULL or '' read '').  Each order contributes one row per touch through a
+    single ``explode`` of three structs, so the three views cost one scan and
+    one aggregation."""
+    rows = current.where(instant_on_dates("created_at", start, end))
+    touches = F.array(*[F.struct(F.lit(name).alias("touch"), blank_to(col, "").alias("traffic_category"))
+                        for name, col in TOUCHES])
+    exploded = rows.select("tenant", utc_date("created_at").alias("order_date"), "status", "value",
+                           F.explode(touches).alias("t"))
+    g = exploded.groupBy("tenant", "order_date", F.col("t.touch").alias("touch"),
+                         F.col("t.traffic_category").alias("traffic_category")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("status").isin(*PAID_STATUSES)).cast("bigint").alias("paid_orders"),
+        F.sum(F.coalesce("value", F.lit(0.0))).alias("revenue"))
+    return g.select("tenant", "order_date", "touch", "traffic_category", "orders", "paid_orders", "revenue",
+                    guarded_ratio("revenue", "orders").alias("average_order_value"))
+
+
 # ---------------------------------------------------------------- jobs
 
 DEFAULT_AS_OF = dt.datetime(2025, 11, 30, 15, 0, tzinfo=dt.timezone.utc)
@@ -154,6 +178,10 @@ def revenue_today_job(spark: SparkSession, base_dir: str, as_of: dt.datetime = D
     return revenue_today(_current(spark, base_dir), as_of, zone)
 
 
+def touch_category_performance_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    return touch_category_performance(_current(spark, base_dir), start, end)
+
+
 def orders_by_sales_channel_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     return orders_by_sales_channel(_current(spark, base_dir), start, end)
 
@@ -199,3 +227,10 @@ SELECT tenant, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS order_date,
   sum(coalesce(value, 0)) AS revenue, sum(coalesce(value, 0)) / count(*) AS average_order_value
 FROM {_CURRENT_SQL} GROUP BY ALL
 """
+
+TOUCH_CATEGORY_PERFORMANCE_SQL = " UNION ALL ".join(f"""
+SELECT tenant, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS order_date, '{name}' AS touch,
+  coalesce({col}, '') AS traffic_category, count(*) AS orders,
+  CAST(count(*) FILTER (WHERE status IN ('paid', 'authorized')) AS BIGINT) AS paid_orders,
+  sum(coalesce(value, 0)) AS revenue, sum(coalesce(value, 0)) / count(*) AS average_order_value
+FROM {_CURRENT_SQL} GROUP BY tenant, order_date, coalesce({col}, '')""" for name, col in TOUCHES)

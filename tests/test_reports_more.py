@@ -159,3 +159,26 @@ def test_propensity_matches_pandas(spark, sf001):
         want = base if s is None else (s["sum"] + 10 * base) / (s["count"] + 10)
         assert abs(got[(r.tenant, r.email)] - want) < 1e-9
     assert len(got) == int((~L.bought).sum())
+
+
+def test_goal_pacing_adds_forecast_to_month_to_date(spark, sf001):
+    as_of = dt.date(2025, 11, 12)
+    got = {r.tenant: r for r in forecast.goal_pacing_job(spark, sf001, as_of).collect()}
+    con = duck(sf001)
+    mtd = dict(con.sql("""
+        SELECT tenant, sum(CASE WHEN isnan(r) THEN 0 ELSE coalesce(r, 0) END) FROM (
+          SELECT tenant, event_date, value - coalesce(total_discounts, 0) + coalesce(shipping_value, 0) AS r
+          FROM (SELECT DISTINCT ON (event_id) * FROM site_events)
+          WHERE event_name = 'purchase' AND status IN ('paid', 'authorized')
+            AND event_date BETWEEN DATE '2025-11-01' AND DATE '2025-11-12')
+        GROUP BY tenant""").fetchall())
+    rest = {r.tenant: r.total for r in forecast.revenue_forecast(
+        read_dataset(spark, sf001, "site_events"), as_of, 18, paid_only=True)
+        .groupBy("tenant").agg(F.sum("forecast_revenue").alias("total")).collect()}
+    assert got
+    for tenant, row in got.items():
+        assert row.days_elapsed == 12 and row.days_in_month == 30 and row.month == "2025-11"
+        assert abs(row.mtd_paid_revenue - mtd.get(tenant, 0.0)) < 1e-6
+        assert abs(row.projected_paid_revenue - row.mtd_paid_revenue - rest[tenant]) < 1e-6
+        if row.revenue_goal:
+            assert abs(row.projected_attainment - row.projected_paid_revenue / row.revenue_goal * 100) < 1e-9
