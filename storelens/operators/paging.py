@@ -24,6 +24,21 @@ def clamp_page(limit: int | None, offset: int | None, default: int,
     return lim, off
 
 
+LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def allow_group_limit(df: DataFrame, rows: int) -> None:
+    """Let the optimizer push a row-number limit of ``rows`` map-side.
+
+    Spark inserts the partial ``WindowGroupLimit`` only for limits up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default);
+    report pages go up to 50,000 rows, so the threshold is raised when a page
+    needs it (never lowered)."""
+    conf = df.sparkSession.conf
+    if int(conf.get(LIMIT_THRESHOLD, "1000")) < rows:
+        conf.set(LIMIT_THRESHOLD, str(rows))
+
+
 def page_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                    limit: int | None, offset: int = 0) -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` of each group in ``order``, with
@@ -42,6 +57,7 @@ def page_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
         last = None
     else:
         last = offset + limit
+        allow_group_limit(df, last)
         page = numbered.where((F.col("__pos") > offset) & (F.col("__pos") <= last))
     counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("total_rows"))
     out = page.join(counts, on=list(group), how="inner")
@@ -58,5 +74,6 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     the shuffle.
     """
     w = Window.partitionBy(*group).orderBy(*order)
+    allow_group_limit(df, int(k))
     return (df.withColumn(rank_col, F.row_number().over(w))
               .where(F.col(rank_col) <= F.lit(int(k))))
