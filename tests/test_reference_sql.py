@@ -52,6 +52,7 @@ CASES = [
     (admin.goals_with_defaults_job, admin.GOALS_WITH_DEFAULTS_SQL),
     (admin.categories_delete_job, admin.CATEGORIES_DELETE_SQL),
     (admin.admin_requests_validate_job, admin.ADMIN_REQUESTS_VALIDATE_SQL),
+    (admin.goal_attainment_job, admin.GOAL_ATTAINMENT_SQL),
     (sessions.session_summary_job, sessions.SESSION_SUMMARY_SQL),
     (sessions.order_touch_attribution_job, sessions.ORDER_TOUCH_ATTRIBUTION_SQL),
     (sessions.transaction_sequence_job, sessions.TRANSACTION_SEQUENCE_SQL),
