@@ -195,6 +195,33 @@ def top_creatives_by_roas(current: DataFrame, start=None, end=None, min_cost: fl
                          "ad_name", "cost", "revenue", "roas")
 
 
+def creative_fatigue(current: DataFrame, start=None, end=None, first_days: int = 7) -> DataFrame:
+    """Click-through rate of every ad by days since its first day with spend,
+    beside the CTR of its first ``first_days`` days, to spot creatives whose
+    CTR decays.  ``ctr_index`` = day CTR / first-week CTR * 100 (NULL when
+    the first week had no clicks or impressions).  The per-ad baseline is a
+    grouped aggregate joined back on the ad key, so no ad's history is
+    sorted in one task."""
+    rows = current.where(date_between("date", start, end))
+    ad = ["tenant", "platform", "ad_id"]
+    daily = rows.groupBy(*ad, "date").agg(
+        F.sum("cost").alias("cost"), F.sum("impressions").alias("impressions"),
+        F.sum("clicks").alias("clicks"), F.min("ad_name").alias("ad_name"))
+    first = daily.where(F.col("cost") > 0).groupBy(*ad).agg(F.min("date").alias("first_spend"))
+    dated = daily.join(first, ad).withColumn("days_since_first", F.datediff("date", "first_spend"))
+    early = (F.col("days_since_first") >= 0) & (F.col("days_since_first") < first_days)
+    base = dated.groupBy(*ad).agg(
+        F.sum(F.when(early, F.col("impressions"))).alias("base_impressions"),
+        F.sum(F.when(early, F.col("clicks"))).alias("base_clicks"))
+    out = dated.join(base, ad).withColumn("ctr", guarded_ratio("clicks", "impressions", 100.0)) \
+        .withColumn("first_week_ctr", guarded_ratio("base_clicks", "base_impressions", 100.0, None))
+    return out.select(
+        *ad, "ad_name", "date", "first_spend", "days_since_first",
+        F.coalesce("impressions", F.lit(0)).cast("bigint").alias("impressions"),
+        F.coalesce("clicks", F.lit(0)).cast("bigint").alias("clicks"), "ctr", "first_week_ctr",
+        F.when(F.col("first_week_ctr") > 0, F.col("ctr") / F.col("first_week_ctr") * 100.0).alias("ctr_index"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _current(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,6 +234,11 @@ def ad_daily_current_job(spark: SparkSession, base_dir: str, table_root: str | N
     return upsert_ad_results(spark, read_dataset(spark, base_dir, "ad_daily"), root)
 
 
+def creative_fatigue_job(spark: SparkSession, base_dir: str, start=None, end=None,
+                         first_days: int = 7) -> DataFrame:
+    return creative_fatigue(_current(spark, base_dir), start, end, first_days)
+
+
 def campaign_results_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     return campaign_results(_current(spark, base_dir), start, end)
 
@@ -358,3 +390,27 @@ WITH d AS (
 SELECT tenant, CAST(rank AS INTEGER) AS rank, platform, ad_id, ad_name, cost, revenue, roas
 FROM r WHERE rank <= 10
 """
+
+CREATIVE_FATIGUE_SQL = f"""
+WITH d AS (
+  SELECT tenant, platform, ad_id, date, sum(cost) AS cost, sum(impressions) AS impressions,
+    sum(clicks) AS clicks, min(ad_name) AS ad_name
+  FROM {_CURRENT} GROUP BY ALL
+), f AS (SELECT tenant, platform, ad_id, min(date) AS first_spend FROM d WHERE cost > 0 GROUP BY ALL),
+x AS (SELECT d.*, f.first_spend, date_diff('day', f.first_spend, d.date) AS days_since_first
+      FROM d JOIN f USING (tenant, platform, ad_id)),
+b AS (
+  SELECT tenant, platform, ad_id,
+    sum(impressions) FILTER (WHERE days_since_first BETWEEN 0 AND 6) AS bi,
+    sum(clicks) FILTER (WHERE days_since_first BETWEEN 0 AND 6) AS bc
+  FROM x GROUP BY ALL
+), y AS (
+  SELECT x.*, CASE WHEN impressions > 0 THEN clicks / impressions * 100 ELSE 0 END AS ctr,
+    CASE WHEN bi > 0 THEN bc / bi * 100 END AS first_week_ctr
+  FROM x JOIN b USING (tenant, platform, ad_id)
+)
+SELECT tenant, platform, ad_id, ad_name, date, first_spend, CAST(days_since_first AS INTEGER) AS days_since_first,
+  CAST(coalesce(impressions, 0) AS BIGINT) AS impressions, CAST(coalesce(clicks, 0) AS BIGINT) AS clicks,
+  ctr, first_week_ctr, CASE WHEN first_week_ctr > 0 THEN ctr / first_week_ctr * 100 END AS ctr_index
+FROM y
+"""

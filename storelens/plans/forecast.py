@@ -155,6 +155,33 @@ def goal_pacing_job(spark: SparkSession, base_dir: str, as_of=None) -> DataFrame
                        read_dataset(spark, base_dir, "goal_docs"), as_of)
 
 
+def lead_followup_queue(pairs: DataFrame, k: int = 50, as_of=None) -> DataFrame:
+    """Each store's ``k`` open leads most likely to buy, with their identity
+    cluster (emails and phones seen together) and days since subscription,
+    for the sales team's follow-up list."""
+    from storelens.operators.paging import top_k_per_group
+    from storelens.plans.leads import lead_identity_clusters
+
+    scored = lead_purchase_propensity(pairs, as_of)
+    if as_of is None:
+        as_of = pairs.agg(F.max("subscribe_timestamp")).first()[0]
+    clusters = lead_identity_clusters(pairs).select(
+        "tenant", F.col("identifier").alias("key"), "cluster_id", "cluster_size")
+    joined = scored.withColumn("key", F.concat(F.lit("e:"), F.col("email"))) \
+        .join(clusters, ["tenant", "key"], "left")
+    ranked = top_k_per_group(joined, ["tenant"], [F.col("propensity").desc(), F.col("first_subscribe").desc(),
+                                                 F.col("email").asc()], k)
+    return ranked.select(
+        "tenant", F.col("rank").cast("int").alias("rank"), "email", "cluster_id",
+        F.coalesce("cluster_size", F.lit(1)).cast("bigint").alias("cluster_size"), "first_subscribe",
+        F.datediff(F.lit(as_of), F.col("first_subscribe")).alias("days_since_subscribe"),
+        "fsm_source", "fsm_medium", "propensity")
+
+
+def lead_followup_queue_job(spark: SparkSession, base_dir: str, k: int = 50) -> DataFrame:
+    return lead_followup_queue(read_dataset(spark, base_dir, "lead_orders"), k)
+
+
 def revenue_forecast_job(spark: SparkSession, base_dir: str, as_of=None, horizon_days: int = 28,
                          weeks: int = 8) -> DataFrame:
     return revenue_forecast(read_dataset(spark, base_dir, "site_events"), as_of, horizon_days, weeks)

@@ -29,6 +29,7 @@ CASES = [
     (ads.campaign_attribution_gap_job, ads.CAMPAIGN_ATTRIBUTION_GAP_SQL),
     (ads.spend_reconciliation_job, ads.SPEND_RECONCILIATION_SQL),
     (ads.top_creatives_by_roas_job, ads.TOP_CREATIVES_BY_ROAS_SQL),
+    (ads.creative_fatigue_job, ads.CREATIVE_FATIGUE_SQL),
     (orders.orders_current_job, orders.ORDERS_CURRENT_SQL),
     (orders.attributed_orders_job, orders.ATTRIBUTED_ORDERS_SQL),
     (orders.orders_summary_job, orders.ORDERS_SUMMARY_SQL),

@@ -182,3 +182,21 @@ def test_goal_pacing_adds_forecast_to_month_to_date(spark, sf001):
         assert abs(row.projected_paid_revenue - row.mtd_paid_revenue - rest[tenant]) < 1e-6
         if row.revenue_goal:
             assert abs(row.projected_attainment - row.projected_paid_revenue / row.revenue_goal * 100) < 1e-9
+
+
+def test_followup_queue_is_top_propensity_per_store(spark, sf001):
+    pairs = read_dataset(spark, sf001, "lead_orders")
+    k = 4
+    queue = forecast.lead_followup_queue(pairs, k).collect()
+    scores = forecast.lead_purchase_propensity(pairs).collect()
+    clusters = {(r.tenant, r.identifier): r.cluster_id for r in leads.lead_identity_clusters(pairs).collect()}
+    by_store = {}
+    for r in scores:
+        by_store.setdefault(r.tenant, []).append(r)
+    for tenant, rows in by_store.items():
+        want = sorted(rows, key=lambda r: (-r.propensity, -r.first_subscribe.timestamp(), r.email))[:k]
+        got = sorted([q for q in queue if q.tenant == tenant], key=lambda q: q.rank)
+        assert [g.email for g in got] == [w.email for w in want]
+        assert [g.rank for g in got] == list(range(1, len(want) + 1))
+        for g in got:
+            assert g.cluster_id == clusters.get((tenant, "e:" + g.email))
