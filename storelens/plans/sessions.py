@@ -72,6 +72,28 @@ def transaction_sequence(events: DataFrame, already_unique: bool = False) -> Dat
     return numbered.select("tenant", "transaction_id", "user_pseudo_id", "first_seen", "transaction_no")
 
 
+def cohort_retention(events: DataFrame, already_unique: bool = False) -> DataFrame:
+    """Share of each month's first-time buyers who buy again in each later
+    month, per store.
+
+    A buyer's cohort is the UTC month of their first order (number 1 in
+    ``transaction_sequence``); for every month at or after it, ``buyers`` is
+    how many of the cohort placed an order that month.  Built from a
+    distinct (store, buyer, month) table and one join on the buyer, so no
+    buyer's orders are paired with each other."""
+    seq = first_purchases(events, already_unique)
+    months = seq.select("tenant", "user_pseudo_id",
+                        F.trunc(utc_date("first_seen"), "month").alias("month")).distinct()
+    cohorts = months.groupBy("tenant", "user_pseudo_id").agg(F.min("month").alias("cohort_month"))
+    sizes = cohorts.groupBy("tenant", "cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = months.join(cohorts, ["tenant", "user_pseudo_id"]).withColumn(
+        "months_since", F.months_between("month", "cohort_month").cast("int"))
+    counts = active.groupBy("tenant", "cohort_month", "months_since").agg(F.count(F.lit(1)).alias("buyers"))
+    return counts.join(sizes, ["tenant", "cohort_month"]).select(
+        "tenant", F.date_format("cohort_month", "yyyy-MM").alias("cohort_month"), "months_since",
+        "cohort_size", "buyers", (F.col("buyers") / F.col("cohort_size") * 100.0).alias("retention_rate"))
+
+
 def _is_direct(source: str = "source"):
     s = F.col(source)
     return s.isNull() | (s == "") | (s == "(direct)")
@@ -203,6 +225,10 @@ def transaction_sequence_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return transaction_sequence(_events(spark, base_dir))
 
 
+def cohort_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohort_retention(_events(spark, base_dir))
+
+
 def approx_daily_visitors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_daily_visitors(_events(spark, base_dir))
 
@@ -289,3 +315,24 @@ SELECT tenant, campaign, count(DISTINCT user_pseudo_id) AS users,
   count(DISTINCT (user_pseudo_id, ga_session_id)) FILTER (WHERE ga_session_id IS NOT NULL) AS sessions
 FROM site_events WHERE campaign IS NOT NULL AND user_pseudo_id IS NOT NULL GROUP BY tenant, campaign
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH f AS (
+  SELECT tenant, transaction_id, first(user_pseudo_id ORDER BY created_at, event_id) AS user_pseudo_id,
+    min(created_at) AS first_seen
+  FROM {_EV}
+  WHERE event_name = 'purchase' AND transaction_id IS NOT NULL AND user_pseudo_id IS NOT NULL
+  GROUP BY tenant, transaction_id
+), m AS (
+  SELECT DISTINCT tenant, user_pseudo_id, date_trunc('month', CAST(first_seen AT TIME ZONE 'UTC' AS DATE)) AS month FROM f
+), c AS (SELECT tenant, user_pseudo_id, min(month) AS cohort_month FROM m GROUP BY ALL),
+s AS (SELECT tenant, cohort_month, count(*) AS cohort_size FROM c GROUP BY ALL),
+a AS (
+  SELECT m.tenant, c.cohort_month, CAST(date_diff('month', c.cohort_month, m.month) AS INTEGER) AS months_since
+  FROM m JOIN c USING (tenant, user_pseudo_id)
+)
+SELECT a.tenant, strftime(a.cohort_month, '%Y-%m') AS cohort_month, months_since, s.cohort_size,
+  count(*) AS buyers, count(*) / s.cohort_size * 100 AS retention_rate
+FROM a JOIN s USING (tenant, cohort_month)
+GROUP BY a.tenant, a.cohort_month, months_since, s.cohort_size
+"""

@@ -57,6 +57,7 @@ CASES = [
     (sessions.session_summary_job, sessions.SESSION_SUMMARY_SQL),
     (sessions.order_touch_attribution_job, sessions.ORDER_TOUCH_ATTRIBUTION_SQL),
     (sessions.transaction_sequence_job, sessions.TRANSACTION_SEQUENCE_SQL),
+    (sessions.cohort_retention_job, sessions.COHORT_RETENTION_SQL),
     (loads.purchase_items_append_job, loads.PURCHASE_ITEMS_APPEND_SQL),
     (loads.tenant_export_job, loads.TENANT_EXPORT_SQL),
     (loads.table_row_counts_job, loads.TABLE_ROW_COUNTS_SQL),
