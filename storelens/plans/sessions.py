@@ -304,7 +304,7 @@ LEFT JOIN s ls ON ls.tenant = o.tenant AND ls.user_pseudo_id = o.user_pseudo_id
 """
 
 # Exact distinct counts; the approximate report must stay within the
-# contracted relative error of these.
+# required relative error of these.
 APPROX_DAILY_VISITORS_SQL = f"""
 SELECT tenant, event_date, count(*) AS events, count(DISTINCT user_pseudo_id) AS visitors
 FROM {_EV} GROUP BY tenant, event_date
