@@ -99,16 +99,20 @@ def export_by_tenant(spark: SparkSession, base_dir: str, out_dir: str,
                      datasets=GROWING) -> DataFrame:
     """Write every dataset as one folder per store (``<out>/<dataset>/store=<tenant>``,
     rows and columns as stored) and count the rows written per store, read
-    back from the written files.  A missing dataset raises."""
+    back from the written files.  The count groups by the folder column, so
+    Spark answers it from folder names and Parquet footers without reading
+    any column data.  A missing dataset raises."""
     counts = []
     for name in datasets:
         df = read_dataset(spark, base_dir, name)
         target = f"{out_dir.rstrip('/')}/{name}"
         (df.withColumn("store", F.col("tenant")).hint("rebalance", "store")
          .write.mode("overwrite").partitionBy("store").parquet(target))
-        written = spark.read.parquet(target)
-        counts.append(written.groupBy("tenant").agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("dataset"), "tenant", "row_count"))
+        # An explicit schema keeps folder values as text (no numeric inference).
+        written = spark.read.schema(DDL[name] + ", store STRING").parquet(target)
+        counts.append(written.groupBy("store").agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("dataset"), F.col("store").cast("string").alias("tenant"),
+                              "row_count"))
     return functools.reduce(DataFrame.unionByName, counts)
 
 
