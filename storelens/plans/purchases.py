@@ -220,10 +220,10 @@ def item_weekly_trend_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_O
     """Write the item trend table (partitioned by tenant) that the product
     trend report reads, and return it."""
     path = target or new_work_dir(spark, "item_weekly_trend")
-    item_weekly_trend(_items(spark, base_dir), as_of).write.mode("overwrite") \
-        .partitionBy("tenant").parquet(path)
-    back = spark.read.parquet(path)
-    return back.select("tenant", *[c for c in back.columns if c != "tenant"])
+    trend = item_weekly_trend(_items(spark, base_dir), as_of)
+    trend.write.mode("overwrite").partitionBy("tenant").parquet(path)
+    # Reading with the written schema keeps tenant folder names as text.
+    return spark.read.schema(trend.schema).parquet(path).select(*trend.columns)
 
 
 def product_trend_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,

@@ -213,8 +213,10 @@ def _events(spark, base_dir):
 def session_summary_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Write the session table partitioned by tenant and return it."""
     path = target or new_work_dir(spark, "sessions")
-    session_summary(_events(spark, base_dir)).write.mode("overwrite").partitionBy("tenant").parquet(path)
-    return spark.read.parquet(path).select(*SESSION_COLUMNS)
+    table = session_summary(_events(spark, base_dir))
+    table.write.mode("overwrite").partitionBy("tenant").parquet(path)
+    # Reading with the written schema keeps tenant folder names as text.
+    return spark.read.schema(table.schema).parquet(path).select(*SESSION_COLUMNS)
 
 
 def order_touch_attribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
