@@ -5,6 +5,7 @@ stores and writes each to its folder."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,19 +91,27 @@ def _reports(spark: SparkSession, base_dir: str, start, end, events_table: str |
     }
 
 
+def _write_report(spark: SparkSession, name: str, df: DataFrame, out_root: str) -> tuple[str, str, int]:
+    path = f"{out_root.rstrip('/')}/{name}"
+    writer = df.write.mode("overwrite")
+    if "tenant" in df.columns:
+        writer = writer.partitionBy("tenant")
+    writer.parquet(path)
+    return name, path, spark.read.parquet(path).count()
+
+
 def daily_report_refresh(spark: SparkSession, base_dir: str, out_root: str, start=None,
-                         end=None, events_table: str | None = None) -> DataFrame:
+                         end=None, events_table: str | None = None, parallel_reports: int = 4) -> DataFrame:
     """Recompute every report for all stores over [start, end] and write
     each to ``<out_root>/<report>`` partitioned by tenant.  Returns one row
-    per report with its folder and the rows written (read back)."""
-    rows = []
-    for name, df in _reports(spark, base_dir, start, end, events_table).items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite")
-        if "tenant" in df.columns:
-            writer = writer.partitionBy("tenant")
-        writer.parquet(path)
-        rows.append((name, path, spark.read.parquet(path).count()))
+    per report with its folder and the rows written (read back).
+
+    Reports are independent Spark jobs; ``parallel_reports`` of them are
+    submitted at once so a small report's stages fill the slots a large one
+    leaves idle (use ``spark.scheduler.mode=FAIR`` to share them evenly)."""
+    reports = _reports(spark, base_dir, start, end, events_table)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
+        rows = list(pool.map(lambda item: _write_report(spark, item[0], item[1], out_root), reports.items()))
     return spark.createDataFrame(rows, "report string, path string, row_count bigint") \
         .withColumn("refreshed_at", F.current_timestamp())
 
