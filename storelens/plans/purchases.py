@@ -221,7 +221,7 @@ def item_weekly_trend_job(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_O
     trend report reads, and return it."""
     path = target or new_work_dir(spark, "item_weekly_trend")
     trend = item_weekly_trend(_items(spark, base_dir), as_of)
-    trend.write.mode("overwrite").partitionBy("tenant").parquet(path)
+    trend.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tenant").parquet(path)
     # Reading with the written schema keeps tenant folder names as text.
     return spark.read.schema(trend.schema).parquet(path).select(*trend.columns)
 

@@ -93,7 +93,7 @@ def _reports(spark: SparkSession, base_dir: str, start, end, events_table: str |
 
 def _write_report(spark: SparkSession, name: str, df: DataFrame, out_root: str) -> tuple[str, str, int]:
     path = f"{out_root.rstrip('/')}/{name}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if "tenant" in df.columns:
         writer = writer.partitionBy("tenant")
     writer.parquet(path)

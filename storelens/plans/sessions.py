@@ -214,7 +214,7 @@ def session_summary_job(spark: SparkSession, base_dir: str, target: str | None =
     """Write the session table partitioned by tenant and return it."""
     path = target or new_work_dir(spark, "sessions")
     table = session_summary(_events(spark, base_dir))
-    table.write.mode("overwrite").partitionBy("tenant").parquet(path)
+    table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tenant").parquet(path)
     # Reading with the written schema keeps tenant folder names as text.
     return spark.read.schema(table.schema).parquet(path).select(*SESSION_COLUMNS)
 

@@ -107,7 +107,7 @@ def export_by_tenant(spark: SparkSession, base_dir: str, out_dir: str,
         df = read_dataset(spark, base_dir, name)
         target = f"{out_dir.rstrip('/')}/{name}"
         (df.withColumn("store", F.col("tenant")).hint("rebalance", "store")
-         .write.mode("overwrite").partitionBy("store").parquet(target))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("store").parquet(target))
         # An explicit schema keeps folder values as text (no numeric inference).
         written = spark.read.schema(DDL[name] + ", store STRING").parquet(target)
         counts.append(written.groupBy("store").agg(F.count(F.lit(1)).alias("row_count"))

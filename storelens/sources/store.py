@@ -62,7 +62,7 @@ def write_snapshot(df: DataFrame, root: str, partition_by: Sequence[str] | None
     versions = _committed_versions(spark, root)
     nxt = (versions[-1] + 1) if versions else 1
     target = f"{root.rstrip('/')}/v={nxt:08d}"
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)

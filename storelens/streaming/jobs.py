@@ -88,7 +88,10 @@ def _revenue_batch(state_path: str, result_path: str):
         days = [r.order_date for r in latest.select("order_date").distinct().collect()]
         if not days:
             return
-        latest.write.mode("overwrite").partitionBy("order_date", "epoch").parquet(state_path)
+        # Dynamic overwrite replaces only this epoch's folders, whatever the
+        # session default is; earlier epochs stay untouched.
+        latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("order_date", "epoch").parquet(state_path)
         versions = spark.read.parquet(state_path).where(F.col("order_date").isin(days)) \
             .where(F.col("epoch") <= epoch_id)
         current = latest_version(versions.select(*ORDER_STATE_COLUMNS, "order_date"),
@@ -96,7 +99,7 @@ def _revenue_batch(state_path: str, result_path: str):
         totals = current.groupBy("tenant", "order_date").agg(
             F.count(F.lit(1)).alias("orders"), F.sum(F.coalesce("value", F.lit(0.0))).alias("revenue"))
         totals.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite") \
-            .partitionBy("epoch").parquet(result_path)
+            .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(result_path)
     return apply
 
 
@@ -138,7 +141,7 @@ def _hourly_batch(result_path: str):
                    .agg(F.count(F.lit(1)).alias("items"), F.sum("quantity").alias("quantity"),
                         F.sum(F.coalesce("item_revenue", F.lit(0.0))).alias("revenue")))
         partial.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite") \
-            .partitionBy("epoch").parquet(result_path)
+            .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(result_path)
     return apply
 
 
