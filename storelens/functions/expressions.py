@@ -121,6 +121,11 @@ def utc_hour(ts) -> Column:
     return F.floor(F.pmod(F.unix_micros(col(ts)), F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")
 
 
+def utc_hour_bucket(ts) -> Column:
+    """Whole hours since the epoch: a time bucket that is monotone in ``ts``."""
+    return F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_HOUR)).cast("bigint")
+
+
 def as_date(value) -> dt.date | None:
     if value is None or isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         return value

@@ -12,7 +12,7 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                   out: str) -> DataFrame:
     """Number rows 1, 2, ... within ``group`` in ``order``.
 
-    ``bucket`` must be monotone in ``order`` (for example the day of the
+    ``bucket`` must be monotone in ``order`` (for example the hour of the
     ordering timestamp).  Rows are numbered within (group, bucket), and each
     bucket is offset by the row count of the group's earlier buckets, taken
     from a running sum over the small per-bucket count table.  A group that

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.expressions import date_between, net_revenue, utc_date
+from storelens.functions.expressions import date_between, net_revenue, utc_date, utc_hour_bucket
 from storelens.operators.dedup import distinct_events
 from storelens.operators.sequence import number_within
 from storelens.session import checkpoint_root, new_work_dir
@@ -68,7 +68,7 @@ def transaction_sequence(events: DataFrame, already_unique: bool = False) -> Dat
     first = first_purchases(events, already_unique)
     numbered = number_within(first, ["tenant", "user_pseudo_id"],
                              [F.col("first_seen").asc(), F.col("transaction_id").asc()],
-                             utc_date("first_seen"), "transaction_no")
+                             utc_hour_bucket("first_seen"), "transaction_no")
     return numbered.select("tenant", "transaction_id", "user_pseudo_id", "first_seen", "transaction_no")
 
 
@@ -106,9 +106,9 @@ def order_touch_attribution(events: DataFrame, sessions: DataFrame | None = None
     before the order.  Ties on session start go to the smallest session id.
 
     The "latest session at or before the order" is an as-of match done per
-    (buyer, day): a running ``last`` over the day's sessions and orders in
-    time order, combined with the latest session of the buyer's earlier days
-    (a running ``max`` over the small per-day table).  No order is paired
+    (buyer, hour): a running ``last`` over the hour's sessions and orders in
+    time order, combined with the latest session of the buyer's earlier hours
+    (a running ``max`` over the small per-hour table).  No order is paired
     with all of its buyer's sessions, and only buyers' sessions are read.
 
     The session table and the orders feed several branches of the plan;
@@ -125,11 +125,11 @@ def order_touch_attribution(events: DataFrame, sessions: DataFrame | None = None
     sess = sess.join(buyers, ["tenant", "user_pseudo_id"], "left_semi")
     touch = F.struct(F.col("session_start").alias("t"), (-F.col("ga_session_id")).alias("neg_id"),
                      "source", "medium", "campaign")
-    s_rows = sess.select("tenant", "user_pseudo_id", utc_date("session_start").alias("day"),
+    s_rows = sess.select("tenant", "user_pseudo_id", utc_hour_bucket("session_start").alias("day"),
                          F.col("session_start").alias("t"), F.lit(0).alias("kind"), "ga_session_id",
                          F.lit(None).cast("string").alias("transaction_id"), touch.alias("touch"),
                          (~_is_direct()).alias("nondirect"))
-    o_rows = orders.select("tenant", "user_pseudo_id", utc_date("order_time").alias("day"),
+    o_rows = orders.select("tenant", "user_pseudo_id", utc_hour_bucket("order_time").alias("day"),
                            F.col("order_time").alias("t"), F.lit(1).alias("kind"),
                            F.lit(None).cast("bigint").alias("ga_session_id"), "transaction_id",
                            F.lit(None).cast(touch_type(sess)).alias("touch"),
