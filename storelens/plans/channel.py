@@ -12,7 +12,7 @@ the first shuffle carries roughly one row per key and transaction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.expressions import (
@@ -177,6 +177,28 @@ def coupon_performance(events: DataFrame, start=None, end=None,
                       F.col("paid_orders").cast("bigint").alias("paid_orders"))
 
 
+def channel_mix_shift(performance: DataFrame) -> DataFrame:
+    """Each traffic category's share of a store's weekly sessions and orders
+    (weeks start on Monday), with the change in share from the previous week
+    the category appeared in.  Shares are percentages; a week with no
+    sessions (or orders) gives a 0 share.  The lag runs in a window per store
+    and category, whose rows are that category's weeks."""
+    weekly = performance.groupBy("tenant", F.date_trunc("week", "event_date").cast("date").alias("week"),
+                                 "traffic_category").agg(
+        F.sum("sessions").alias("sessions"), F.sum("orders").alias("orders"))
+    totals = weekly.groupBy("tenant", "week").agg(F.sum("sessions").alias("week_sessions"),
+                                                   F.sum("orders").alias("week_orders"))
+    shares = weekly.join(totals, ["tenant", "week"]).select(
+        "tenant", "week", "traffic_category", F.col("sessions").cast("bigint").alias("sessions"),
+        F.col("orders").cast("bigint").alias("orders"),
+        guarded_ratio("sessions", "week_sessions", 100.0).alias("session_share"),
+        guarded_ratio("orders", "week_orders", 100.0).alias("order_share"))
+    w = Window.partitionBy("tenant", "traffic_category").orderBy("week")
+    return shares.select(
+        "*", (F.col("session_share") - F.lag("session_share").over(w)).alias("session_share_change"),
+        (F.col("order_share") - F.lag("order_share").over(w)).alias("order_share_change"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def channel_performance_job(spark: SparkSession, base_dir: str, start=None, end=None,
@@ -190,6 +212,11 @@ def channel_summary_job(spark: SparkSession, base_dir: str, start=None, end=None
     return channel_summary(channel_performance_job(spark, base_dir, start, end, model))
 
 
+def channel_mix_shift_job(spark: SparkSession, base_dir: str, start=None, end=None,
+                          model: str = "last_click") -> DataFrame:
+    return channel_mix_shift(channel_performance_job(spark, base_dir, start, end, model))
+
+
 def attribution_model_comparison_job(spark: SparkSession, base_dir: str, start=None,
                                      end=None) -> DataFrame:
     return attribution_model_comparison(read_dataset(spark, base_dir, "site_events"), start, end)
@@ -299,3 +326,21 @@ SELECT tenant, coupon,
   CAST(count(DISTINCT transaction_id) FILTER (WHERE status IN ('paid', 'authorized')) AS BIGINT) AS paid_orders
 FROM e GROUP BY tenant, coupon
 """
+
+CHANNEL_MIX_SHIFT_SQL = f"""
+WITH p AS ({CHANNEL_PERFORMANCE_SQL}),
+w AS (
+  SELECT tenant, CAST(date_trunc('week', event_date) AS DATE) AS week, traffic_category,
+    CAST(sum(sessions) AS BIGINT) AS sessions, CAST(sum(orders) AS BIGINT) AS orders
+  FROM p GROUP BY ALL
+), t AS (SELECT tenant, week, sum(sessions) AS ws, sum(orders) AS wo FROM w GROUP BY ALL),
+s AS (
+  SELECT w.tenant, w.week, w.traffic_category, w.sessions, w.orders,
+    CASE WHEN ws > 0 THEN sessions / ws * 100 ELSE 0 END AS session_share,
+    CASE WHEN wo > 0 THEN orders / wo * 100 ELSE 0 END AS order_share
+  FROM w JOIN t USING (tenant, week)
+)
+SELECT *, session_share - lag(session_share) OVER (PARTITION BY tenant, traffic_category ORDER BY week) AS session_share_change,
+  order_share - lag(order_share) OVER (PARTITION BY tenant, traffic_category ORDER BY week) AS order_share_change
+FROM s
+"""
