@@ -91,6 +91,7 @@ JOBS = {
     "lead_followup_queue": forecast.lead_followup_queue_job,
     "cohort_retention": sessions.cohort_retention_job,
     "channel_mix_shift": channel.channel_mix_shift_job,
+    "refund_rate_by_channel": orders.refund_rate_by_channel_job,
 }
 
 

@@ -119,6 +119,25 @@ def orders_by_sales_channel(current: DataFrame, start=None, end=None) -> DataFra
                     guarded_ratio("revenue", "orders").alias("average_order_value"))
 
 
+# Order statuses that undo a sale.
+REVERSED_STATUSES = ("refunded", "cancelled", "voided")
+
+
+def refund_rate_by_channel(current: DataFrame, start=None, end=None) -> DataFrame:
+    """Share of each store's orders, per last-click traffic category (NULL
+    or '' read ''), whose current status is refunded, cancelled or voided,
+    with the gross revenue they carried."""
+    rows = current.where(instant_on_dates("created_at", start, end))
+    reversed_ = F.col("status").isin(*REVERSED_STATUSES)
+    t = rows.groupBy("tenant", blank_to("traffic_category", "").alias("traffic_category")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(reversed_).cast("bigint").alias("reversed_orders"),
+        F.sum(F.coalesce("value", F.lit(0.0))).alias("revenue"),
+        F.coalesce(F.sum(F.when(reversed_, F.coalesce("value", F.lit(0.0)))), F.lit(0.0)).alias("reversed_revenue"))
+    return t.select("tenant", "traffic_category", "orders", "reversed_orders",
+                    guarded_ratio("reversed_orders", "orders", 100.0).alias("reversal_rate"),
+                    "revenue", "reversed_revenue")
+
+
 TOUCHES = [("last_click", "traffic_category"), ("first_click", "fs_traffic_category"),
            ("first_lead", "fsm_traffic_category")]
 
@@ -178,6 +197,10 @@ def revenue_today_job(spark: SparkSession, base_dir: str, as_of: dt.datetime = D
     return revenue_today(_current(spark, base_dir), as_of, zone)
 
 
+def refund_rate_by_channel_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    return refund_rate_by_channel(_current(spark, base_dir), start, end)
+
+
 def touch_category_performance_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     return touch_category_performance(_current(spark, base_dir), start, end)
 
@@ -234,3 +257,12 @@ SELECT tenant, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS order_date, '{name
   CAST(count(*) FILTER (WHERE status IN ('paid', 'authorized')) AS BIGINT) AS paid_orders,
   sum(coalesce(value, 0)) AS revenue, sum(coalesce(value, 0)) / count(*) AS average_order_value
 FROM {_CURRENT_SQL} GROUP BY tenant, order_date, coalesce({col}, '')""" for name, col in TOUCHES)
+
+REFUND_RATE_BY_CHANNEL_SQL = f"""
+SELECT tenant, coalesce(traffic_category, '') AS traffic_category, count(*) AS orders,
+  CAST(count(*) FILTER (WHERE status IN ('refunded', 'cancelled', 'voided')) AS BIGINT) AS reversed_orders,
+  count(*) FILTER (WHERE status IN ('refunded', 'cancelled', 'voided')) / count(*) * 100 AS reversal_rate,
+  sum(coalesce(value, 0)) AS revenue,
+  coalesce(sum(coalesce(value, 0)) FILTER (WHERE status IN ('refunded', 'cancelled', 'voided')), 0) AS reversed_revenue
+FROM {_CURRENT_SQL} GROUP BY tenant, coalesce(traffic_category, '')
+"""

@@ -37,6 +37,7 @@ CASES = [
     (orders.revenue_today_job, orders.REVENUE_TODAY_SQL),
     (orders.orders_by_sales_channel_job, orders.ORDERS_BY_SALES_CHANNEL_SQL),
     (orders.touch_category_performance_job, orders.TOUCH_CATEGORY_PERFORMANCE_SQL),
+    (orders.refund_rate_by_channel_job, orders.REFUND_RATE_BY_CHANNEL_SQL),
     (purchases.recent_purchases_job, purchases.RECENT_PURCHASES_SQL),
     (purchases.recent_purchases_summary_job, purchases.RECENT_PURCHASES_SUMMARY_SQL),
     (purchases.daily_revenue_job, purchases.DAILY_REVENUE_SQL),
