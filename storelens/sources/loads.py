@@ -56,8 +56,10 @@ def ingest_site_events(spark: SparkSession, source_path: str, table_path: str,
     if path_exists(spark, log):
         mark = spark.read.parquet(log).agg(F.max("high_water")).first()[0]
     batch = raw if mark is None else raw.where(F.col("loaded_at") > F.lit(mark))
-    checked = batch.withColumn("reject_reason", event_reject_reason(batch)).checkpoint()
-    high_water = checked.agg(F.max("loaded_at")).first()[0]
+    # The source files do not change during a run, so the two writes below
+    # may each re-read them; that costs less than materialising a copy.
+    checked = batch.withColumn("reject_reason", event_reject_reason(batch))
+    high_water = batch.agg(F.max("loaded_at")).first()[0]
     checked.where(F.col("reject_reason").isNotNull()).write.mode("append").parquet(quarantine_path)
     # Rows sharing an event_id are identical copies, so a hash distinct keeps one.
     valid = checked.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS).distinct()
