@@ -200,3 +200,16 @@ def test_followup_queue_is_top_propensity_per_store(spark, sf001):
         assert [g.rank for g in got] == list(range(1, len(want) + 1))
         for g in got:
             assert g.cluster_id == clusters.get((tenant, "e:" + g.email))
+
+
+def test_item_trend_counts_match_reference(spark, odd_dir):
+    from storelens.plans import purchases
+    from tests.compare import assert_same_rows, duck_rows, spark_rows
+    cols = ["tenant", "item_id", "item_name", "purchases_week_1", "purchases_week_2", "purchases_week_3",
+            "purchases_week_4", "percent_change_w1_w2", "percent_change_w2_w3", "percent_change_w3_w4"]
+    trend = purchases.item_weekly_trend(read_dataset(spark, odd_dir, "purchase_items"))
+    _, got = spark_rows(trend.select(*cols))
+    _, want = duck_rows(duck(odd_dir), purchases.ITEM_WEEKLY_TREND_COUNTS_SQL)
+    assert_same_rows(got, want, "trend")
+    labels = {r.trend_status for r in trend.collect()}
+    assert labels <= {"new", "stopped", "rising", "falling", "stable"}
