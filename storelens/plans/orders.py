@@ -52,8 +52,12 @@ def attributed_orders(current: DataFrame, start=None, end=None, category=None,
                       limit: int | None = 1000, offset: int = 0) -> DataFrame:
     """A page per tenant of orders (newest first) with last-click,
     first-click and first-lead touches.  Category filters test the raw
-    columns; in the output NULL text reads '' and NULL value reads 0."""
-    lim, off = clamp_page(limit, offset, 1000)
+    columns; in the output NULL text reads '' and NULL value reads 0.
+    ``limit=None`` returns every matching order after ``offset``."""
+    if limit is None:
+        lim, off = None, max(int(offset or 0), 0)
+    else:
+        lim, off = clamp_page(limit, offset, 1000)
     rows = _filtered(current, start, end, category, first_click_category, first_lead_category)
     rows = rows.select("tenant", *REPORT_COLUMNS)
     page = page_per_group(rows, ["tenant"], [F.col("created_at").desc(),
@@ -95,7 +99,8 @@ def revenue_today(current: DataFrame, as_of: dt.datetime, zone: str = BUSINESS_Z
     a row, 0 when it sold nothing today."""
     today = business_today(as_of, zone)
     if convert_rows:
-        day = F.to_date(F.from_utc_timestamp(F.col("created_at"), zone))
+        # Shift each instant to the zone's wall clock, then take that date.
+        day = utc_date(F.from_utc_timestamp(F.col("created_at"), zone))
     else:
         day = utc_date("created_at")
     sold = F.when(day == F.lit(today), F.coalesce("value", F.lit(0.0))).otherwise(F.lit(0.0))

@@ -213,3 +213,25 @@ def test_item_trend_counts_match_reference(spark, odd_dir):
     assert_same_rows(got, want, "trend")
     labels = {r.trend_status for r in trend.collect()}
     assert labels <= {"new", "stopped", "rising", "falling", "stable"}
+
+
+def test_attributed_orders_without_limit_returns_every_order(spark, sf001):
+    from storelens.plans import orders
+    current = orders.current_orders(read_dataset(spark, sf001, "order_touches"))
+    everything = orders.attributed_orders(current, limit=None)
+    assert everything.count() == current.count()
+    assert everything.where("has_more").count() == 0
+
+
+def test_revenue_today_in_business_zone(spark):
+    import datetime as dt
+    from storelens.plans import orders
+    # Made-up orders: 02:00 UTC on Dec 1 is still Nov 30 in Sao Paulo (UTC-3).
+    rows = [("t1", "a", dt.datetime(2025, 12, 1, 2, 0, tzinfo=dt.timezone.utc), 10.0),
+            ("t2", "a", dt.datetime(2025, 11, 30, 12, 0, tzinfo=dt.timezone.utc), 5.0)]
+    df = spark.createDataFrame(rows, "transaction_id string, tenant string, created_at timestamp, value double")
+    as_of = dt.datetime(2025, 12, 1, 1, 0, tzinfo=dt.timezone.utc)
+    stored = orders.revenue_today(df, as_of).first()
+    converted = orders.revenue_today(df, as_of, convert_rows=True).first()
+    assert stored.business_date == dt.date(2025, 11, 30)
+    assert stored.revenue == 5.0 and converted.revenue == 15.0
