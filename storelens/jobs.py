@@ -92,6 +92,8 @@ JOBS = {
     "cohort_retention": sessions.cohort_retention_job,
     "channel_mix_shift": channel.channel_mix_shift_job,
     "refund_rate_by_channel": orders.refund_rate_by_channel_job,
+    "new_vs_returning_revenue": channel.new_vs_returning_revenue_job,
+    "cart_abandonment": sessions.cart_abandonment_job,
 }
 
 

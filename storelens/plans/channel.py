@@ -177,6 +177,35 @@ def coupon_performance(events: DataFrame, start=None, end=None,
                       F.col("paid_orders").cast("bigint").alias("paid_orders"))
 
 
+def new_vs_returning_revenue(events: DataFrame, start=None, end=None, model: str = "last_click",
+                             already_unique: bool = False) -> DataFrame:
+    """Orders and net revenue per store and day from first orders
+    (transaction_no 1) beside repeat orders (transaction_no above 1); orders
+    without a sequence number are counted apart.  Orders are distinct
+    transaction ids per segment, counted in two aggregation stages."""
+    buy_event = purchase_event(model)
+    ev = events.where(date_between("event_date", start, end) & (F.col("event_name") == F.lit(buy_event)))
+    ev = distinct_events(ev, ["tenant", "event_date", "transaction_id", "transaction_no", "value",
+                              "total_discounts", "shipping_value"], already_unique)
+    no = F.col("transaction_no")
+    segment = F.when(no == 1, "first").when(no > 1, "repeat").otherwise("unknown")
+    per_txn = ev.groupBy("tenant", "event_date", segment.alias("segment"), "transaction_id").agg(
+        F.sum(net_revenue()).alias("revenue"))
+    seg = F.col("segment")
+    agg = per_txn.groupBy("tenant", "event_date").agg(
+        *[F.count(F.when(seg == name, F.col("transaction_id"))).alias(f"{name}_orders")
+          for name in ("first", "repeat", "unknown")],
+        *[F.sum(F.when(seg == name, F.col("revenue"))).alias(f"{name}_revenue")
+          for name in ("first", "repeat", "unknown")])
+    out = agg.select("tenant", "event_date", *[c for c in agg.columns if c.endswith("_orders")],
+                     *[nan_to_zero(f"{n}_revenue").alias(f"{n}_revenue") for n in ("first", "repeat", "unknown")])
+    known = F.col("first_revenue") + F.col("repeat_revenue")
+    return out.select(
+        "tenant", "event_date", "first_orders", "first_revenue", "repeat_orders", "repeat_revenue",
+        "unknown_orders", "unknown_revenue",
+        guarded_ratio("repeat_revenue", known, 100.0).alias("repeat_revenue_share"))
+
+
 def channel_mix_shift(performance: DataFrame) -> DataFrame:
     """Each traffic category's share of a store's weekly sessions and orders
     (weeks start on Monday), with the change in share from the previous week
@@ -217,6 +246,11 @@ def channel_mix_shift_job(spark: SparkSession, base_dir: str, start=None, end=No
     return channel_mix_shift(channel_performance_job(spark, base_dir, start, end, model))
 
 
+def new_vs_returning_revenue_job(spark: SparkSession, base_dir: str, start=None, end=None,
+                                 model: str = "last_click") -> DataFrame:
+    return new_vs_returning_revenue(read_dataset(spark, base_dir, "site_events"), start, end, model)
+
+
 def attribution_model_comparison_job(spark: SparkSession, base_dir: str, start=None,
                                      end=None) -> DataFrame:
     return attribution_model_comparison(read_dataset(spark, base_dir, "site_events"), start, end)
@@ -344,3 +378,24 @@ SELECT *, session_share - lag(session_share) OVER (PARTITION BY tenant, traffic_
   order_share - lag(order_share) OVER (PARTITION BY tenant, traffic_category ORDER BY week) AS order_share_change
 FROM s
 """
+
+NEW_VS_RETURNING_REVENUE_SQL = f"""
+WITH e AS (
+  SELECT *, CASE WHEN transaction_no = 1 THEN 'first' WHEN transaction_no > 1 THEN 'repeat' ELSE 'unknown' END AS seg
+  FROM {_DISTINCT_EVENTS} WHERE event_name = 'purchase'
+), t AS (
+  SELECT tenant, event_date,
+    CAST(count(DISTINCT transaction_id) FILTER (WHERE seg = 'first') AS BIGINT) AS first_orders,
+    CAST(count(DISTINCT transaction_id) FILTER (WHERE seg = 'repeat') AS BIGINT) AS repeat_orders,
+    CAST(count(DISTINCT transaction_id) FILTER (WHERE seg = 'unknown') AS BIGINT) AS unknown_orders,
+    {_z("sum(" + _NET + ") FILTER (WHERE seg = 'first')")} AS first_revenue,
+    {_z("sum(" + _NET + ") FILTER (WHERE seg = 'repeat')")} AS repeat_revenue,
+    {_z("sum(" + _NET + ") FILTER (WHERE seg = 'unknown')")} AS unknown_revenue
+  FROM e GROUP BY tenant, event_date
+)
+SELECT tenant, event_date, first_orders, first_revenue, repeat_orders, repeat_revenue, unknown_orders,
+  unknown_revenue,
+  CASE WHEN first_revenue + repeat_revenue > 0 THEN repeat_revenue / (first_revenue + repeat_revenue) * 100 ELSE 0 END
+    AS repeat_revenue_share
+FROM t
+"""

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.expressions import date_between, net_revenue, utc_date, utc_hour_bucket
+from storelens.functions.expressions import date_between, guarded_ratio, net_revenue, utc_date, utc_hour_bucket
 from storelens.operators.dedup import distinct_events
 from storelens.operators.sequence import number_within
 from storelens.session import checkpoint_root, new_work_dir
@@ -94,6 +94,31 @@ def cohort_retention(events: DataFrame, already_unique: bool = False) -> DataFra
         "cohort_size", "buyers", (F.col("buyers") / F.col("cohort_size") * 100.0).alias("retention_rate"))
 
 
+def cart_abandonment(events: DataFrame, start=None, end=None, already_unique: bool = False) -> DataFrame:
+    """Visits that put something in the cart but did not buy, per store and
+    the day of the visit's first add_to_cart: carting sessions, abandoned
+    sessions, their share, and the add_to_cart events left behind.  A visit
+    is (tenant, user_pseudo_id, ga_session_id); rows without either id are
+    skipped; a 'purchase' row anywhere in the visit (within the date range)
+    counts as buying."""
+    ev = events.where(date_between("event_date", start, end)
+                      & F.col("event_name").isin("add_to_cart", "purchase")
+                      & F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())
+    ev = distinct_events(ev, [*SESSION_KEY, "event_name", "event_date"], already_unique)
+    cart = F.col("event_name") == "add_to_cart"
+    visits = ev.groupBy(*SESSION_KEY).agg(
+        F.count_if(cart).alias("carts"), F.min(F.when(cart, F.col("event_date"))).alias("cart_date"),
+        F.max(F.col("event_name") == "purchase").alias("bought"))
+    carting = visits.where(F.col("carts") > 0)
+    t = carting.groupBy("tenant", "cart_date").agg(
+        F.count(F.lit(1)).alias("carting_sessions"),
+        F.count_if(~F.col("bought")).cast("bigint").alias("abandoned_sessions"),
+        F.coalesce(F.sum(F.when(~F.col("bought"), F.col("carts"))), F.lit(0)).cast("bigint").alias("abandoned_carts"))
+    return t.select("tenant", "cart_date", "carting_sessions", "abandoned_sessions",
+                    guarded_ratio("abandoned_sessions", "carting_sessions", 100.0).alias("abandonment_rate"),
+                    "abandoned_carts")
+
+
 def _is_direct(source: str = "source"):
     s = F.col(source)
     return s.isNull() | (s == "") | (s == "(direct)")
@@ -231,6 +256,10 @@ def cohort_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort_retention(_events(spark, base_dir))
 
 
+def cart_abandonment_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    return cart_abandonment(_events(spark, base_dir), start, end)
+
+
 def approx_daily_visitors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_daily_visitors(_events(spark, base_dir))
 
@@ -338,3 +367,20 @@ SELECT a.tenant, strftime(a.cohort_month, '%Y-%m') AS cohort_month, months_since
 FROM a JOIN s USING (tenant, cohort_month)
 GROUP BY a.tenant, a.cohort_month, months_since, s.cohort_size
 """
+
+CART_ABANDONMENT_SQL = f"""
+WITH v AS (
+  SELECT tenant, user_pseudo_id, ga_session_id,
+    count(*) FILTER (WHERE event_name = 'add_to_cart') AS carts,
+    min(event_date) FILTER (WHERE event_name = 'add_to_cart') AS cart_date,
+    bool_or(event_name = 'purchase') AS bought
+  FROM {_EV}
+  WHERE event_name IN ('add_to_cart', 'purchase') AND user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL
+  GROUP BY ALL
+)
+SELECT tenant, cart_date, count(*) AS carting_sessions,
+  CAST(count(*) FILTER (WHERE NOT bought) AS BIGINT) AS abandoned_sessions,
+  count(*) FILTER (WHERE NOT bought) / count(*) * 100 AS abandonment_rate,
+  CAST(coalesce(sum(carts) FILTER (WHERE NOT bought), 0) AS BIGINT) AS abandoned_carts
+FROM v WHERE carts > 0 GROUP BY tenant, cart_date
+"""

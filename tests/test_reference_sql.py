@@ -16,6 +16,8 @@ CASES = [
     (channel.attribution_model_comparison_job, channel.ATTRIBUTION_MODEL_COMPARISON_SQL),
     (channel.coupon_performance_job, channel.COUPON_PERFORMANCE_SQL),
     (channel.channel_mix_shift_job, channel.CHANNEL_MIX_SHIFT_SQL),
+    (channel.new_vs_returning_revenue_job, channel.NEW_VS_RETURNING_REVENUE_SQL),
+    (sessions.cart_abandonment_job, sessions.CART_ABANDONMENT_SQL),
     (traffic.traffic_detail_job, traffic.TRAFFIC_DETAIL_SQL),
     (traffic.traffic_summary_job, traffic.TRAFFIC_SUMMARY_SQL),
     (traffic.traffic_detail_stacked_job, traffic.TRAFFIC_DETAIL_STACKED_SQL),
