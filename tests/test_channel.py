@@ -83,3 +83,41 @@ def test_plan_has_no_expand_or_python_and_pushes_dates(spark, sf001):
         assert "EvalPython" not in plan
         assert "PushedFilters: [IsNotNull(event_date), GreaterThanOrEqual(event_date" in plan
         assert "ReadSchema" in plan and "loaded_at" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_repartitioning_changes_nothing(spark, odd_dir):
+    from storelens.sources.tables import read_dataset
+    from tests.compare import assert_same_rows, spark_rows
+    events = read_dataset(spark, odd_dir, "site_events")
+    base = spark_rows(channel_performance(events))[1]
+    shuffled = spark_rows(channel_performance(events.repartition(13, "user_pseudo_id")))[1]
+    assert_same_rows(base, shuffled, "repartitioned")
+
+
+def test_two_stage_equals_direct_distinct_form(spark, odd_dir):
+    from storelens.functions.expressions import PAID_STATUSES, net_revenue
+    from storelens.plans.channel import CHANNEL_KEYS
+    from storelens.sources.tables import read_dataset
+    events = read_dataset(spark, odd_dir, "site_events").dropDuplicates(["event_id"])
+    buy = F.col("event_name") == "purchase"
+    paid = buy & F.col("status").isin(*PAID_STATUSES)
+    direct = events.groupBy(*CHANNEL_KEYS).agg(
+        F.count_distinct(F.when(buy, F.col("transaction_id"))).alias("orders"),
+        F.count_distinct(F.when(paid, F.col("transaction_id"))).alias("paid_orders"),
+        F.count_distinct(F.when(paid & (F.col("transaction_no") == 1), F.col("transaction_id"))).alias("new"),
+        F.sum(F.when(buy, net_revenue())).alias("revenue"))
+    want = {tuple(r[:7]): (r.orders, r.paid_orders, r.new) for r in direct.collect()}
+    got = channel_performance(read_dataset(spark, odd_dir, "site_events"))
+    # Labels merge NULL and '' keys in the output, so compare on the raw keys'
+    # totals per tenant and day instead.
+    per_day_got = {}
+    for r in got.collect():
+        k = (r.tenant, r.event_date)
+        a = per_day_got.get(k, (0, 0, 0))
+        per_day_got[k] = (a[0] + r.orders, a[1] + r.paid_orders, a[2] + r.new_customers)
+    per_day_want = {}
+    for k, v in want.items():
+        day = (k[0], k[1])
+        a = per_day_want.get(day, (0, 0, 0))
+        per_day_want[day] = (a[0] + v[0], a[1] + v[1], a[2] + v[2])
+    assert per_day_got == per_day_want
