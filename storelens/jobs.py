@@ -94,6 +94,7 @@ JOBS = {
     "refund_rate_by_channel": orders.refund_rate_by_channel_job,
     "new_vs_returning_revenue": channel.new_vs_returning_revenue_job,
     "cart_abandonment": sessions.cart_abandonment_job,
+    "lead_order_pairs": sessions.lead_order_pairs_job,
 }
 
 

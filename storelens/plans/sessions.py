@@ -94,6 +94,39 @@ def cohort_retention(events: DataFrame, already_unique: bool = False) -> DataFra
         "cohort_size", "buyers", (F.col("buyers") / F.col("cohort_size") * 100.0).alias("retention_rate"))
 
 
+def lead_order_pairs(events: DataFrame, already_unique: bool = False) -> DataFrame:
+    """Each user's first lead matched to all of that user's orders, the
+    input the lead reports read, built from raw events.
+
+    The lead side is the user's earliest 'lead' row (smallest event_id on
+    ties) with its traffic source; the order side is every order the user
+    placed (first 'purchase' row per transaction, gross value summed over
+    the transaction's purchase rows).  A full outer join on (tenant, user)
+    keeps leads without orders and orders without a lead.  The lead side has
+    one row per user, so the join never pairs orders with each other."""
+    leads = events.where((F.col("event_name") == "lead") & F.col("user_pseudo_id").isNotNull())
+    leads = distinct_events(leads, ["tenant", "user_pseudo_id", "created_at", "source", "medium", "campaign"],
+                            already_unique)
+    first_lead = leads.groupBy("tenant", "user_pseudo_id").agg(
+        F.min(F.struct("created_at", "event_id", "source", "medium", "campaign")).alias("l"))
+    buys = events.where((F.col("event_name") == "purchase") & F.col("transaction_id").isNotNull()
+                        & F.col("user_pseudo_id").isNotNull())
+    buys = distinct_events(buys, ["tenant", "transaction_id", "user_pseudo_id", "created_at", "value"],
+                           already_unique)
+    orders = buys.groupBy("tenant", "transaction_id").agg(
+        F.min(F.struct("created_at", "event_id", "user_pseudo_id")).alias("f"), F.sum("value").alias("value"))
+    orders = orders.select("tenant", F.col("f.user_pseudo_id").alias("user_pseudo_id"), "transaction_id",
+                           F.col("f.created_at").alias("purchase_timestamp"), "value")
+    j = first_lead.join(orders, ["tenant", "user_pseudo_id"], "full_outer")
+    minutes = F.floor((F.unix_micros("purchase_timestamp") - F.unix_micros(F.col("l.created_at"))) / 60_000_000)
+    return j.select(
+        "tenant", "user_pseudo_id", F.col("l.created_at").alias("subscribe_timestamp"),
+        F.col("l.source").alias("fsm_source"), F.col("l.medium").alias("fsm_medium"),
+        F.col("l.campaign").alias("fsm_campaign"), "transaction_id", "purchase_timestamp", "value",
+        F.floor(minutes / 1440).cast("bigint").alias("days_between_subscribe_and_purchase"),
+        minutes.cast("bigint").alias("minutes_between_subscribe_and_purchase"))
+
+
 def cart_abandonment(events: DataFrame, start=None, end=None, already_unique: bool = False) -> DataFrame:
     """Visits that put something in the cart but did not buy, per store and
     the day of the visit's first add_to_cart: carting sessions, abandoned
@@ -256,6 +289,10 @@ def cohort_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort_retention(_events(spark, base_dir))
 
 
+def lead_order_pairs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lead_order_pairs(_events(spark, base_dir))
+
+
 def cart_abandonment_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     return cart_abandonment(_events(spark, base_dir), start, end)
 
@@ -384,3 +421,28 @@ SELECT tenant, cart_date, count(*) AS carting_sessions,
   CAST(coalesce(sum(carts) FILTER (WHERE NOT bought), 0) AS BIGINT) AS abandoned_carts
 FROM v WHERE carts > 0 GROUP BY tenant, cart_date
 """
+
+LEAD_ORDER_PAIRS_SQL = f"""
+WITH l AS (
+  SELECT tenant, user_pseudo_id, min(created_at) AS subscribe_timestamp,
+    first(source ORDER BY created_at, event_id) AS fsm_source,
+    first(medium ORDER BY created_at, event_id) AS fsm_medium,
+    first(campaign ORDER BY created_at, event_id) AS fsm_campaign
+  FROM {_EV} WHERE event_name = 'lead' AND user_pseudo_id IS NOT NULL GROUP BY ALL
+), o AS (
+  SELECT tenant, transaction_id, first(user_pseudo_id ORDER BY created_at, event_id) AS user_pseudo_id,
+    min(created_at) AS purchase_timestamp, sum(value) AS value
+  FROM {_EV} WHERE event_name = 'purchase' AND transaction_id IS NOT NULL AND user_pseudo_id IS NOT NULL
+  GROUP BY tenant, transaction_id
+), j AS (
+  SELECT coalesce(l.tenant, o.tenant) AS tenant, coalesce(l.user_pseudo_id, o.user_pseudo_id) AS user_pseudo_id,
+    l.subscribe_timestamp, l.fsm_source, l.fsm_medium, l.fsm_campaign, o.transaction_id,
+    o.purchase_timestamp, o.value,
+    floor((epoch_us(o.purchase_timestamp) - epoch_us(l.subscribe_timestamp)) / 60000000) AS m
+  FROM l FULL OUTER JOIN o ON l.tenant = o.tenant AND l.user_pseudo_id = o.user_pseudo_id
+)
+SELECT tenant, user_pseudo_id, subscribe_timestamp, fsm_source, fsm_medium, fsm_campaign, transaction_id,
+  purchase_timestamp, value, CAST(floor(m / 1440) AS BIGINT) AS days_between_subscribe_and_purchase,
+  CAST(m AS BIGINT) AS minutes_between_subscribe_and_purchase
+FROM j
+"""
