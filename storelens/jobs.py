@@ -95,6 +95,7 @@ JOBS = {
     "new_vs_returning_revenue": channel.new_vs_returning_revenue_job,
     "cart_abandonment": sessions.cart_abandonment_job,
     "lead_order_pairs": sessions.lead_order_pairs_job,
+    "checkout_drop_off": sessions.checkout_drop_off_job,
 }
 
 

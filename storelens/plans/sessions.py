@@ -94,6 +94,35 @@ def cohort_retention(events: DataFrame, already_unique: bool = False) -> DataFra
         "cohort_size", "buyers", (F.col("buyers") / F.col("cohort_size") * 100.0).alias("retention_rate"))
 
 
+CHECKOUT_STEPS = ["begin_checkout", "add_shipping_info", "add_payment_info"]
+
+
+def checkout_drop_off(events: DataFrame, start=None, end=None, already_unique: bool = False) -> DataFrame:
+    """Visits that reached each checkout step, and how many of them ended
+    without a purchase, per store and the day of the visit's first
+    begin_checkout.  A visit is (tenant, user_pseudo_id, ga_session_id);
+    rows without either id are skipped.  Only the step and purchase events
+    are read and de-duplicated."""
+    names = CHECKOUT_STEPS + ["purchase"]
+    ev = events.where(date_between("event_date", start, end) & F.col("event_name").isin(*names)
+                      & F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull())
+    ev = distinct_events(ev, [*SESSION_KEY, "event_name", "event_date"], already_unique)
+    name = F.col("event_name")
+    visits = ev.groupBy(*SESSION_KEY).agg(
+        F.min(F.when(name == "begin_checkout", F.col("event_date"))).alias("checkout_date"),
+        *[F.max(name == step).alias(step) for step in CHECKOUT_STEPS],
+        F.max(name == "purchase").alias("bought"))
+    started = visits.where(F.col("checkout_date").isNotNull())
+    t = started.groupBy("tenant", "checkout_date").agg(
+        *[F.count_if(F.col(step)).cast("bigint").alias(f"{step}_visits") for step in CHECKOUT_STEPS],
+        *[F.count_if(F.col(step) & ~F.col("bought")).cast("bigint").alias(f"{step}_no_purchase")
+          for step in CHECKOUT_STEPS])
+    return t.select("tenant", "checkout_date", *[c for s_ in CHECKOUT_STEPS for c in
+                                                 (f"{s_}_visits", f"{s_}_no_purchase")],
+                    guarded_ratio("begin_checkout_no_purchase", "begin_checkout_visits", 100.0)
+                    .alias("checkout_abandonment_rate"))
+
+
 def lead_order_pairs(events: DataFrame, already_unique: bool = False) -> DataFrame:
     """Each user's first lead matched to all of that user's orders, the
     input the lead reports read, built from raw events.
@@ -289,6 +318,10 @@ def cohort_retention_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort_retention(_events(spark, base_dir))
 
 
+def checkout_drop_off_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    return checkout_drop_off(_events(spark, base_dir), start, end)
+
+
 def lead_order_pairs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return lead_order_pairs(_events(spark, base_dir))
 
@@ -446,3 +479,27 @@ SELECT tenant, user_pseudo_id, subscribe_timestamp, fsm_source, fsm_medium, fsm_
   CAST(m AS BIGINT) AS minutes_between_subscribe_and_purchase
 FROM j
 """
+
+CHECKOUT_DROP_OFF_SQL = f"""
+WITH v AS (
+  SELECT tenant, user_pseudo_id, ga_session_id,
+    min(event_date) FILTER (WHERE event_name = 'begin_checkout') AS checkout_date,
+    bool_or(event_name = 'begin_checkout') AS bc, bool_or(event_name = 'add_shipping_info') AS si,
+    bool_or(event_name = 'add_payment_info') AS pi, bool_or(event_name = 'purchase') AS bought
+  FROM {_EV}
+  WHERE event_name IN ('begin_checkout', 'add_shipping_info', 'add_payment_info', 'purchase')
+    AND user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL
+  GROUP BY ALL
+)
+SELECT tenant, checkout_date,
+  CAST(count(*) FILTER (WHERE bc) AS BIGINT) AS begin_checkout_visits,
+  CAST(count(*) FILTER (WHERE bc AND NOT bought) AS BIGINT) AS begin_checkout_no_purchase,
+  CAST(count(*) FILTER (WHERE si) AS BIGINT) AS add_shipping_info_visits,
+  CAST(count(*) FILTER (WHERE si AND NOT bought) AS BIGINT) AS add_shipping_info_no_purchase,
+  CAST(count(*) FILTER (WHERE pi) AS BIGINT) AS add_payment_info_visits,
+  CAST(count(*) FILTER (WHERE pi AND NOT bought) AS BIGINT) AS add_payment_info_no_purchase,
+  CASE WHEN count(*) FILTER (WHERE bc) > 0
+       THEN count(*) FILTER (WHERE bc AND NOT bought) / count(*) FILTER (WHERE bc) * 100 ELSE 0 END
+    AS checkout_abandonment_rate
+FROM v WHERE checkout_date IS NOT NULL GROUP BY tenant, checkout_date
+"""

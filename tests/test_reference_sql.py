@@ -19,6 +19,7 @@ CASES = [
     (channel.new_vs_returning_revenue_job, channel.NEW_VS_RETURNING_REVENUE_SQL),
     (sessions.cart_abandonment_job, sessions.CART_ABANDONMENT_SQL),
     (sessions.lead_order_pairs_job, sessions.LEAD_ORDER_PAIRS_SQL),
+    (sessions.checkout_drop_off_job, sessions.CHECKOUT_DROP_OFF_SQL),
     (traffic.traffic_detail_job, traffic.TRAFFIC_DETAIL_SQL),
     (traffic.traffic_summary_job, traffic.TRAFFIC_SUMMARY_SQL),
     (traffic.traffic_detail_stacked_job, traffic.TRAFFIC_DETAIL_STACKED_SQL),
