@@ -96,6 +96,7 @@ JOBS = {
     "cart_abandonment": sessions.cart_abandonment_job,
     "lead_order_pairs": sessions.lead_order_pairs_job,
     "checkout_drop_off": sessions.checkout_drop_off_job,
+    "coupon_uplift": channel.coupon_uplift_job,
 }
 
 

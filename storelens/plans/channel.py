@@ -177,6 +177,22 @@ def coupon_performance(events: DataFrame, start=None, end=None,
                       F.col("paid_orders").cast("bigint").alias("paid_orders"))
 
 
+def coupon_uplift(coupons: DataFrame) -> DataFrame:
+    """Average order value of each coupon beside the store's orders without
+    a coupon ('Sem Cupom'), from ``coupon_performance`` rows: uplift =
+    (coupon AOV / no-coupon AOV - 1) * 100, NULL without a no-coupon
+    baseline.  The baseline is one row per store joined back by store."""
+    rows = coupons.withColumn("average_order_value", guarded_ratio("revenue", "orders"))
+    base = rows.where(F.col("coupon") == F.lit("Sem Cupom")).select(
+        "tenant", F.col("average_order_value").alias("baseline_aov"))
+    out = rows.where(F.col("coupon") != F.lit("Sem Cupom")).join(base, "tenant", "left")
+    return out.select("tenant", "coupon", "orders", "revenue", "discounts", "average_order_value",
+                      "baseline_aov",
+                      F.when(F.col("baseline_aov") > 0,
+                             (F.col("average_order_value") / F.col("baseline_aov") - 1.0) * 100.0)
+                      .alias("aov_uplift"))
+
+
 def new_vs_returning_revenue(events: DataFrame, start=None, end=None, model: str = "last_click",
                              already_unique: bool = False) -> DataFrame:
     """Orders and net revenue per store and day from first orders
@@ -246,6 +262,10 @@ def channel_mix_shift_job(spark: SparkSession, base_dir: str, start=None, end=No
     return channel_mix_shift(channel_performance_job(spark, base_dir, start, end, model))
 
 
+def coupon_uplift_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    return coupon_uplift(coupon_performance_job(spark, base_dir, start, end))
+
+
 def new_vs_returning_revenue_job(spark: SparkSession, base_dir: str, start=None, end=None,
                                  model: str = "last_click") -> DataFrame:
     return new_vs_returning_revenue(read_dataset(spark, base_dir, "site_events"), start, end, model)
@@ -399,3 +419,12 @@ SELECT tenant, event_date, first_orders, first_revenue, repeat_orders, repeat_re
     AS repeat_revenue_share
 FROM t
 """
+
+COUPON_UPLIFT_SQL = f"""
+WITH c AS ({COUPON_PERFORMANCE_SQL}),
+a AS (SELECT *, CASE WHEN orders > 0 THEN revenue / orders ELSE 0 END AS average_order_value FROM c),
+b AS (SELECT tenant, average_order_value AS baseline_aov FROM a WHERE coupon = 'Sem Cupom')
+SELECT a.tenant, coupon, orders, revenue, discounts, average_order_value, baseline_aov,
+  CASE WHEN baseline_aov > 0 THEN (average_order_value / baseline_aov - 1) * 100 END AS aov_uplift
+FROM a LEFT JOIN b ON a.tenant = b.tenant WHERE coupon <> 'Sem Cupom'
+"""

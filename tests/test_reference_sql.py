@@ -15,6 +15,7 @@ CASES = [
     (channel.channel_summary_job, channel.CHANNEL_SUMMARY_SQL),
     (channel.attribution_model_comparison_job, channel.ATTRIBUTION_MODEL_COMPARISON_SQL),
     (channel.coupon_performance_job, channel.COUPON_PERFORMANCE_SQL),
+    (channel.coupon_uplift_job, channel.COUPON_UPLIFT_SQL),
     (channel.channel_mix_shift_job, channel.CHANNEL_MIX_SHIFT_SQL),
     (channel.new_vs_returning_revenue_job, channel.NEW_VS_RETURNING_REVENUE_SQL),
     (sessions.cart_abandonment_job, sessions.CART_ABANDONMENT_SQL),
