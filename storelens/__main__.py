@@ -21,12 +21,16 @@ def main(argv=None) -> None:
     parser.add_argument("--partition-by", action="append", default=[])
     parser.add_argument("--master", default=None, help="Spark master; omit under spark-submit")
     parser.add_argument("--shuffle-partitions", type=int, default=200)
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan instead of running the job")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(args.master or "local[*]", args.shuffle_partitions) if args.master \
         else build_session(shuffle_partitions=args.shuffle_partitions)
     result = run_job(spark, args.job, args.base_dir, params)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         writer = result.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if args.partition_by:
             writer = writer.partitionBy(*args.partition_by)
