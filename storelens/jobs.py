@@ -97,6 +97,7 @@ JOBS = {
     "lead_order_pairs": sessions.lead_order_pairs_job,
     "checkout_drop_off": sessions.checkout_drop_off_job,
     "coupon_uplift": channel.coupon_uplift_job,
+    "hourly_conversion_profile": traffic.hourly_conversion_profile_job,
 }
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.expressions import (
     NO_COUPON, NOT_SET, PAID_STATUSES, blank_to, date_between, guarded_ratio, nan_to_zero,
-    net_revenue, null_to, purchase_event, round_cents, text_before, utc_hour)
+    net_revenue, null_to, purchase_event, round_cents, text_before, utc_date, utc_hour)
 from storelens.operators.dedup import distinct_events
 from storelens.operators.paging import choose_sort, clamp_page, page_per_group, top_k_per_group
 from storelens.sources.tables import read_dataset
@@ -192,6 +192,28 @@ def top_landing_pages(events: DataFrame, start=None, end=None, k: int = 10,
                          "add_to_carts", "orders", "revenue")
 
 
+def hourly_conversion_profile(events: DataFrame, start=None, end=None, model: str = "last_click",
+                              already_unique: bool = False) -> DataFrame:
+    """Sessions, orders and conversion rate per store, weekday (1 = Sunday)
+    and hour of day, both of ``created_at`` in UTC, for scheduling campaigns.
+    Orders are distinct transaction ids of the model's purchase rows,
+    counted in two aggregation stages."""
+    buy_event = purchase_event(model)
+    ev = events.where(date_between("event_date", start, end)
+                      & F.col("event_name").isin("session", buy_event))
+    ev = distinct_events(ev, ["tenant", "created_at", "event_name", "transaction_id"], already_unique)
+    buy = F.col("event_name") == F.lit(buy_event)
+    keyed = ev.select("tenant", F.dayofweek(utc_date("created_at")).alias("weekday"),
+                      utc_hour("created_at").alias("hour"), "event_name",
+                      F.when(buy, F.col("transaction_id")).alias("txn"))
+    stage1 = keyed.groupBy("tenant", "weekday", "hour", "txn").agg(
+        F.count_if(F.col("event_name") == "session").alias("sessions"))
+    t = stage1.groupBy("tenant", "weekday", "hour").agg(
+        F.sum("sessions").cast("bigint").alias("sessions"), F.count("txn").alias("orders"))
+    return t.select("tenant", "weekday", "hour", "sessions", "orders",
+                    guarded_ratio("orders", "sessions", 100.0).alias("conversion_rate"))
+
+
 def daily_funnel(events: DataFrame, start=None, end=None, already_unique: bool = False) -> DataFrame:
     """Counts of the six funnel steps per tenant and day (exact event names)."""
     ev = distinct_events(events.where(date_between("event_date", start, end)),
@@ -241,6 +263,11 @@ def top_landing_pages_job(spark: SparkSession, base_dir: str, start=None, end=No
     return top_landing_pages(read_dataset(spark, base_dir, "site_events"), start, end, k)
 
 
+def hourly_conversion_profile_job(spark: SparkSession, base_dir: str, start=None, end=None,
+                                  model: str = "last_click") -> DataFrame:
+    return hourly_conversion_profile(read_dataset(spark, base_dir, "site_events"), start, end, model)
+
+
 def daily_funnel_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     return daily_funnel(read_dataset(spark, base_dir, "site_events"), start, end)
 
@@ -389,3 +416,16 @@ SELECT *,
   CASE WHEN begin_checkout > 0 THEN purchase / begin_checkout * 100 END AS checkout_to_purchase_rate
 FROM t
 """
+
+HOURLY_CONVERSION_PROFILE_SQL = f"""
+WITH e AS (
+  SELECT tenant, CAST(dayofweek(CAST(created_at AT TIME ZONE 'UTC' AS DATE)) + 1 AS INTEGER) AS weekday,
+    CAST(hour(created_at AT TIME ZONE 'UTC') AS INTEGER) AS hour, event_name, transaction_id
+  FROM {_EV} WHERE event_name IN ('session', 'purchase')
+), t AS (
+  SELECT tenant, weekday, hour, CAST(count(*) FILTER (WHERE event_name = 'session') AS BIGINT) AS sessions,
+    count(DISTINCT transaction_id) FILTER (WHERE event_name = 'purchase') AS orders
+  FROM e GROUP BY ALL
+)
+SELECT *, CASE WHEN sessions > 0 THEN orders / sessions * 100 ELSE 0 END AS conversion_rate FROM t
+"""

@@ -26,6 +26,7 @@ CASES = [
     (traffic.traffic_detail_stacked_job, traffic.TRAFFIC_DETAIL_STACKED_SQL),
     (traffic.top_landing_pages_job, traffic.TOP_LANDING_PAGES_SQL),
     (traffic.daily_funnel_job, traffic.DAILY_FUNNEL_SQL),
+    (traffic.hourly_conversion_profile_job, traffic.HOURLY_CONVERSION_PROFILE_SQL),
     (traffic.funnel_summary_job, traffic.FUNNEL_SUMMARY_SQL),
     (ads.ad_daily_current_job, ads.AD_DAILY_CURRENT_SQL),
     (ads.campaign_results_job, ads.CAMPAIGN_RESULTS_SQL),
