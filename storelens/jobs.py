@@ -98,6 +98,7 @@ JOBS = {
     "checkout_drop_off": sessions.checkout_drop_off_job,
     "coupon_uplift": channel.coupon_uplift_job,
     "hourly_conversion_profile": traffic.hourly_conversion_profile_job,
+    "landing_page_conversion": sessions.landing_page_conversion_job,
 }
 
 

@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.expressions import date_between, guarded_ratio, net_revenue, utc_date, utc_hour_bucket
+from storelens.functions.expressions import (
+    date_between, guarded_ratio, net_revenue, text_before, utc_date, utc_hour_bucket)
 from storelens.operators.dedup import distinct_events
 from storelens.operators.sequence import number_within
 from storelens.session import checkpoint_root, new_work_dir
@@ -156,6 +157,20 @@ def lead_order_pairs(events: DataFrame, already_unique: bool = False) -> DataFra
         minutes.cast("bigint").alias("minutes_between_subscribe_and_purchase"))
 
 
+def landing_page_conversion(events: DataFrame, sessions: DataFrame | None = None,
+                            already_unique: bool = False) -> DataFrame:
+    """Visits, converting visits, orders and net revenue per store and
+    landing page (the visit's entry page up to '?'; NULL is its own page),
+    from the session table; conversion_rate = converting visits / visits *
+    100."""
+    sess = sessions if sessions is not None else session_summary(events, already_unique)
+    t = sess.groupBy("tenant", text_before("landing_page", "?").alias("landing_page")).agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if(F.col("orders") > 0).cast("bigint").alias("converting_visits"),
+        F.sum("orders").cast("bigint").alias("orders"), F.sum("revenue").alias("revenue"))
+    return t.select("tenant", "landing_page", "visits", "converting_visits", "orders", "revenue",
+                    guarded_ratio("converting_visits", "visits", 100.0).alias("conversion_rate"))
+
+
 def cart_abandonment(events: DataFrame, start=None, end=None, already_unique: bool = False) -> DataFrame:
     """Visits that put something in the cart but did not buy, per store and
     the day of the visit's first add_to_cart: carting sessions, abandoned
@@ -326,6 +341,10 @@ def lead_order_pairs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return lead_order_pairs(_events(spark, base_dir))
 
 
+def landing_page_conversion_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing_page_conversion(_events(spark, base_dir))
+
+
 def cart_abandonment_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     return cart_abandonment(_events(spark, base_dir), start, end)
 
@@ -503,3 +522,11 @@ SELECT tenant, checkout_date,
     AS checkout_abandonment_rate
 FROM v WHERE checkout_date IS NOT NULL GROUP BY tenant, checkout_date
 """
+
+LANDING_PAGE_CONVERSION_SQL = f"""
+WITH s AS ({SESSION_SUMMARY_SQL})
+SELECT tenant, split_part(landing_page, '?', 1) AS landing_page, count(*) AS visits,
+  CAST(count(*) FILTER (WHERE orders > 0) AS BIGINT) AS converting_visits, CAST(sum(orders) AS BIGINT) AS orders,
+  sum(revenue) AS revenue, count(*) FILTER (WHERE orders > 0) / count(*) * 100 AS conversion_rate
+FROM s GROUP BY tenant, split_part(landing_page, '?', 1)
+"""

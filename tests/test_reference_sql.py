@@ -21,6 +21,7 @@ CASES = [
     (sessions.cart_abandonment_job, sessions.CART_ABANDONMENT_SQL),
     (sessions.lead_order_pairs_job, sessions.LEAD_ORDER_PAIRS_SQL),
     (sessions.checkout_drop_off_job, sessions.CHECKOUT_DROP_OFF_SQL),
+    (sessions.landing_page_conversion_job, sessions.LANDING_PAGE_CONVERSION_SQL),
     (traffic.traffic_detail_job, traffic.TRAFFIC_DETAIL_SQL),
     (traffic.traffic_summary_job, traffic.TRAFFIC_SUMMARY_SQL),
     (traffic.traffic_detail_stacked_job, traffic.TRAFFIC_DETAIL_STACKED_SQL),
