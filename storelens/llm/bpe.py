@@ -195,10 +195,10 @@ def encode_texts(docs: DataFrame, tokenizer: str, digests: bool = False) -> Data
     the task.  A null text is an empty one: no ids, empty decoded text.  Rows
     may repeat; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(load_encoder(tokenizer))
+    loaded = load_encoder(tokenizer)
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(*shared.value)
+        encode = text_encoder(*loaded)
         for whole in batches:
             for batch in slices(whole, 256):
                 found = encode(pc.fill_null(batch.column("text"), "").to_pylist())
