@@ -4,7 +4,7 @@ site-measured orders, spend reconciliation and top creatives by ROAS."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.expressions import (
@@ -47,13 +47,12 @@ def upsert_ad_results(spark: SparkSession, loads: DataFrame, table_root: str) ->
     if previous is None:
         merged = current_ad_results(loads)
     else:
-        # Per ad-day keep the side holding the newest load; on a tie the load
-        # is already stored, so the stored rows stay and nothing is doubled.
+        # Per ad-day the newest load stays.  Where stored and incoming rows
+        # share it, incoming rows that are not stored yet join the stored ones.
         tagged = previous.withColumn("__side", F.lit(0)).unionByName(loads.withColumn("__side", F.lit(1)))
         newest = current_ad_results(tagged)
-        w = Window.partitionBy(*AD_DAY_KEY)
-        merged = (newest.withColumn("__first", F.min("__side").over(w))
-                  .where(F.col("__side") == F.col("__first")).drop("__side", "__first"))
+        stored, incoming = (newest.where(F.col("__side") == side).drop("__side") for side in (0, 1))
+        merged = stored.unionByName(incoming.exceptAll(stored))
     path = write_snapshot(merged, table_root)
     return spark.read.schema(schema_of("ad_daily")).parquet(path)
 

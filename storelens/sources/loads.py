@@ -2,22 +2,22 @@
 sales table, per-store exports and load-check row counts.
 
 Every load is safe to re-run: rows already present are found by an
-anti-join restricted (through dynamic partition pruning) to the partitions
-the new batch touches, so a run that stopped half-way is simply repeated.
+anti-join against the stored partitions that the new batch touches, so a run that stopped half-way is simply repeated.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import functools
-import uuid
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.expressions import utc_date
 from storelens.sources.schemas import CONFIG, DDL, GROWING, column_names, schema_of
-from storelens.sources.store import path_exists
+from storelens.sources.store import list_children, path_exists
 from storelens.sources.tables import dataset_path, read_dataset
 
 EVENT_COLUMNS = column_names("site_events")
@@ -37,42 +37,75 @@ def _load_log(table_path: str) -> str:
     return f"{table_path.rstrip('/')}/_loads"
 
 
+def unseen_files(spark: SparkSession, source_path: str, log: str) -> DataFrame:
+    """Files below ``source_path`` that no completed load has taken.
+
+    A file is known by path, size and modification time, so one that is
+    replaced counts as new."""
+    found = (spark.read.schema("event_id bigint").parquet(source_path)
+             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct())
+    return found.join(spark.read.parquet(log), found.columns, "left_anti") if path_exists(spark, log) else found
+
+
+def check_columns(spark: SparkSession, files: list[str], dataset: str) -> None:
+    """Raise unless every file has the dataset's columns with their types (only footers are read)."""
+    wanted = {f.name: f.dataType for f in schema_of(dataset)}
+
+    def check(path: str) -> None:
+        own = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+        wrong = sorted(name for name, kind in wanted.items() if own.get(name) != kind)
+        if wrong:
+            raise ValueError(f"{path}: columns missing or of another type: {', '.join(wrong)}")
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(check, files))
+
+
+def stored_near(spark: SparkSession, table_path: str, ddl, new: DataFrame, day: str) -> DataFrame:
+    """Rows of a table partitioned by tenant and ``day`` that lie in partitions
+    ``new`` touches; the range of days prunes the scan before it starts."""
+    touched = new.select("tenant", day).distinct()
+    first, last = touched.agg(F.min(day), F.max(day)).first()
+    current = spark.read.schema(ddl).parquet(table_path)
+    return current.where(F.col(day).between(F.lit(first), F.lit(last))).join(touched, ["tenant", day], "left_semi")
+
+
 def ingest_site_events(spark: SparkSession, source_path: str, table_path: str,
                        quarantine_path: str) -> DataFrame:
     """Load raw event files into the clean event table.
 
-    The files are read with the declared 27-column schema, so a file with
-    other column types fails the run.  Only rows loaded after the last
-    completed run's high-water mark (``loaded_at``) are considered; invalid
-    rows go to ``quarantine_path`` with a reason; valid rows are
-    de-duplicated by event_id, rows already in the table are skipped, and the
-    rest are appended partitioned by tenant and event_date.  The high-water
-    mark is logged only after the append commits, so a stopped run is redone
-    without loss, and the anti-join keeps it free of duplicates.
+    Each run takes whole files that no completed run has logged, whatever
+    their load times, so files may arrive in any order.  A file whose own
+    columns differ from the declared ones fails the run.  Invalid rows go to
+    ``quarantine_path`` with a reason, in a folder named by the batch that a
+    repeated run overwrites.  Valid rows are de-duplicated by event_id, rows
+    already in the table are skipped, and the rest are appended partitioned by
+    tenant and event_date.  Files are logged only after the append commits: a
+    stopped run is redone without loss, and the anti-join keeps it free of
+    duplicates.
     """
-    raw = spark.read.schema(schema_of("site_events")).parquet(source_path)
     log = _load_log(table_path)
-    mark = None
-    if path_exists(spark, log):
-        mark = spark.read.parquet(log).agg(F.max("high_water")).first()[0]
-    batch = raw if mark is None else raw.where(F.col("loaded_at") > F.lit(mark))
+    files = unseen_files(spark, source_path, log).collect()
+    if not files:
+        return spark.read.schema(schema_of("site_events")).parquet(table_path).select(*EVENT_COLUMNS)
+    paths = sorted(unquote(f.file_path) for f in files)
+    check_columns(spark, paths, "site_events")
+    batch = spark.read.schema(schema_of("site_events")).parquet(*paths)
     # The source files do not change during a run, so the two writes below
     # may each re-read them; that costs less than materialising a copy.
     checked = batch.withColumn("reject_reason", event_reject_reason(batch))
-    high_water = batch.agg(F.max("loaded_at")).first()[0]
-    checked.where(F.col("reject_reason").isNotNull()).write.mode("append").parquet(quarantine_path)
+    name = hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
+    (checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").parquet(f"{quarantine_path.rstrip('/')}/batch={name}"))
     # Rows sharing an event_id are identical copies, so a hash distinct keeps one.
     valid = checked.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS).distinct()
-    if path_exists(spark, table_path):
-        current = spark.read.schema(schema_of("site_events")).parquet(table_path)
-        valid = valid.join(current.select("tenant", "event_date", "event_id"),
+    if any(child.startswith("tenant=") for child in list_children(spark, table_path)):
+        known = stored_near(spark, table_path, schema_of("site_events"), valid, "event_date")
+        valid = valid.join(known.select("tenant", "event_date", "event_id"),
                            ["tenant", "event_date", "event_id"], "left_anti")
     (valid.select(*EVENT_COLUMNS).hint("rebalance", "tenant", "event_date")
      .write.mode("append").partitionBy("tenant", "event_date").parquet(table_path))
-    if high_water is not None:
-        spark.createDataFrame([(uuid.uuid4().hex, high_water, dt.datetime.now(dt.timezone.utc))],
-                              "run_id string, high_water timestamp, finished_at timestamp") \
-            .write.mode("append").parquet(log)
+    spark.createDataFrame(files).write.mode("append").parquet(log)
     return spark.read.schema(schema_of("site_events")).parquet(table_path).select(*EVENT_COLUMNS)
 
 
@@ -89,7 +122,7 @@ def append_purchase_items(spark: SparkSession, items: DataFrame, table_path: str
     two halves in either order equals loading the whole."""
     new = items.distinct().withColumn("sale_date", utc_date("event_timestamp"))
     if path_exists(spark, table_path):
-        current = spark.read.schema(SALES_SCHEMA).parquet(table_path)
+        current = stored_near(spark, table_path, SALES_SCHEMA, new, "sale_date")
         cond = [new[c].eqNullSafe(current[c]) for c in SALES_COLUMNS]
         new = new.join(current, cond, "left_anti")
     (new.select(*SALES_COLUMNS).hint("rebalance", "tenant", "sale_date")

@@ -49,6 +49,46 @@ def test_ingest_resumes_after_partial_load(spark, odd_dir, scratch):
     assert full.count() == full.select("event_id").distinct().count()
 
 
+def test_ingest_takes_files_in_any_order(spark, odd_dir, scratch):
+    raw = spark.read.parquet(small_events(spark, odd_dir, scratch))
+    src, order = os.path.join(scratch, "drop"), (1, 0)
+    for part in order:  # load times of the two files interleave
+        raw.where(F.abs(F.hash("event_id")) % 2 == part).coalesce(1).write.mode("append").parquet(src)
+        got = loads.ingest_site_events(spark, src, os.path.join(scratch, "e"), os.path.join(scratch, "q"))
+    once = loads.ingest_site_events(spark, src, os.path.join(scratch, "one"), os.path.join(scratch, "q1"))
+    assert_same_rows(spark_rows(got)[1], spark_rows(once)[1], "two files")
+    quarantined = [spark.read.parquet(os.path.join(scratch, q)).count() for q in ("q", "q1")]
+    assert quarantined[0] == quarantined[1] > 0
+
+
+@pytest.mark.parametrize("change", [lambda df: df.drop("status"), lambda df: df.withColumn("clicks", F.col("clicks").cast("int"))])
+def test_ingest_rejects_other_columns(spark, odd_dir, scratch, change):
+    src = os.path.join(scratch, "wrong")
+    change(read_dataset(spark, odd_dir, "site_events").limit(5)).write.parquet(src)
+    with pytest.raises(ValueError, match="columns missing or of another type"):
+        loads.ingest_site_events(spark, src, os.path.join(scratch, "e"), os.path.join(scratch, "q"))
+
+
+def test_appends_read_only_touched_days(spark, odd_dir, scratch):
+    table = os.path.join(scratch, "sales")
+    items = read_dataset(spark, odd_dir, "purchase_items").where(F.col("tenant").isin(*STORES))
+    sales = loads.append_purchase_items(spark, items, table)
+    day = sales.agg(F.max("sale_date")).first()[0]
+    near = loads.stored_near(spark, table, loads.SALES_SCHEMA, sales.where(F.col("sale_date") == day), "sale_date")
+    assert {r.sale_date for r in near.select("sale_date").distinct().collect()} == {day}
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(sale_date" in plan
+
+
+def test_tied_ad_loads_keep_different_rows(spark, odd_dir, scratch):
+    one = read_dataset(spark, odd_dir, "ad_daily").limit(1)
+    other = one.withColumn("cost", F.lit(987.5))
+    root = os.path.join(scratch, "ties")
+    for load in (one, other, one, other):
+        current = ads.upsert_ad_results(spark, load, root)
+    assert sorted(map(str, current.collect())) == sorted(map(str, one.union(other).collect()))
+
+
 def test_purchase_append_halves_and_reruns(spark, odd_dir, scratch):
     items = read_dataset(spark, odd_dir, "purchase_items")
     a = items.where(F.hash("item_id", "event_timestamp") % 2 == 0)
