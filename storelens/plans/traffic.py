@@ -12,6 +12,7 @@ from storelens.functions.expressions import (
     net_revenue, null_to, purchase_event, round_cents, text_before, utc_date, utc_hour)
 from storelens.operators.dedup import distinct_events
 from storelens.operators.paging import choose_sort, clamp_page, page_per_group, top_k_per_group
+from storelens.session import checkpoint_root
 from storelens.sources.tables import read_dataset
 
 TEXT_KEYS = ["source", "medium", "campaign", "page_location", "content", "traffic_category"]
@@ -117,8 +118,11 @@ def traffic_detail(events: DataFrame, start=None, end=None, model: str = "last_c
     """One page per tenant of traffic groups, sorted by ``sort`` (orders,
     revenue, sessions, add_to_carts, event_date or hour; anything else means
     orders) and then by every measure and key, with ``total_rows`` and an
-    exact ``has_more``.  The limit defaults to 10,000 and is capped at 50,000."""
-    return detail_page(traffic_groups(events, start, end, model, already_unique), sort, limit, offset)
+    exact ``has_more``.  The limit defaults to 10,000 and is capped at 50,000.
+
+    The groups are stored once, so the page and the row counts share one scan."""
+    checkpoint_root(events.sparkSession)
+    return detail_page(traffic_groups(events, start, end, model, already_unique).checkpoint(), sort, limit, offset)
 
 
 def traffic_summary(events: DataFrame, start=None, end=None, model: str = "last_click",

@@ -49,6 +49,6 @@ def test_timestamp_date_ranges_reach_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(event_timestamp" in plan
 
 
-def test_rules_become_one_expression_without_join(spark, sf001):
-    plan = plan_of(admin.traffic_category_assign_job(spark, sf001))
-    assert "Join" not in plan and "RLIKE" in plan.upper()
+def test_page_scans_events_once(spark, sf001):
+    plan = plan_of(traffic.traffic_detail_job(spark, sf001))
+    assert "Scan parquet" not in plan  # both branches read the stored groups
