@@ -94,12 +94,9 @@ def guarded_ratio(numerator, denominator, scale: float = 1.0, otherwise=0.0) ->
 
 
 def round_cents(c) -> Column:
-    """Round half up to two decimal places.
-
-    Scaling by 100 first makes a value printed as x.xx5 round up even when its
-    binary expansion lies just below the tie (248.955 becomes 248.96).
-    """
-    return F.round(col(c) * F.lit(100.0)) / F.lit(100.0)
+    """Round half up to two decimal places, by the number's printed digits:
+    1.005 becomes 1.01 and 248.955 becomes 248.96."""
+    return F.round(col(c), 2)
 
 
 def session_key(first, second) -> Column:
@@ -180,8 +177,8 @@ def re_escape(text: str) -> str:
 
 
 def trimmed_lower(c) -> Column:
-    """Surrounding white space removed and lower-cased; '' becomes NULL."""
-    out = F.lower(F.regexp_replace(col(c), r"^\s+|\s+$", ""))
+    """Surrounding white space (of any script) removed and lower-cased; '' becomes NULL."""
+    out = F.lower(F.regexp_replace(col(c), r"(?U)^\s+|\s+$", ""))
     return F.when(out == F.lit(""), F.lit(None).cast("string")).otherwise(out)
 
 

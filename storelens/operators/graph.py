@@ -50,8 +50,7 @@ def _small_star(edges: DataFrame, scope: list[str]) -> DataFrame:
     return _undirected(linked_nbrs.unionByName(linked_self), scope)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, scope: Sequence[str] = (),
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``edges`` has columns ``*scope, src, dst``; ``nodes`` has ``*scope, node``.
@@ -63,15 +62,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame, scope: Sequence[str
     current = _undirected(edges.select(*scope, F.col("src").alias("u"), F.col("dst").alias("v")),
                           scope).checkpoint()
     size = current.count()
-    for _ in range(max_rounds):
+    same = size == 0
+    while not same:
         nxt = _small_star(_large_star(current, scope), scope).checkpoint()
         nxt_size = nxt.count()
         same = nxt_size == size and nxt.join(current, [*scope, "u", "v"], "left_anti").limit(1).count() == 0
         current, size = nxt, nxt_size
-        if same:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     centre = current.groupBy(*scope, "u").agg(F.min("v").alias("m")) \
         .select(*scope, F.col("u").alias("node"), F.least("u", "m").alias("component"))
     all_nodes = nodes.select(*scope, "node").distinct()

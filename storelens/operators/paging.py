@@ -24,32 +24,23 @@ def clamp_page(limit: int | None, offset: int | None, default: int,
     return lim, off
 
 
-LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
-
-
-def allow_group_limit(df: DataFrame, rows: int) -> None:
-    """Let the optimizer push a row-number limit of ``rows`` map-side.
-
-    Spark inserts the partial ``WindowGroupLimit`` only for limits up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default);
-    report pages go up to 50,000 rows, so the threshold is raised when a page
-    needs it (never lowered)."""
-    conf = df.sparkSession.conf
-    if int(conf.get(LIMIT_THRESHOLD, "1000")) < rows:
-        conf.set(LIMIT_THRESHOLD, str(rows))
-
-
 def page_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                    limit: int | None, offset: int = 0) -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` of each group in ``order``, with
     ``total_rows`` (rows of the group) and ``has_more`` (rows after the page).
 
     The row number filter lets Spark insert a partial ``WindowGroupLimit``
-    before the shuffle, so each map task forwards at most ``offset+limit``
+    before the shuffle (for pages up to
+    ``spark.sql.optimizer.windowGroupLimitThreshold``, which the session
+    defaults set to the largest page), so each map task forwards at most ``offset+limit``
     rows per group: a store holding a third of the rows does not land whole
     in one task.  Group sizes come from a separate partial aggregation joined
     back on the group key.  ``limit=None`` keeps every row after ``offset``.
     """
+    if limit is None and not offset:
+        # Every row is wanted: nothing to number or sort.
+        sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("total_rows"))
+        return df.withColumn("__pos", F.lit(None).cast("int")).join(sizes, on=list(group)).withColumn("has_more", F.lit(False))
     w = Window.partitionBy(*group).orderBy(*order)
     numbered = df.withColumn("__pos", F.row_number().over(w))
     if limit is None:
@@ -57,7 +48,6 @@ def page_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
         last = None
     else:
         last = offset + limit
-        allow_group_limit(df, last)
         page = numbered.where((F.col("__pos") > offset) & (F.col("__pos") <= last))
     counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("total_rows"))
     out = page.join(counts, on=list(group), how="inner")
@@ -74,6 +64,5 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     the shuffle.
     """
     w = Window.partitionBy(*group).orderBy(*order)
-    allow_group_limit(df, int(k))
     return (df.withColumn(rank_col, F.row_number().over(w))
               .where(F.col(rank_col) <= F.lit(int(k))))

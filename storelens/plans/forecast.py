@@ -26,23 +26,24 @@ def daily_purchase_revenue(events: DataFrame, already_unique: bool = False,
     return buys.groupBy("tenant", "event_date").agg(F.sum(nan_to_zero(net_revenue())).alias("revenue"))
 
 
-def revenue_forecast(events: DataFrame, as_of=None, horizon_days: int = 28, weeks: int = 8,
+def revenue_forecast(events: DataFrame, as_of=None, horizon_days: int = 28, weeks: int | None = None,
                      already_unique: bool = False, paid_only: bool = False) -> DataFrame:
     """Forecast each store's daily revenue for ``horizon_days`` after
     ``as_of`` (default: the last event date) as the mean revenue of the same
-    weekday over the last ``weeks`` weeks, with a 95% band from that
-    weekday's spread.  Days without purchases count as 0 revenue.
+    weekday since the store's first event (or over the last ``weeks`` weeks,
+    if given), with a 95% band from that weekday's spread.  Days without
+    purchases count as 0 revenue.  Without events the result is empty.
 
     The history calendar is generated per store with ``sequence`` (one row
     per store and day), so the work grows with stores x days, never with a
     join of all stores against all days."""
     daily = daily_purchase_revenue(events, already_unique, paid_only)
     if as_of is None:
-        as_of = events.agg(F.max("event_date")).first()[0]
+        as_of = events.agg(F.max("event_date")).first()[0] or dt.date.min.replace(year=1970)
     last = as_of_date = as_date(as_of)
-    first = last - dt.timedelta(days=7 * weeks - 1)
-    stores = events.select("tenant").distinct()
-    calendar = stores.select("tenant", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("event_date"))
+    stores = events.groupBy("tenant").agg(F.min("event_date").alias("opened")).where(F.col("opened") <= F.lit(last))
+    first = F.col("opened") if weeks is None else F.greatest("opened", F.lit(last - dt.timedelta(days=7 * weeks - 1)))
+    calendar = stores.select("tenant", F.explode(F.sequence(first, F.lit(last))).alias("event_date"))
     history = (calendar.join(daily, ["tenant", "event_date"], "left")
                .select("tenant", "event_date", F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
     by_weekday = history.groupBy("tenant", F.dayofweek("event_date").alias("weekday")).agg(
@@ -87,7 +88,7 @@ def lead_purchase_propensity(pairs: DataFrame, as_of=None, maturity_days: int =
              .select("tenant", "email", F.col("f.t").alias("first_subscribe"),
                      F.col("f.src").alias("fsm_source"), F.col("f.med").alias("fsm_medium"), "bought"))
     if as_of is None:
-        as_of = pairs.agg(F.max("subscribe_timestamp")).first()[0]
+        as_of = pairs.agg(F.max("subscribe_timestamp")).first()[0] or dt.datetime(1970, 1, 1)
     cutoff = as_of - dt.timedelta(days=maturity_days)
     train = leads.where(F.col("first_subscribe") <= F.lit(cutoff))
     store = train.groupBy("tenant").agg(
@@ -107,7 +108,7 @@ def lead_purchase_propensity(pairs: DataFrame, as_of=None, maturity_days: int =
                          F.coalesce("segment_buyers", F.lit(0)).cast("bigint").alias("segment_buyers"))
 
 
-def goal_pacing(events: DataFrame, goal_docs: DataFrame, as_of=None, weeks: int = 8,
+def goal_pacing(events: DataFrame, goal_docs: DataFrame, as_of=None, weeks: int | None = None,
                 already_unique: bool = False) -> DataFrame:
     """Month-to-date paid revenue per store beside the month's revenue goal,
     projected to the end of the month with the weekday-seasonal forecast of
@@ -164,7 +165,7 @@ def lead_followup_queue(pairs: DataFrame, k: int = 50, as_of=None) -> DataFrame:
 
     scored = lead_purchase_propensity(pairs, as_of)
     if as_of is None:
-        as_of = pairs.agg(F.max("subscribe_timestamp")).first()[0]
+        as_of = pairs.agg(F.max("subscribe_timestamp")).first()[0] or dt.datetime(1970, 1, 1)
     clusters = lead_identity_clusters(pairs).select(
         "tenant", F.col("identifier").alias("key"), "cluster_id", "cluster_size")
     joined = scored.withColumn("key", F.concat(F.lit("e:"), F.col("email"))) \
@@ -183,7 +184,7 @@ def lead_followup_queue_job(spark: SparkSession, base_dir: str, k: int = 50) ->
 
 
 def revenue_forecast_job(spark: SparkSession, base_dir: str, as_of=None, horizon_days: int = 28,
-                         weeks: int = 8) -> DataFrame:
+                         weeks: int | None = None) -> DataFrame:
     return revenue_forecast(read_dataset(spark, base_dir, "site_events"), as_of, horizon_days, weeks)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.plans import admin, ads, catalog, channel, leads, orders, purchases, traffic
-from storelens.functions.expressions import date_between
+from storelens.functions.expressions import as_date, date_between, instant_on_dates
 from storelens.operators.dedup import distinct_events
 from storelens.session import checkpoint_root, new_work_dir
 from storelens.sources.schemas import schema_of
@@ -31,7 +31,7 @@ def stored_traffic_groups(spark: SparkSession, base_dir: str, store_root: str, s
     """The full (unpaged) traffic-detail groups, stored per parameters."""
     def build():
         return traffic.traffic_groups(read_dataset(spark, base_dir, "site_events"), start, end, model)
-    return materialize_report(spark, "traffic_detail", {"start": start, "end": end, "model": model},
+    return materialize_report(spark, "traffic_detail", {"input": base_dir.rstrip("/"), "start": start, "end": end, "model": model},
                               build, store_root, REPORT_MAX_AGE["traffic_detail"], force, now)
 
 
@@ -62,26 +62,40 @@ def _reports(spark: SparkSession, base_dir: str, start, end, events_table: str |
     orders_now = orders.current_orders(read_dataset(spark, base_dir, "order_touches"))
     items = read_dataset(spark, base_dir, "purchase_items")
     quotes = read_dataset(spark, base_dir, "freight_quotes")
-    scores = read_dataset(spark, base_dir, "item_scores")
+    scores = read_dataset(spark, base_dir, "item_scores").where(date_between("event_date", start, end))
     tests = read_dataset(spark, base_dir, "experiment_impressions")
     pairs = read_dataset(spark, base_dir, "lead_orders")
     groups = traffic.traffic_groups(events, start, end, already_unique=True)
     perf = channel.channel_performance(events, start, end, already_unique=True)
-    stores = admin.stores_of(events)
+    funnel = traffic.daily_funnel(events, start, end, already_unique=True)
+    feed = purchases.recent_purchases(items.where(instant_on_dates("event_timestamp", start, end)))
+    as_of = as_date(end) if end is not None else purchases.DEFAULT_AS_OF
+    trend = purchases.item_weekly_trend(items, as_of)
+    trend_page = purchases.product_trend(trend)
+    stores = admin.stores_of(read_dataset(spark, base_dir, "site_events"))
     return {
         "channel_performance": perf,
         "channel_summary": channel.channel_summary(perf),
         "traffic_detail": traffic._display(groups),
         "traffic_summary": traffic.groups_summary(groups),
-        "daily_funnel": traffic.daily_funnel(events, start, end, already_unique=True),
+        "daily_funnel": funnel,
+        "funnel_summary": traffic.funnel_summary(funnel),
         "campaign_results": ads.campaign_results(ads_now, start, end),
         "campaign_summary": ads.campaign_summary(ads_now, start, end),
         "creative_results": ads.creative_results(ads_now, start, end),
         "creative_summary": ads.creative_summary(ads_now, start, end),
         "attributed_orders": orders.attributed_orders(orders_now, start, end, limit=None),
         "orders_summary": orders.orders_summary(orders_now, start, end),
-        "recent_purchases_summary": purchases.purchases_summary(purchases.recent_purchases(items)),
-        "item_weekly_trend": purchases.item_weekly_trend(items),
+        "recent_purchases": feed,
+        "recent_purchases_summary": purchases.purchases_summary(feed),
+        "daily_revenue": purchases.daily_revenue(items, as_of),
+        "top_products": purchases.top_products(items, as_of),
+        "item_weekly_trend": trend,
+        "product_trend": trend_page,
+        "product_trend_summary": purchases.product_trend_summary(trend_page),
+        "shipping_quotes": catalog.shipping_quotes(quotes, start, end),
+        "item_scores_report": catalog.item_scores_report(scores),
+        "lead_orders_report": leads.lead_orders_report(pairs, start, end),
         "shipping_summary": catalog.shipping_summary(quotes, start, end),
         "item_score_summary": catalog.item_score_summary(scores),
         "experiment_results": catalog.experiment_results(tests, start, end),

@@ -41,9 +41,10 @@ def _run(writer, available_now: bool = True, stop_after_batches: int | None = No
         query.awaitTermination()
     else:
         query = writer.trigger(processingTime="1 second").start()
-        while stop_after_batches and len(query.recentProgress) < stop_after_batches:
-            query.awaitTermination(1)
-        query.stop()
+        if stop_after_batches:
+            while len(query.recentProgress) < stop_after_batches:
+                query.awaitTermination(1)
+            query.stop()
     return query
 
 
