@@ -73,3 +73,17 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
 def exact_dedup_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     return duplicate_groups(read_table(spark, base_dir, "documents"))
+
+
+# The same result in DuckDB's SQL.
+EXACT_DEDUP_SQL = r"""
+WITH texts AS (
+  SELECT doc_id, length(coalesce(text, '')) AS n, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS bare
+  FROM documents
+), named AS (
+  SELECT doc_id, first_value(doc_id) OVER (PARTITION BY bare ORDER BY n DESC, doc_id) AS keep_id,
+         count(*) OVER (PARTITION BY bare) AS group_size, sha256(bare) AS text_sha256
+  FROM texts
+)
+SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, text_sha256 FROM named
+"""

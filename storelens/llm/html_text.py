@@ -248,7 +248,8 @@ def extract_pages(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Main text of every page: ``page_id, url, text, n_chars``.
 
     Character references are decoded, white space inside a block is one blank,
-    and blocks follow each other by line breaks.  A null or empty page has an
+    and blocks follow each other by line breaks, as do the lines that ``<br>``
+    parts.  A null or empty page has an
     empty text.  Pages without a readable host share one wrapper; repeated
     rows are each read.
     """

@@ -222,7 +222,7 @@ def identify_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> Dat
             .select("doc_id", "held_out", "found.lang_pred", "found.score"))
 
 
-def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, least: float = 0.3) -> DataFrame:
     """``docs`` whose language is identified with a probability of at least ``least``."""
     found: Column = language_of(train_language_model(docs.where(~held_out())))("text")
     return docs.where(found["score"] >= least)
