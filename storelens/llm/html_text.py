@@ -221,8 +221,8 @@ def _skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _wrapper(pages: pd.DataFrame) -> pd.DataFrame:
-    rows = sorted(([(s, int(t), False) for s, t in zip(r.shapes, r.texts)], dict(zip(r.paths, map(int, r.sizes))))
-                  for r in pages.itertuples() if len(r.shapes))
+    rows = sorted((([(s, int(t), False) for s, t in zip(r.shapes, r.texts)], dict(zip(r.paths, map(int, r.sizes))))
+                   for r in pages.itertuples() if len(r.shapes)), key=lambda row: (row[0], sorted(row[1].items())))
     shown, container, fixed = infer_wrapper(rows) if rows else ("", "", [])
     return pd.DataFrame({"host": [pages.host.iloc[0]], "wrapper": [shown], "container": [container], "fixed": [fixed]})
 
