@@ -32,6 +32,7 @@ from storelens.llm.common import read_table, slices, stored
 SAMPLE = 12          # pages of each host that its wrapper is inferred from
 TEMPLATE_PAGES = 4   # different pages that must share a text before it counts as the template's
 MAIN_SHARE = 0.8     # share of the text that the main container must hold
+SENT_ROWS = 500_000  # rows of a short table that may be sent to every executor
 GROUP = 12           # longest group of tokens that is looked for as a repetition
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S)
@@ -231,6 +232,12 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def short_side(df: DataFrame) -> DataFrame:
+    """A stored table of short rows, marked for broadcast if it is small enough;
+    otherwise joins shuffle, and adaptive execution splits a host with many pages."""
+    return F.broadcast(df) if df.count() <= SENT_ROWS else df
+
+
 def host_wrappers(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Wrapper of each host: ``host, wrapper, container, fixed``.
 
@@ -239,7 +246,7 @@ def host_wrappers(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
     rank = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
     names = pages.select("page_id", host_of(F.col("url")).alias("host"))
     picked = names.withColumn("n", F.row_number().over(rank)).where(F.col("n") <= sample).select("page_id").distinct()
-    chosen = pages.join(picked, "page_id").select(host_of(F.col("url")).alias("host"), F.col("html").cast("string").alias("html"))
+    chosen = pages.join(short_side(stored(picked, "page-sample")), "page_id").select(host_of(F.col("url")).alias("host"), F.col("html").cast("string").alias("html"))
     return (chosen.mapInArrow(_skeletons, _SKELETON).groupBy("host")
             .applyInPandas(_wrapper, "host string, wrapper string, container string, fixed array<long>"))
 
@@ -253,7 +260,7 @@ def extract_pages(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
     empty text.  Pages without a readable host share one wrapper; repeated
     rows are each read.
     """
-    wrappers = stored(host_wrappers(pages, sample).select("host", "container", "fixed"), "page-wrappers")
+    wrappers = short_side(stored(host_wrappers(pages, sample).select("host", "container", "fixed"), "page-wrappers"))
 
     @F.arrow_udf("string")
     def read(html: pa.Array, container: pa.Array, fixed: pa.Array) -> pa.Array:
