@@ -112,9 +112,9 @@ def test_revenue_forecast_matches_pandas(spark, sf001):
           FROM (SELECT DISTINCT ON (event_id) * FROM site_events) WHERE event_name = 'purchase')
         GROUP BY ALL""").df()
     last = con.sql("SELECT max(event_date) FROM site_events").fetchall()[0][0]
-    tenants = [t for (t,) in con.sql("SELECT DISTINCT tenant FROM site_events").fetchall()]
-    days = [last - dt.timedelta(days=i) for i in range(56)]
-    hist = pd.DataFrame([(t, d) for t in tenants for d in days], columns=["tenant", "event_date"])
+    tenants = con.sql("SELECT tenant, min(event_date) FROM site_events GROUP BY tenant").fetchall()
+    hist = pd.DataFrame([(t, first + dt.timedelta(days=i)) for t, first in tenants for i in range((last - first).days + 1)],
+                        columns=["tenant", "event_date"])
     daily["event_date"] = pd.to_datetime(daily.event_date).dt.date
     hist = hist.merge(daily, on=["tenant", "event_date"], how="left").fillna({"revenue": 0.0})
     hist["wd"] = [d.isoweekday() % 7 + 1 for d in hist.event_date]
