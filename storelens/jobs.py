@@ -10,8 +10,8 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import (admin, ads, catalog, channel, forecast, leads, live, loads, orders,
-                             purchases, refresh, sessions, traffic)
+from storelens.plans import (admin, ads, baskets, catalog, channel, forecast, growth, leads, live, loads,
+                             orders, purchases, refresh, sessions, traffic)
 
 JOBS = {
     "channel_performance": channel.channel_performance_job,
@@ -99,6 +99,16 @@ JOBS = {
     "coupon_uplift": channel.coupon_uplift_job,
     "hourly_conversion_profile": traffic.hourly_conversion_profile_job,
     "landing_page_conversion": sessions.landing_page_conversion_job,
+    "source_medium_trend": growth.source_medium_trend_job,
+    "acquisition_payback": growth.acquisition_payback_job,
+    "data_driven_attribution": growth.data_driven_attribution_job,
+    "budget_allocation": growth.budget_allocation_job,
+    "product_cart_abandonment": baskets.product_cart_abandonment_job,
+    "items_bought_together": baskets.items_bought_together_job,
+    "order_reconciliation": baskets.order_reconciliation_job,
+    "experiment_significance": catalog.experiment_significance_job,
+    "late_event_restatement": loads.late_event_restatement_job,
+    "stream_cart_recovery": live.stream_cart_recovery_job,
 }
 
 

@@ -151,6 +151,43 @@ def experiment_variant_totals(impressions: DataFrame, start=None, end=None) -> D
                     guarded_ratio("revenue", "sessions").alias("revenue_per_session"))
 
 
+def experiment_significance(impressions: DataFrame, start=None, end=None, alpha: float = 0.05) -> DataFrame:
+    """Two-sided z-test of each variant's conversion rate against 'control'.
+
+    A session counts once per store, experiment and variant over the whole
+    range, converted when any of its rows has a transaction.  The variance is
+    pooled, without continuity correction; where it is 0 the statistic and its
+    probability are NULL and the difference is not significant."""
+    rows = impressions.where(date_between("event_date", start, end) & _exp_session().isNotNull())
+    key = ["tenant", "experiment_id", "experiment_variant"]
+    seen = rows.groupBy(*key, _exp_session().alias("session")).agg(
+        F.max(F.coalesce(F.col("transactions") > 0, F.lit(False))).alias("converted"))
+    arms = seen.groupBy(*key).agg(F.count(F.lit(1)).alias("sessions"),
+                                  F.count_if("converted").cast("bigint").alias("conversions"))
+    # One aggregation puts the control's counts beside the list of variants.
+    control = F.col("experiment_variant") == "control"
+    tests = arms.groupBy("tenant", "experiment_id").agg(
+        F.max(F.when(control, F.col("sessions"))).alias("control_sessions"),
+        F.max(F.when(control, F.col("conversions"))).alias("control_conversions"),
+        F.collect_list(F.when(~control, F.struct("experiment_variant", "sessions", "conversions"))).alias("variants"))
+    pairs = tests.where(F.col("control_sessions").isNotNull()).select(
+        "tenant", "experiment_id", F.inline("variants"), "control_sessions", "control_conversions")
+    n, m = F.col("sessions"), F.col("control_sessions")
+    rate, base = F.col("conversions") / n, F.col("control_conversions") / m
+    pooled = (F.col("conversions") + F.col("control_conversions")) / (n + m)
+    variance = pooled * (1 - pooled) * (1 / n + 1 / m)
+    scored = pairs.withColumn("z_score", F.when(variance > 0, (rate - base) / F.sqrt(variance)))
+    # Spark has no error function of its own; the one in the Apache Commons
+    # Math library that it ships with is called on these few rows.
+    tail = F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"),
+                     F.coalesce(F.abs("z_score") / F.sqrt(F.lit(2.0)), F.lit(0.0))).cast("double")
+    scored = scored.withColumn("p_value", F.when(F.col("z_score").isNotNull(), tail))
+    return scored.select(*key, "sessions", "conversions", "control_sessions", "control_conversions",
+                         F.when(base > 0, (rate - base) / base * 100.0).alias("uplift_percent"),
+                         "z_score", "p_value",
+                         F.coalesce(F.col("p_value") < F.lit(float(alpha)), F.lit(False)).alias("significant"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def item_scores_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,6 +218,11 @@ def experiment_results_job(spark: SparkSession, base_dir: str, start=None, end=N
     return experiment_results(read_dataset(spark, base_dir, "experiment_impressions"), start, end)
 
 
+def experiment_significance_job(spark: SparkSession, base_dir: str, start=None, end=None,
+                                alpha: float = 0.05) -> DataFrame:
+    return experiment_significance(read_dataset(spark, base_dir, "experiment_impressions"), start, end, alpha)
+
+
 def experiment_variant_totals_job(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     return experiment_variant_totals(read_dataset(spark, base_dir, "experiment_impressions"), start, end)
 
@@ -270,3 +312,21 @@ SELECT *, CASE WHEN sessions > 0 THEN transactions / sessions * 100 ELSE 0 END A
   CASE WHEN sessions > 0 THEN revenue / sessions ELSE 0 END AS revenue_per_session
 FROM t
 """
+
+# DuckDB has no error function, so p_value and significant are left out here.
+EXPERIMENT_COUNTS_SQL = """
+WITH seen AS (
+  SELECT tenant, experiment_id, experiment_variant, user_pseudo_id || CAST(ga_session_id AS VARCHAR) AS session,
+    coalesce(bool_or(transactions > 0), false) AS converted
+  FROM experiment_impressions WHERE session IS NOT NULL GROUP BY ALL),
+arms AS (
+  SELECT tenant, experiment_id, experiment_variant, count(*) AS n, count(*) FILTER (WHERE converted) AS c
+  FROM seen GROUP BY ALL)
+SELECT v.tenant, v.experiment_id, v.experiment_variant, v.n AS sessions, v.c AS conversions,
+  k.n AS control_sessions, k.c AS control_conversions,
+  (v.c / v.n - k.c / k.n) / nullif(k.c / k.n, 0) * 100 AS uplift_percent,
+  (v.c / v.n - k.c / k.n) / nullif(sqrt((v.c + k.c) / (v.n + k.n) * (1 - (v.c + k.c) / (v.n + k.n)) * (1 / v.n + 1 / k.n)), 0)
+    AS z_score
+FROM arms v JOIN arms k USING (tenant, experiment_id)
+WHERE k.experiment_variant = 'control' AND v.experiment_variant <> 'control'
+"""

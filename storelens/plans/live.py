@@ -28,8 +28,28 @@ def stream_hourly_category_sales_job(spark: SparkSession, base_dir: str,
     return jobs.stream_hourly_category_sales(spark, dataset_path(base_dir, "purchase_items"), work)
 
 
+def stream_cart_recovery_job(spark: SparkSession, base_dir: str, work_path: str | None = None,
+                             wait_seconds: int = 86_400) -> DataFrame:
+    work = work_path or new_work_dir(spark, "stream_cart_recovery")
+    return jobs.stream_cart_recovery(spark, dataset_path(base_dir, "cart_items"),
+                                     dataset_path(base_dir, "purchase_items"), work, wait_seconds)
+
+
 # ---------------------------------------------------------------- reference SQL
 
+STREAM_CART_RECOVERY_SQL = """
+WITH carts AS (
+  SELECT tenant, user_pseudo_id, ga_session_id, max(event_timestamp) AS last_added_at,
+    list_sort(list(DISTINCT item_id)) AS item_ids, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
+    coalesce(sum(quantity * item_price), 0) AS cart_value
+  FROM (SELECT DISTINCT ON (event_id, line_no) * FROM cart_items)
+  WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL GROUP BY ALL)
+SELECT * FROM carts c WHERE NOT EXISTS (
+  SELECT 1 FROM purchase_items p WHERE p.tenant = c.tenant AND p.user_pseudo_id = c.user_pseudo_id
+    AND p.ga_session_id = c.ga_session_id
+    AND p.event_timestamp BETWEEN last_added_at AND last_added_at + INTERVAL 24 HOUR)
+"""
+
 STREAM_DAILY_REVENUE_SQL = """
 SELECT tenant, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS order_date, count(*) AS orders,
   sum(coalesce(value, 0)) AS revenue

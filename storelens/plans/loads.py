@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.session import new_work_dir
-from storelens.sources import loads
+from storelens.sources import loads, restate
 from storelens.sources.tables import dataset_path, read_dataset
 
 
@@ -21,6 +24,16 @@ def purchase_items_append_job(spark: SparkSession, base_dir: str, table_path: st
     return loads.append_purchase_items(spark, read_dataset(spark, base_dir, "purchase_items"), target)
 
 
+def late_event_restatement_job(spark: SparkSession, base_dir: str, table_path: str | None = None,
+                               since=dt.datetime(2025, 11, 30, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Load the events that arrived before ``since``, then the later ones, and
+    report the store-days that the second load changed."""
+    target = table_path or new_work_dir(spark, "daily_results")
+    events = read_dataset(spark, base_dir, "site_events")
+    restate.restate_days(events.where(F.col("loaded_at") < F.lit(since)), target)
+    return restate.restate_days(events.where(F.col("loaded_at") >= F.lit(since)), target)
+
+
 def tenant_export_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     return loads.export_by_tenant(spark, base_dir, out_dir or new_work_dir(spark, "tenant_export"))
 
@@ -51,3 +64,21 @@ TENANT_EXPORT_SQL = " UNION ALL ".join(
 
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in loads.GROWING + loads.CONFIG)
+
+LATE_EVENT_RESTATEMENT_SQL = """
+WITH ev AS (
+  SELECT DISTINCT ON (event_id) *, loaded_at >= TIMESTAMPTZ '2025-11-30 00:00:00+00' AS fresh,
+    value - coalesce(total_discounts, 0) + coalesce(shipping_value, 0) AS net FROM site_events),
+days AS (
+  SELECT tenant, event_date, count(*) FILTER (WHERE fresh) AS new_events,
+    count(*) FILTER (WHERE event_name = 'session' AND NOT fresh) AS sessions_before,
+    count(*) FILTER (WHERE event_name = 'session') AS sessions_after,
+    count(DISTINCT transaction_id) FILTER (WHERE event_name = 'purchase' AND NOT fresh) AS orders_before,
+    count(DISTINCT transaction_id) FILTER (WHERE event_name = 'purchase') AS orders_after,
+    coalesce(sum(net) FILTER (WHERE event_name = 'purchase' AND NOT fresh), 0) AS revenue_before,
+    coalesce(sum(net) FILTER (WHERE event_name = 'purchase'), 0) AS revenue_after
+  FROM ev GROUP BY ALL)
+SELECT * REPLACE (CASE WHEN isnan(revenue_before) THEN 0 ELSE revenue_before END AS revenue_before,
+                  CASE WHEN isnan(revenue_after) THEN 0 ELSE revenue_after END AS revenue_after)
+FROM days WHERE new_events > 0
+"""

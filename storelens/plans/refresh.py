@@ -15,16 +15,43 @@ from storelens.functions.expressions import as_date, date_between, instant_on_da
 from storelens.operators.dedup import distinct_events
 from storelens.session import checkpoint_root, new_work_dir
 from storelens.sources.schemas import schema_of
-from storelens.sources.materialize import materialize_report
+from storelens.sources.materialize import ReportStore, materialize_report
 from storelens.sources.tables import read_dataset
 
-# How long each stored report stays fresh.
-REPORT_MAX_AGE = {
-    "traffic_detail": dt.timedelta(hours=4),
-    "channel_performance": dt.timedelta(hours=1),
+def _hours(n: float) -> dt.timedelta:
+    return dt.timedelta(hours=n)
+
+
+# How long each stored report stays fresh, and how it is built in full from
+# (spark, base_dir, start, end).
+STORED_REPORTS = {
+    "channel_performance": (_hours(1), channel.channel_performance_job),
+    "daily_funnel": (_hours(1), traffic.daily_funnel_job),
+    "attributed_orders": (_hours(6), lambda spark, base_dir, start, end: orders.attributed_orders(
+        orders.current_orders(read_dataset(spark, base_dir, "order_touches")), start, end, limit=None)),
+    "traffic_detail": (_hours(4), lambda spark, base_dir, start, end: traffic.traffic_groups(
+        read_dataset(spark, base_dir, "site_events"), start, end)),
+    "item_weekly_trend": (_hours(2), lambda spark, base_dir, start, end: purchases.item_weekly_trend(
+        read_dataset(spark, base_dir, "purchase_items"), as_date(end) if end else purchases.DEFAULT_AS_OF)),
+    "campaign_results": (_hours(168), lambda spark, base_dir, start, end: ads.campaign_results(
+        ads.current_ad_results(read_dataset(spark, base_dir, "ad_daily")), start, end)),
+    "recent_purchases": (_hours(0.25), lambda spark, base_dir, start, end: purchases.recent_purchases(
+        read_dataset(spark, base_dir, "purchase_items").where(instant_on_dates("event_timestamp", start, end)))),
+    "lead_orders_report": (_hours(168), lambda spark, base_dir, start, end: leads.lead_orders_report(
+        read_dataset(spark, base_dir, "lead_orders"), start, end)),
+    "shipping_quotes": (_hours(24), catalog.shipping_quotes_job),
 }
 
 
+def stored_report(store: ReportStore, base_dir: str, name: str, start=None, end=None, force: bool = False,
+                  now: dt.datetime | None = None) -> DataFrame:
+    """Any report of ``STORED_REPORTS`` over [start, end], from the store while
+    it is fresh."""
+    max_age, build = STORED_REPORTS[name]
+    params = {"input": base_dir.rstrip("/"), "start": start, "end": end}
+    return store.serve(name, params, lambda: build(store.spark, base_dir, start=start, end=end), max_age, force, now)
+
+
 def stored_traffic_groups(spark: SparkSession, base_dir: str, store_root: str, start=None, end=None,
                           model: str = "last_click", force: bool = False,
                           now: dt.datetime | None = None) -> tuple[DataFrame, bool]:
@@ -32,7 +59,7 @@ def stored_traffic_groups(spark: SparkSession, base_dir: str, store_root: str, s
     def build():
         return traffic.traffic_groups(read_dataset(spark, base_dir, "site_events"), start, end, model)
     return materialize_report(spark, "traffic_detail", {"input": base_dir.rstrip("/"), "start": start, "end": end, "model": model},
-                              build, store_root, REPORT_MAX_AGE["traffic_detail"], force, now)
+                              build, store_root, STORED_REPORTS["traffic_detail"][0], force, now)
 
 
 def report_materialize_job(spark: SparkSession, base_dir: str, store_root: str | None = None,

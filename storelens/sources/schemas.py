@@ -41,6 +41,10 @@ DDL = {
         "item_name STRING, quantity BIGINT, item_revenue DOUBLE, source STRING, medium STRING, "
         "campaign STRING, content STRING, term STRING, page_location STRING, "
         "traffic_category STRING"),
+    "cart_items": (
+        "event_id BIGINT, line_no BIGINT, tenant STRING, event_timestamp TIMESTAMP, "
+        "loaded_at TIMESTAMP, user_pseudo_id STRING, ga_session_id BIGINT, item_id STRING, "
+        "item_category STRING, item_name STRING, quantity BIGINT, item_price DOUBLE"),
     "lead_orders": (
         "subscribe_timestamp TIMESTAMP, name STRING, phone STRING, email STRING, "
         "fsm_source STRING, fsm_medium STRING, fsm_campaign STRING, transaction_id STRING, "
@@ -79,7 +83,7 @@ DDL = {
         "created_at TIMESTAMP"),
 }
 
-# Tables that grow with traffic; the rest are small configuration tables.
+# Tables exported per store and counted after a load; CONFIG ones stay small.
 GROWING = ("site_events", "order_touches", "purchase_items", "lead_orders", "ad_daily",
            "freight_quotes", "item_scores", "experiment_impressions")
 CONFIG = ("admin_requests", "account_grants", "goal_docs", "traffic_rules")

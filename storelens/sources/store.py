@@ -39,6 +39,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote earlier in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def _committed_versions(spark: SparkSession, root: str) -> list[int]:
     out = []
     for name in list_children(spark, root):

@@ -175,3 +175,80 @@ def hourly_sales_table(spark: SparkSession, result_path: str) -> DataFrame:
     return parts.groupBy(*HOURLY_KEY).agg(
         F.sum("items").cast("bigint").alias("items"), F.sum("quantity").cast("bigint").alias("quantity"),
         F.sum("revenue").alias("revenue"))
+
+
+# ---------------------------------------------------------------- cart recovery
+
+VISIT_KEY = ["tenant", "user_pseudo_id", "ga_session_id"]
+# Session ids are start times in seconds; their day, folded into this many
+# folders, lets a batch read only the days of the visits it touches.
+VISIT_FOLDERS = 400
+
+
+def _visit_rows(rows: DataFrame, kind: str, *columns: str) -> DataFrame:
+    known = F.col("tenant").isNotNull() & F.col("user_pseudo_id").isNotNull() & F.col("ga_session_id").isNotNull()
+    day = F.pmod(F.floor(F.col("ga_session_id") / 86400), F.lit(VISIT_FOLDERS)).cast("int")
+    return rows.where(known).select(*VISIT_KEY, "event_timestamp", F.lit(kind).alias("kind"), *columns,
+                                    day.alias("visit_day"))
+
+
+def abandoned_visits(rows: DataFrame, wait_seconds: int) -> DataFrame:
+    """Visits whose cart was not bought within ``wait_seconds`` of its last
+    line, from their cart lines and purchases.  Repeated lines count once."""
+    lines = rows.where(F.col("kind") == "cart").select(
+        *VISIT_KEY, "event_id", "line_no", "event_timestamp", "item_id", "quantity", "item_price").distinct()
+    carts = lines.groupBy(*VISIT_KEY).agg(
+        F.max("event_timestamp").alias("last_added_at"), F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity"),
+        F.coalesce(F.sum(F.col("quantity") * F.col("item_price")), F.lit(0.0)).alias("cart_value"))
+    buys = rows.where(F.col("kind") == "purchase").select(*VISIT_KEY, "event_timestamp").alias("buys")
+    after = F.unix_micros("buys.event_timestamp") - F.unix_micros("last_added_at")
+    same = [F.col(f"carts.{c}") == F.col(f"buys.{c}") for c in VISIT_KEY]
+    return carts.alias("carts").join(buys, [*same, after.between(0, int(wait_seconds) * 1_000_000)], "left_anti")
+
+
+def _cart_batch(rows_path: str, list_path: str, wait_seconds: int):
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        (batch.withColumn("epoch", F.lit(epoch_id)).hint("rebalance", "visit_day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "visit_day").parquet(rows_path))
+        stored = spark.read.parquet(rows_path).where(F.col("epoch") <= epoch_id)
+        touched = stored.where(F.col("epoch") == epoch_id).select("visit_day", *VISIT_KEY).distinct()
+        days = [r.visit_day for r in touched.select("visit_day").distinct().collect()]
+        rows = stored.where(F.col("visit_day").isin(days)).join(touched, ["visit_day", *VISIT_KEY], "left_semi")
+        # A touched visit that is not abandoned (any more) is listed without a
+        # cart, which withdraws what earlier batches said about it.
+        current = touched.drop("visit_day").join(abandoned_visits(rows, wait_seconds), VISIT_KEY, "left")
+        (current.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(list_path))
+    return apply
+
+
+def stream_cart_recovery(spark: SparkSession, cart_path: str, purchase_path: str, work_path: str,
+                         wait_seconds: int = 86_400, max_files_per_trigger: int | None = None,
+                         available_now: bool = True, stop_after_batches: int | None = None) -> DataFrame:
+    """Live list of visits that left items in the cart without buying.
+
+    Cart lines and purchases arrive as one stream.  Each micro-batch stores its
+    rows, works out the visits it touches anew from all their rows, and writes
+    them under its epoch; the list takes each visit's newest epoch.  Rows may
+    therefore come in any order and any number of days late, and a batch that is
+    run again after a stop replaces what it wrote."""
+    cart = ("event_id", "line_no", "item_id", "quantity", "item_price")
+    lines = _visit_rows(_source(spark, "cart_items", cart_path, max_files_per_trigger), "cart", *cart)
+    buys = _visit_rows(_source(spark, "purchase_items", purchase_path, max_files_per_trigger), "purchase")
+    rows = lines.unionByName(buys, allowMissingColumns=True)
+    writer = (rows.writeStream.foreachBatch(_cart_batch(f"{work_path}/rows", f"{work_path}/visits", wait_seconds))
+              .option("checkpointLocation", f"{work_path}/checkpoint"))
+    _run(writer, available_now, stop_after_batches)
+    return cart_recovery_list(spark, f"{work_path}/visits")
+
+
+def cart_recovery_list(spark: SparkSession, list_path: str) -> DataFrame:
+    """The abandoned visits as of the newest committed batch."""
+    schema = ("tenant string, user_pseudo_id string, ga_session_id bigint, last_added_at timestamp, "
+              "item_ids array<string>, quantity bigint, cart_value double")
+    if not path_exists(spark, list_path):
+        return spark.createDataFrame([], schema)
+    visits = spark.read.schema(f"{schema}, epoch bigint").parquet(list_path)
+    return latest_epoch_rows(visits, VISIT_KEY).where(F.col("last_added_at").isNotNull())

@@ -6,8 +6,8 @@ from __future__ import annotations
 
 import pytest
 
-from storelens.plans import (admin, ads, catalog, channel, live, loads, orders, purchases, refresh,
-                             sessions, traffic)
+from storelens.plans import (admin, ads, baskets, catalog, channel, growth, live, loads, orders, purchases,
+                             refresh, sessions, traffic)
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -73,6 +73,13 @@ CASES = [
     (refresh.report_materialize_job, refresh.REPORT_MATERIALIZE_SQL),
     (live.stream_purchases_job, live.STREAM_PURCHASES_SQL),
     (live.stream_daily_revenue_job, live.STREAM_DAILY_REVENUE_SQL),
+    (growth.source_medium_trend_job, growth.SOURCE_MEDIUM_TREND_SQL),
+    (growth.acquisition_payback_job, growth.ACQUISITION_PAYBACK_SQL),
+    (baskets.product_cart_abandonment_job, baskets.PRODUCT_CART_ABANDONMENT_SQL),
+    (baskets.items_bought_together_job, baskets.ITEMS_BOUGHT_TOGETHER_SQL),
+    (baskets.order_reconciliation_job, baskets.ORDER_RECONCILIATION_SQL),
+    (loads.late_event_restatement_job, loads.LATE_EVENT_RESTATEMENT_SQL),
+    (live.stream_cart_recovery_job, live.STREAM_CART_RECOVERY_SQL),
     (live.stream_hourly_category_sales_job, live.STREAM_HOURLY_CATEGORY_SALES_SQL),
 ]
 
