@@ -4,7 +4,7 @@ site-measured orders, spend reconciliation and top creatives by ROAS."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.expressions import (
@@ -198,21 +198,21 @@ def creative_fatigue(current: DataFrame, start=None, end=None, first_days: int =
     """Click-through rate of every ad by days since its first day with spend,
     beside the CTR of its first ``first_days`` days, to spot creatives whose
     CTR decays.  ``ctr_index`` = day CTR / first-week CTR * 100 (NULL when
-    the first week had no clicks or impressions).  The per-ad baseline is a
-    grouped aggregate joined back on the ad key, so no ad's history is
-    sorted in one task."""
+    the first week had no clicks or impressions).  The table is read and summed
+    per ad and day once; the first day and the baseline are windows over an ad's
+    days, of which there is one row each."""
     rows = current.where(date_between("date", start, end))
     ad = ["tenant", "platform", "ad_id"]
     daily = rows.groupBy(*ad, "date").agg(
         F.sum("cost").alias("cost"), F.sum("impressions").alias("impressions"),
         F.sum("clicks").alias("clicks"), F.min("ad_name").alias("ad_name"))
-    first = daily.where(F.col("cost") > 0).groupBy(*ad).agg(F.min("date").alias("first_spend"))
-    dated = daily.join(first, ad).withColumn("days_since_first", F.datediff("date", "first_spend"))
+    whole = Window.partitionBy(*ad)
+    dated = daily.withColumn("first_spend", F.min(F.when(F.col("cost") > 0, F.col("date"))).over(whole)) \
+        .where(F.col("first_spend").isNotNull()).withColumn("days_since_first", F.datediff("date", "first_spend"))
     early = (F.col("days_since_first") >= 0) & (F.col("days_since_first") < first_days)
-    base = dated.groupBy(*ad).agg(
-        F.sum(F.when(early, F.col("impressions"))).alias("base_impressions"),
-        F.sum(F.when(early, F.col("clicks"))).alias("base_clicks"))
-    out = dated.join(base, ad).withColumn("ctr", guarded_ratio("clicks", "impressions", 100.0)) \
+    out = dated.withColumn("base_impressions", F.sum(F.when(early, F.col("impressions"))).over(whole)) \
+        .withColumn("base_clicks", F.sum(F.when(early, F.col("clicks"))).over(whole)) \
+        .withColumn("ctr", guarded_ratio("clicks", "impressions", 100.0)) \
         .withColumn("first_week_ctr", guarded_ratio("base_clicks", "base_impressions", 100.0, None))
     return out.select(
         *ad, "ad_name", "date", "first_spend", "days_since_first",

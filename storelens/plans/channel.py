@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.expressions import (
-    NO_CATEGORY, PAID_STATUSES, SUBSCRIPTION_TYPES, blank_to, date_between, guarded_ratio,
+    NO_CATEGORY, NO_COUPON, PAID_STATUSES, SUBSCRIPTION_TYPES, blank_to, date_between, guarded_ratio,
     nan_to_zero, net_revenue, null_to, purchase_event, zero_if_null)
 from storelens.operators.dedup import distinct_events
 from storelens.sources.tables import read_dataset
@@ -158,7 +158,7 @@ def coupon_performance(events: DataFrame, start=None, end=None,
     ev = distinct_events(ev, ["tenant", "discount_code", "transaction_id", "status", "value",
                               "total_discounts", "shipping_value"], already_unique)
     coupon = F.upper(F.trim(F.col("discount_code")))
-    coupon = F.when(coupon.isNull() | (coupon == ""), F.lit("Sem Cupom")).otherwise(coupon)
+    coupon = F.when(coupon.isNull() | (coupon == ""), F.lit(NO_COUPON)).otherwise(coupon)
     per_txn = ev.groupBy("tenant", coupon.alias("coupon"), "transaction_id").agg(
         F.sum(net_revenue()).alias("revenue"),
         F.sum(F.coalesce("total_discounts", F.lit(0.0))).alias("discounts"),
@@ -181,11 +181,12 @@ def coupon_uplift(coupons: DataFrame) -> DataFrame:
     """Average order value of each coupon beside the store's orders without
     a coupon ('Sem Cupom'), from ``coupon_performance`` rows: uplift =
     (coupon AOV / no-coupon AOV - 1) * 100, NULL without a no-coupon
-    baseline.  The baseline is one row per store joined back by store."""
+    baseline.  The baseline is taken in a window over a store's coupons, one
+    row each, so the events behind them are read once."""
     rows = coupons.withColumn("average_order_value", guarded_ratio("revenue", "orders"))
-    base = rows.where(F.col("coupon") == F.lit("Sem Cupom")).select(
-        "tenant", F.col("average_order_value").alias("baseline_aov"))
-    out = rows.where(F.col("coupon") != F.lit("Sem Cupom")).join(base, "tenant", "left")
+    plain = F.col("coupon") == F.lit(NO_COUPON)
+    base = F.max(F.when(plain, F.col("average_order_value"))).over(Window.partitionBy("tenant"))
+    out = rows.withColumn("baseline_aov", base).where(~plain)
     return out.select("tenant", "coupon", "orders", "revenue", "discounts", "average_order_value",
                       "baseline_aov",
                       F.when(F.col("baseline_aov") > 0,

@@ -52,3 +52,8 @@ def test_timestamp_date_ranges_reach_the_scan(spark, sf001):
 def test_page_scans_events_once(spark, sf001):
     plan = plan_of(traffic.traffic_detail_job(spark, sf001))
     assert "Scan parquet" not in plan  # both branches read the stored groups
+
+
+@pytest.mark.parametrize("job", [channel.coupon_uplift_job, ads.creative_fatigue_job], ids=lambda j: j.__name__)
+def test_baselines_scan_their_table_once(spark, sf001, job):
+    assert plan_of(job(spark, sf001)).split("== Initial Plan ==")[-1].count("FileScan parquet") == 1
