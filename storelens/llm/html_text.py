@@ -31,7 +31,7 @@ from storelens.llm.common import read_table, slices, stored
 
 SAMPLE = 12          # pages of each host that its wrapper is inferred from
 TEMPLATE_PAGES = 4   # different pages that must share a text before it counts as the template's
-MAIN_SHARE = 0.8     # share of the text that the main container must hold
+MAIN_SHARE = 0.8     # share of the text by which the article is located
 SENT_ROWS = 500_000  # rows of a short table that may be sent to every executor
 GROUP = 12           # longest group of tokens that is looked for as a repetition
 
@@ -157,7 +157,9 @@ def align(wrapper: list[Item], page: list[Item]) -> list[Item]:
 
 
 def main_container(sizes: dict[str, int]) -> str:
-    """The innermost container that holds most of the text; ``sizes``: text by container."""
+    """The outermost article or main element around most of the text; ``sizes``: text by container.
+
+    Without such an element it is empty, which stands for the whole page."""
     total, best = sum(sizes.values()), ""
     for path in sizes:
         parts = path.split("/")
@@ -166,7 +168,8 @@ def main_container(sizes: dict[str, int]) -> str:
             held = sum(n for p, n in sizes.items() if p == whole or p.startswith(whole + "/"))
             if held >= MAIN_SHARE * total and len(whole) > len(best):
                 best = whole
-    return best
+    parts = best.split("/")
+    return next(("/".join(parts[:i + 1]) for i, label in enumerate(parts) if label.split(".")[0] in ("article", "main")), "")
 
 
 def infer_wrapper(pages: list[tuple[list[Item], dict[str, int]]]) -> tuple[str, str, list[int]]:
@@ -197,7 +200,7 @@ def extract(html: str, container: str | None, fixed: frozenset[int]) -> str:
     blocks = [b for b in read_page(html)[0] if not b[2]]
 
     def inside(path: str) -> list[str]:
-        return [text for at, text, _ in blocks if at == path or at.startswith(path + "/")]
+        return [text for at, text, _ in blocks if not path or at == path or at.startswith(path + "/")]
 
     # A page that isn't built like the others of its host is read by its own main container.
     kept = inside(container) if container else []

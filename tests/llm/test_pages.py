@@ -25,3 +25,17 @@ def test_repetition_option_and_slot():
     wrapper = align(*pages)
     assert "(li # /li)+" in [shape for shape, _, _ in wrapper]
     assert [optional for shape, _, optional in wrapper if shape == "div"] == [True]
+
+
+def test_title_and_lead_beside_the_body_stay(spark):
+    inner = "<header><h1>Title {n}</h1></header><p>Lead {n}</p><div class='entry-content'><p>{body}</p></div>"
+    rows = []
+    for i in range(6):
+        text = inner.format(n=i, body=f"long body {i} " * 40)
+        rows += [(i, "http://a.example.org/", f"<body><article>{text}</article></body>"),
+                 (10 + i, "http://b.example.org/", f"<body><div>{text.replace('header', 'div')}</div></body>")]
+    got = extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert len(got) == 12
+    for r in got:
+        n = r.page_id % 10
+        assert r.text == f"Title {n}\nLead {n}\n" + " ".join([f"long body {n}"] * 40)
