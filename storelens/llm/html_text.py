@@ -1,16 +1,20 @@
 """Main text of web pages, with wrappers inferred per host.
 
-Pages of one host come from the same template.  A page's tags and texts form a
-token stream; runs of like groups fold into one repeated group.  The streams of
-a host's sample pages are then aligned one after another into a union-free
-regular expression, the host's wrapper: what differs becomes an optional group,
-a repeated group or a text slot, and text that never changes is part of the
-template.  The wrapper also says which container holds the host's text once
-menus, forms, adverts and the like are set aside.  Every page of the host is
-read with it: all text in that container, less the template's own.
-
-Only skeletons (tags, text hashes and lengths) of sample pages are grouped by
-host; pages themselves meet nothing but their host's short wrapper.
+Pages of one host come from the same few templates.  A page's tags and texts
+form a token stream; runs of like groups fold into one repeated group, which
+leaves the page's skeleton.  The distinct skeletons of a host are aligned one
+after another into union-free regular expressions, the host's wrappers: what
+differs becomes an optional group, a repeated group or a text slot.  Skeletons
+that have too little in common get wrappers of their own.
+
+A paragraph that nearly all pages of a wrapper, or of the host, show in the same
+place belongs to the template, also inside repeated groups.  Where the article stands
+follows from the sizes of texts once menus, forms, adverts and the like are set
+aside.  Both are counted over all pages.  Every page is then read: all text of
+the article, less the template's own.
+
+Only distinct skeletons are grouped by host; pages themselves meet nothing but
+their host's short list of articles and template texts.
 """
 
 from __future__ import annotations
@@ -18,19 +22,21 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from storelens.llm.common import read_table, slices, stored
 
-SAMPLE = 12          # pages of each host that its wrapper is inferred from
 TEMPLATE_PAGES = 4   # different pages that must share a text before it counts as the template's
+TEMPLATE_SHARE = 0.9 # share of the pages of a wrapper or host that show a text of the template
+ALIKE = 0.75         # share of its items that a skeleton has in common with its wrapper
 MAIN_SHARE = 0.8     # share of the text by which the article is located
 SENT_ROWS = 500_000  # rows of a short table that may be sent to every executor
 GROUP = 12           # longest group of tokens that is looked for as a repetition
@@ -66,15 +72,24 @@ def describe(tag: str, attributes: str) -> tuple[str, bool]:
 def read_page(html: str) -> tuple[list[tuple[str, str, bool]], list[tuple[str, str]]]:
     """Blocks (container path, text, beside the article?) and tokens (tag or ``#``, text)."""
     blocks, tokens, stack, words = [], [], [], []   # stack: tag, label, aside, path
+    lines: list[tuple[str, bool]] = []   # of the block that is being read
     at, size, lowered = 0, len(html), None
 
-    def flush() -> None:
+    def end_line() -> None:
         text = " ".join("".join(words).split())
         words.clear()
         if text:
-            path = next((s[3] for s in reversed(stack) if s[0] in CONTAINERS), "")
-            blocks.append((path, text, bool(stack) and stack[-1][2]))
-            tokens.append(("#", text))
+            lines.append((text, bool(stack) and stack[-1][2]))
+
+    def flush() -> None:
+        end_line()
+        for beside in (False, True) if lines else ():
+            text = "\n".join(line for line, aside in lines if aside == beside)
+            if text:
+                path = next((s[3] for s in reversed(stack) if s[0] in CONTAINERS), "")
+                blocks.append((path, text, beside))
+                tokens.append(("#", text))
+        lines.clear()
 
     def close(depth: int) -> None:
         while len(stack) > depth:
@@ -88,7 +103,9 @@ def read_page(html: str) -> tuple[list[tuple[str, str, bool]], list[tuple[str, s
         at, tag = found.end(), (found[2] or "").lower()
         if not tag:
             continue
-        if tag in BLOCKS:
+        if tag == "br":
+            end_line()
+        elif tag in BLOCKS:
             flush()
         if found[1]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
@@ -156,79 +173,89 @@ def align(wrapper: list[Item], page: list[Item]) -> list[Item]:
     return out
 
 
-def main_container(sizes: dict[str, int]) -> str:
-    """The outermost article or main element around most of the text; ``sizes``: text by container.
-
-    Without such an element it is empty, which stands for the whole page."""
-    total, best = sum(sizes.values()), ""
-    for path in sizes:
-        parts = path.split("/")
-        for depth in range(2, len(parts) + 1):
-            whole = "/".join(parts[:depth])
-            held = sum(n for p, n in sizes.items() if p == whole or p.startswith(whole + "/"))
-            if held >= MAIN_SHARE * total and len(whole) > len(best):
-                best = whole
-    parts = best.split("/")
-    return next(("/".join(parts[:i + 1]) for i, label in enumerate(parts) if label.split(".")[0] in ("article", "main")), "")
-
-
-def infer_wrapper(pages: list[tuple[list[Item], dict[str, int]]]) -> tuple[str, str, list[int]]:
-    """Wrapper expression, main container and hashes of the template's own texts."""
-    different = list({tuple(items): items for items, _ in pages}.values())
-    wrapper = different[0]
-    for items in different[1:]:
-        wrapper = align(wrapper, items)
-    sizes: dict[str, int] = {}
-    for _, own in pages:
-        for path, n in own.items():
-            sizes[path] = sizes.get(path, 0) + n
-    fixed = [text for _, text, optional in wrapper if text and not optional] if len(different) >= TEMPLATE_PAGES else []
-    shown = " ".join(f"({shape})?" if optional else "=" if text else shape for shape, text, optional in wrapper)
-    return shown, main_container(sizes), fixed
+def infer_wrappers(skeletons: list[list[str]]) -> tuple[list[list[Item]], list[int]]:
+    """Wrappers that match all ``skeletons``, and the number of each one's wrapper."""
+    wrappers: list[list[Item]] = []
+    chosen = []
+    for shapes in skeletons:
+        best, place = 0.0, len(wrappers)
+        for i, wrapper in enumerate(wrappers):
+            matched = SequenceMatcher(None, [x[0] for x in wrapper], shapes, autojunk=False).get_matching_blocks()
+            fixed = sum(not x[2] for x in wrapper)
+            met = sum(not x[2] for m in matched for x in wrapper[m.a:m.a + m.size])
+            like = min(sum(m.size for m in matched) / len(shapes), met / max(fixed, 1))
+            if like >= ALIKE and like > best:
+                best, place = like, i
+        items = [(shape, 0, False) for shape in shapes]
+        if place == len(wrappers):
+            wrappers.append(items)
+        else:
+            wrappers[place] = align(wrappers[place], items)
+        chosen.append(place)
+    return wrappers, chosen
+
+
+@lru_cache(4096)
+def plain(path: str) -> tuple[str, str]:
+    """A container path without classes and ids, and its part up to the outermost article or main element."""
+    tags = [label.split(".")[0] for label in path.split("/")]
+    end = next((i + 1 for i, tag in enumerate(tags) if tag in ("article", "main")), 0)
+    return "/".join(tags), "/".join(tags[:end])
 
 
 def text_sizes(blocks: list[tuple[str, str, bool]]) -> dict[str, int]:
+    """Size of the text in each article or main element; under "" what is outside."""
     sizes: dict[str, int] = {}
     for path, text, aside in blocks:
         if not aside:
-            sizes[path] = sizes.get(path, 0) + len(text)
+            article = plain(path)[1]
+            sizes[article] = sizes.get(article, 0) + len(text)
     return sizes
 
 
-def extract(html: str, container: str | None, fixed: frozenset[int]) -> str:
-    """Main text of a page; ``container`` and ``fixed`` come from its host's wrapper."""
-    blocks = [b for b in read_page(html)[0] if not b[2]]
+def layout_of(sizes: dict[str, int]) -> str:
+    """Pages with the same article and main elements have their article in the same place."""
+    return " ".join(sorted(filter(None, sizes)))
 
-    def inside(path: str) -> list[str]:
-        return [text for at, text, _ in blocks if not path or at == path or at.startswith(path + "/")]
 
-    # A page that isn't built like the others of its host is read by its own main container.
-    kept = inside(container) if container else []
-    kept = kept or inside(main_container(text_sizes(blocks)))
-    return "\n".join(t for t in kept if not fixed or xxh64_intdigest(t) >> 1 not in fixed)
+def text_key(path: str, text: str) -> int:
+    """Hash of a text and its place."""
+    return xxh64_intdigest(f"{plain(path)[0]} {text}") >> 1
 
 
-_SKELETON = "host string, shapes array<string>, texts array<long>, paths array<string>, sizes array<long>"
+def extract(html: str, articles: dict[str, str], fixed: frozenset[int]) -> str:
+    """Main text of a page; ``articles`` (by layout) and ``fixed`` are its host's.
+
+    A layout without an article of its own is read as a whole."""
+    blocks = [b for b in read_page(html)[0] if not b[2]]
+    article = articles.get(layout_of(text_sizes(blocks)), "")
+    return "\n".join(text for path, text, _ in blocks if (not article or plain(path)[1] == article)
+                     and not (fixed and text_key(path, text) in fixed))
+
+
+_PAGES = "host string, skeleton string, page long, texts array<long>, layout string, articles array<string>, sizes array<long>"
 
 
-def _skeletons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Skeleton, text hashes and text sizes of each page; ``page`` is equal for equal texts."""
     for whole in batches:
         for batch in slices(whole, 128):
             rows = []
             for html in pc.fill_null(batch.column("html"), "").to_pylist():
                 blocks, tokens = read_page(html)
-                items, sizes = fold(tokens), text_sizes(blocks)
-                rows.append(([x[0] for x in items], [x[1] for x in items], list(sizes), list(sizes.values())))
-            kinds = (pa.string(), pa.int64(), pa.string(), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("host"), *(pa.array(c, pa.list_(k)) for c, k in zip(zip(*rows), kinds))],
-                                             names=["host", "shapes", "texts", "paths", "sizes"])
+                sizes = text_sizes(blocks)
+                texts = sorted({text_key(path, text) for path, text, aside in blocks if not aside})
+                rows.append(("\n".join(x[0] for x in fold(tokens)), xxh64_intdigest(repr(texts)) >> 1, texts, layout_of(sizes),
+                             list(sizes), list(sizes.values())))
+            kinds = (pa.string(), pa.int64(), pa.list_(pa.int64()), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("host"), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
+                                             names=["host", "skeleton", "page", "texts", "layout", "articles", "sizes"])
 
 
-def _wrapper(pages: pd.DataFrame) -> pd.DataFrame:
-    rows = sorted((([(s, int(t), False) for s, t in zip(r.shapes, r.texts)], dict(zip(r.paths, map(int, r.sizes))))
-                   for r in pages.itertuples() if len(r.shapes)), key=lambda row: (row[0], sorted(row[1].items())))
-    shown, container, fixed = infer_wrapper(rows) if rows else ("", "", [])
-    return pd.DataFrame({"host": [pages.host.iloc[0]], "wrapper": [shown], "container": [container], "fixed": [fixed]})
+def _wrappers(skeletons: pd.DataFrame) -> pd.DataFrame:
+    """Number of the wrapper of each skeleton of one host, common skeletons first."""
+    rows = skeletons.sort_values(["pages", "skeleton"], ascending=[False, True])
+    return rows[["host", "key", "pages"]].assign(wrapper=infer_wrappers([s.split("\n") for s in rows.skeleton])[1])
 
 
 def host_of(url: Column) -> Column:
@@ -241,40 +268,66 @@ def short_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= SENT_ROWS else df
 
 
-def host_wrappers(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """Wrapper of each host: ``host, wrapper, container, fixed``.
-
-    It is inferred from at most ``sample`` pages per host, chosen by hash of
-    ``page_id``; each task passes on no more than that many of a host."""
-    rank = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    names = pages.select("page_id", host_of(F.col("url")).alias("host"))
-    picked = names.withColumn("n", F.row_number().over(rank)).where(F.col("n") <= sample).select("page_id").distinct()
-    chosen = pages.join(short_side(stored(picked, "page-sample")), "page_id").select(host_of(F.col("url")).alias("host"), F.col("html").cast("string").alias("html"))
-    return (chosen.mapInArrow(_skeletons, _SKELETON).groupBy("host")
-            .applyInPandas(_wrapper, "host string, wrapper string, container string, fixed array<long>"))
-
-
-def extract_pages(pages: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def template_texts(read: DataFrame) -> DataFrame:
+    """Texts that belong to a host's templates: ``host, text``.
+
+    Pages with equal texts count once, so copies of a page never make its text
+    a template."""
+    different = stored(read.where("skeleton <> ''").groupBy("host", "page")
+                       .agg(F.min("skeleton").alias("skeleton"), F.first("texts").alias("texts"))
+                       .select("host", "skeleton", F.xxhash64("skeleton").alias("key"), "texts"), "page-texts")
+    skeletons = different.groupBy("host", "key", "skeleton").agg(F.count(F.lit(1)).alias("pages"))
+    wrappers = stored(skeletons.groupBy("host").applyInPandas(_wrappers, "host string, key long, pages long, wrapper long"), "page-wrappers")
+    shown = (different.select("host", "key", F.explode("texts").alias("text")).groupBy("host", "key", "text")
+             .agg(F.count(F.lit(1)).alias("n")).join(short_side(wrappers.drop("pages")), ["host", "key"]))
+    # Wrapper -1 stands for all pages of the host.
+    each = F.explode(F.array(F.col("wrapper"), F.lit(-1).cast("long"))).alias("wrapper")
+    totals = stored(wrappers.select("host", "pages", each).groupBy("host", "wrapper").agg(F.sum("pages").alias("pages"))
+                    .where(F.col("pages") >= TEMPLATE_PAGES), "wrapper-pages")
+    return (shown.select("host", "text", "n", each).groupBy("host", "wrapper", "text").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= TEMPLATE_PAGES).join(short_side(totals), ["host", "wrapper"])
+            .where(F.col("n") >= TEMPLATE_SHARE * F.col("pages")).select("host", "text").distinct())
+
+
+def article_places(read: DataFrame) -> DataFrame:
+    """The element that holds most of the text in each layout: ``host, layout, article``."""
+    sizes = (read.select("host", "layout", F.explode(F.arrays_zip("articles", "sizes")).alias("at"))
+             .groupBy("host", "layout", F.col("at.articles").alias("article")).agg(F.sum("at.sizes").alias("size")))
+    return (sizes.groupBy("host", "layout").agg(F.sum("size").alias("total"), F.max(F.struct("size", "article")).alias("most"))
+            .where((F.col("most.size") >= MAIN_SHARE * F.col("total")) & (F.col("most.article") != ""))
+            .select("host", "layout", F.col("most.article").alias("article")))
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """What reading a host's pages takes, from all of them: ``host, articles, fixed``."""
+    read = stored(pages.select(host_of(F.col("url")).alias("host"), F.col("html").cast("string").alias("html"))
+                  .mapInArrow(_read_pages, _PAGES), "page-skeletons")
+    articles = article_places(read).groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("layout", "article"))).alias("articles"))
+    fixed = template_texts(read).groupBy("host").agg(F.collect_list("text").alias("fixed"))
+    return articles.join(fixed, "host", "full")
+
+
+def extract_pages(pages: DataFrame) -> DataFrame:
     """Main text of every page: ``page_id, url, text, n_chars``.
 
     Character references are decoded, white space inside a block is one blank,
     and blocks follow each other by line breaks, as do the lines that ``<br>``
     parts.  A null or empty page has an
-    empty text.  Pages without a readable host share one wrapper; repeated
+    empty text.  Pages without a readable host share their templates; repeated
     rows are each read.
     """
-    wrappers = short_side(stored(host_wrappers(pages, sample).select("host", "container", "fixed"), "page-wrappers"))
+    templates = short_side(stored(host_templates(pages), "page-templates"))
 
     @F.arrow_udf("string")
-    def read(html: pa.Array, container: pa.Array, fixed: pa.Array) -> pa.Array:
+    def read(html: pa.Array, articles: pa.Array, fixed: pa.Array) -> pa.Array:
         out: list[str] = []
         for start in range(0, len(html), 128):
-            part = (c[start:start + 128].to_pylist() for c in (html, container, fixed))
-            out += [extract(h or "", c, frozenset(f or ())) for h, c, f in zip(*part)]
+            part = (c[start:start + 128].to_pylist() for c in (html, articles, fixed))
+            out += [extract(h or "", dict(a or ()), frozenset(f or ())) for h, a, f in zip(*part)]
         return pa.array(out, pa.string())
 
     placed = pages.select("page_id", "url", F.col("html").cast("string").alias("html"), host_of(F.col("url")).alias("host"))
-    return (placed.join(wrappers, "host", "left").select("page_id", "url", read("html", "container", "fixed").alias("text"))
+    return (placed.join(templates, "host", "left").select("page_id", "url", read("html", "articles", "fixed").alias("text"))
             .withColumn("n_chars", F.char_length("text").cast("long")))
 
 

@@ -39,3 +39,17 @@ def test_title_and_lead_beside_the_body_stay(spark):
     for r in got:
         n = r.page_id % 10
         assert r.text == f"Title {n}\nLead {n}\n" + " ".join([f"long body {n}"] * 40)
+
+
+def test_every_layout_of_a_large_host_is_read_by_its_own_template(spark):
+    common = "<article><h1>{head}</h1><p>Story {n} goes <b>on</b></p></article>"
+    rare = ("<main><section><h2>Dish {n}</h2><table><tr><td>Flour {n}</td></tr></table><blockquote>Cook {n}</blockquote>"
+            "<h6>May contain nuts.</h6></section></main>")
+    rows = [(i, common.format(n=i, head="Weather" if i % 4 else f"Title {i}")) for i in range(60)]
+    rows += [(100 + i, rare.format(n=i)) for i in range(5)]
+    pages = spark.createDataFrame([(i, "http://big.example.org/", html) for i, html in rows], "page_id bigint, url string, html string")
+    got = {r.page_id: r.text for r in extract_pages(pages).collect()}
+    for i in range(60):   # a heading that many pages share is still a heading
+        assert got[i] == f"{'Weather' if i % 4 else f'Title {i}'}\nStory {i} goes on"
+    for i in range(5):
+        assert got[100 + i] == f"Dish {i}\nFlour {i}\nCook {i}"
