@@ -53,3 +53,11 @@ def test_every_layout_of_a_large_host_is_read_by_its_own_template(spark):
         assert got[i] == f"{'Weather' if i % 4 else f'Title {i}'}\nStory {i} goes on"
     for i in range(5):
         assert got[100 + i] == f"Dish {i}\nFlour {i}\nCook {i}"
+
+
+def test_notice_among_plain_paragraphs_is_template(spark):
+    html = "<article><h1>Title {n}</h1>{story}<p>Read our rules.</p><p>End {n}</p></article>"
+    rows = [(i, "http://plain.example.org/", html.format(n=i, story="".join(f"<p>Part {i} {k}</p>" for k in range(1 + i % 3))))
+            for i in range(8)]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: "\n".join([f"Title {i}", *(f"Part {i} {k}" for k in range(1 + i % 3)), f"End {i}"]) for i in range(8)}
