@@ -72,3 +72,13 @@ def test_shards_fit_and_split_only_where_needed(spark, odd_docs, no_docs):
     assert max(r.shard_bytes for r in sharding.assign_shards(same, 7).collect()) == 6
     assert sharding.assign_shards(odd_docs, 1000).count() == odd_docs.count()
     assert sharding.assign_shards(no_docs).count() == 0
+
+
+def test_whole_licences(spark):
+    texts = {"mit": 3, "isc": 2, "bsd": 2, "apache": 20}   # paragraphs that must be named at least
+    rows = [(i, next(licenses.TEXTS.glob(f"{family}.*")).read_text()) for i, family in enumerate(texts)]
+    rows += [(50 + i, f"Words of a story, number {i}.") for i in range(40)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    for i, (family, least) in enumerate(texts.items()):
+        named = [r.family for r in found if r.doc_id == i and r.confirmed]
+        assert set(named) == {family} and len(named) >= least, (family, named)
