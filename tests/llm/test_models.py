@@ -82,3 +82,10 @@ def test_whole_licences(spark):
     for i, (family, least) in enumerate(texts.items()):
         named = [r.family for r in found if r.doc_id == i and r.confirmed]
         assert set(named) == {family} and len(named) >= least, (family, named)
+
+
+def test_unlisted_licences_are_unknown(spark):
+    unlisted = ["Licensed under the Eclipse Public License, Version 2.0.", "Released under the Open Software License, version 3.0."]
+    rows = [(i, text) for i, text in enumerate(unlisted)] + [(50 + i, f"Words of a story, number {i}.") for i in range(40)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(0, "unknown"), (1, "unknown")]
