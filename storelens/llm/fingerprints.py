@@ -159,7 +159,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                  common_extension(p, 0, a, 0)))
                 last = now
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if name == "doc_id" else None) for name, c in zip(names, zip(*rows))], names=names)
 
 
 def fingerprint_documents(docs: DataFrame, parts: int | None = None) -> DataFrame:
@@ -171,15 +171,15 @@ def fingerprint_documents(docs: DataFrame, parts: int | None = None) -> DataFram
     edited_fingerprint, near_edited, near_next, shared_start``; the last is the
     longest common start with the next text.  A null text is empty; two empty
     texts are alike (1), an empty one and another are not (0).  Rows without a
-    ``doc_id`` have no place in the order and are left out.  Rows that repeat
-    a ``doc_id`` follow each other by text.
+    ``doc_id`` come last, by text.  Rows that repeat a ``doc_id`` follow each
+    other by text.
 
     Documents are cut into ranges of ``doc_id``; each range also gets a copy of
     the next range's first document, so every text moves once.
     """
     spark = docs.sparkSession
-    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"),
-                                                    F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    known = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = known.select("doc_id").approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts)
     edges = sorted({int(c) for c in cuts})
@@ -187,20 +187,23 @@ def fingerprint_documents(docs: DataFrame, parts: int | None = None) -> DataFram
     part = F.lit(0)
     if edges:
         starts = F.array(*[F.lit(e).cast("long") for e in edges])
-        part = F.size(F.filter(starts, lambda e: e <= F.col("doc_id")))
+        part = F.when(F.col("doc_id").isNull(), len(edges)).otherwise(F.size(F.filter(starts, lambda e: e <= F.col("doc_id"))))
     firsts = sorted((r.part, r.first) for r in known.select(part.alias("part"), "doc_id").groupBy("part")
                     .agg(F.min("doc_id").alias("first")).collect())
     if not firsts:
         return spark.createDataFrame([], _SCHEMA)
     # Each range's first document also closes the range before it.
-    closes = F.create_map(*[F.lit(x).cast("long") if i % 2 == 0 else F.lit(x) for (own, first), (before, _) in
-                            zip(firsts, [firsts[-1], *firsts]) for i, x in enumerate((first, before))])
+    ends = [(first, before) for (own, first), (before, _) in zip(firsts, [firsts[-1], *firsts])]
+    if ends[0][0] is None:   # no row has an id: the first by text closes the only range
+        closed = F.lit(0)
+    else:
+        closed = F.create_map(*[F.lit(x).cast("long") if i == 0 else F.lit(x) for end in ends for i, x in enumerate(end)])[F.col("doc_id")]
     here = F.struct(part.alias("part"), F.lit(False).alias("ahead"))
-    there = F.struct(closes[F.col("doc_id")].alias("part"), F.lit(True).alias("ahead"))
-    placed = known.withColumn("at", F.explode(F.when(closes[F.col("doc_id")].isNull(), F.array(here))
+    there = F.struct(closed.alias("part"), F.lit(True).alias("ahead"))
+    placed = known.withColumn("at", F.explode(F.when(closed.isNull(), F.array(here))
                                               .otherwise(F.array(here, there))))
     return (placed.select("at.part", "at.ahead", "doc_id", "text").repartitionByRange(len(firsts), "part")
-            .sortWithinPartitions("part", "ahead", "doc_id", "text").mapInArrow(_compare, _SCHEMA))
+            .sortWithinPartitions("part", "ahead", F.col("doc_id").asc_nulls_last(), "text").mapInArrow(_compare, _SCHEMA))
 
 
 _SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "

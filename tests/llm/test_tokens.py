@@ -74,5 +74,7 @@ def test_fingerprints_of_edited_texts(odd_docs, no_docs):
         assert r.edited_fingerprint == fingerprints.written(whole.span(0, whole.n), fingerprints.smallest(fingerprints.short_windows(whole)))
         assert 0 <= r.near_edited <= 1 and r.shared_start == len(os.path.commonprefix([own, after]))
     assert rows[0].fingerprint == rows[11].fingerprint and rows[11].near_next == 1  # the last is followed by the first
-    assert fingerprints.fingerprint_documents(odd_docs).count() == odd_docs.where("doc_id is not null").count()
+    assert fingerprints.fingerprint_documents(odd_docs).count() == odd_docs.count()
+    nameless = odd_docs.selectExpr("CAST(NULL AS bigint) AS doc_id", "text")
+    assert [r.doc_id for r in fingerprints.fingerprint_documents(nameless).collect()] == [None] * odd_docs.count()
     assert fingerprints.fingerprint_documents(no_docs).count() == 0
