@@ -87,7 +87,7 @@ def bloom_test(keys: DataFrame, count: int, repeated: bool = False, max_bits: in
     merged = (keys.mapInArrow(_pieces(bits), schema).repartition("piece").mapInArrow(_merge, schema)
               .select("piece", F.col("twice" if repeated else "once").alias("plane")))
     plane = np.zeros(bits // 8, np.uint8)
-    for row in merged.toLocalIterator():
+    for row in merged.collect():   # at most ``max_bits`` in all
         start = row.piece * PIECE // 8
         plane[start:start + PIECE // 8] = np.frombuffer(zlib.decompress(row.plane), np.uint8)
     shared = keys.sparkSession.sparkContext.broadcast(plane)

@@ -40,7 +40,7 @@ WORDS = 5              # words in a shingle
 PERCENT = 85           # least similarity of linked texts
 KEPT = 64              # hashes in a sketch
 LONG = 256             # classes in a list that are still compared by their sketches
-BLOCK = 1024           # classes of a group that are compared in one task ...
+BLOCK = 256            # classes of a group that are compared in one task ...
 BLOCK_HASHES = 1 << 22  # ... and the hashes of their sets
 NONE = np.int64(2**63 - 1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -193,15 +193,15 @@ def likely_groups(classes: DataFrame, kept: int = KEPT, percent: int = PERCENT,
     rarest = (values.join(counts, "value").groupBy("node")
               .agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("held"), F.max("needed").alias("needed"))
               .select("node", F.explode(F.expr("slice(held, 1, greatest(size(held) - needed + 1, 0))")).alias("at")))
-    listed = stored(rarest.select("node", "at.value", "at.n"), "minhash-lists")
+    listed = rarest.select("node", "at.value", "at.n")
     compared = (listed.where(F.col("n") <= long).join(classes.select("node", "sketch"), "node")
                 .repartition("value").sortWithinPartitions("value")
                 .select("value", "node", "sketch").mapInArrow(_likely_links(kept, sure / kept), "src long, dst long"))
     crowded = listed.where(F.col("n") > long)
     lowest = crowded.groupBy("value").agg(F.min("node").alias("dst"))
     links = stored(compared.unionByName(crowded.join(lowest, "value").where("node <> dst")
-                                        .select(F.col("node").alias("src"), "dst")).distinct(), "minhash-likely")
-    return connected_components(links, links.select(F.col("src").alias("node")).union(links.select("dst")))
+                                        .select(F.col("node").alias("src"), "dst")), "minhash-likely")
+    return connected_components(links)
 
 
 def exact_links(docs: DataFrame, groups: DataFrame, words: int = WORDS, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
@@ -239,16 +239,15 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     marked = stored(texts.mapInArrow(_sketches(words, kept), "doc_id long, n_shingles long, same binary, sketch array<long>"),
                     "minhash-sketches")
-    first = stored(marked.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("rows"))
-                   .where("node is not null"), "minhash-classes")
-    classes = stored(marked.withColumnRenamed("doc_id", "node").join(first.select("node", "same"), ["node", "same"])
-                     .dropDuplicates(["node", "same"]).select("node", "n_shingles", "sketch"), "minhash-distinct")
+    first = (marked.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("rows"))
+             .where("node is not null"))
+    classes = stored(marked.withColumnRenamed("doc_id", "node").join(first, ["node", "same"])
+                     .dropDuplicates(["node", "same"]), "minhash-classes")
     groups = likely_groups(classes, kept, percent, long)
     sized = groups.join(classes.groupBy("node").agg(F.sum("n_shingles").alias("n_shingles")), "node")
-    links = stored(exact_links(texts, sized, words, percent, block), "minhash-links")
-    reached = connected_components(links, links.select(F.col("src").alias("node")).union(links.select("dst")))
+    reached = connected_components(exact_links(texts, sized, words, percent, block))
     # Only texts with a copy or a link belong to anything but themselves.
-    named = stored(first.join(reached, "node", "left").where("rows > 1 or component is not null")
+    named = stored(classes.join(reached, "node", "left").where("rows > 1 or component is not null")
                    .select("same", F.coalesce("component", "node").alias("component")), "minhash-labels")
     component = F.coalesce("component", "doc_id")
     return marked.drop("sketch").join(named, "same", "left").select(
