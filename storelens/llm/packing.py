@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -25,6 +25,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from storelens.llm.bpe import byte_symbols
 from storelens.llm.common import read_table, slices, stored
@@ -35,14 +36,28 @@ END = 2
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_level_encoding(path: str) -> tiktoken.Encoding:
-    """An encoder that gives the ids of the tokenizer file ``path``."""
-    with open(path, encoding="utf-8") as file:
-        parsed = json.load(file)
+def byte_level_encoder(file: str) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids, from the content of a tokenizer file.
+
+    The fast encoder gives up on very long white space; such a text is left to
+    the slower library that defines the ids."""
+    parsed = json.loads(file)
     special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
     byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    slow: list[Tokenizer] = []
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            if not slow:
+                slow.append(Tokenizer.from_str(file))
+                slow[0].no_truncation()
+                slow[0].no_padding()
+            return np.array(slow[0].encode(text, add_special_tokens=False).ids, np.uint32)
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END,
@@ -55,15 +70,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end:
     pieces of one length within one task.  A null or empty text is one piece
     with the end id alone.  Rows may repeat; each is packed.
     """
+    with open(tokenizer, encoding="utf-8") as file:
+        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(tokenizer)
+        encode = byte_level_encoder(shared.value)
         part, used = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for whole in batches:
             for batch in slices(whole, 256):
                 rows = []
                 texts = pc.fill_null(batch.column("text"), "").to_pylist()
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
-                    ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), np.uint32(end)).astype("<u4")
+                    ids = np.append(encode(text), np.uint32(end)).astype("<u4")
                     start, piece = 0, 0
                     while start < len(ids):
                         length = (len(ids) - start) % capacity or capacity
