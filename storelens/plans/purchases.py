@@ -54,20 +54,40 @@ def recent_purchases(items: DataFrame, limit: int | None = None) -> DataFrame:
     return feed_display(feed)
 
 
-def purchases_summary(feed: DataFrame) -> DataFrame:
+PARTIAL_SCHEMA = ("tenant string, transaction_id string, session_id string, items bigint, revenue double, "
+                  "quantity bigint")
+
+
+def purchase_partials(feed: DataFrame) -> DataFrame:
+    """Partial sums of displayed feed rows (``PARTIAL_SCHEMA``), from which the
+    summary follows.  Those of separate sets of rows may be put together."""
+    return feed.groupBy("tenant", "transaction_id", "session_id").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("item_revenue").alias("revenue"), F.sum("quantity").alias("quantity"))
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("tenant", "transaction_id", "session_id").agg(
+        *[F.sum(c).alias(c) for c in ("items", "revenue", "quantity")])
+
+
+def summarise_partials(partials: DataFrame) -> DataFrame:
     """Items, revenue, quantity, distinct orders and sessions (blanks
-    skipped) and per-item means per tenant over displayed feed rows."""
+    skipped) and per-item means per tenant."""
     txn = F.when(F.col("transaction_id") != "", F.col("transaction_id"))
     sess = F.when(F.col("session_id") != "", F.col("session_id"))
-    t = feed.groupBy("tenant").agg(
-        F.count(F.lit(1)).alias("items"), F.sum("item_revenue").alias("revenue"),
-        F.sum("quantity").alias("quantity"), F.count_distinct(txn).alias("orders"),
-        F.count_distinct(sess).alias("sessions"))
+    t = partials.groupBy("tenant").agg(
+        F.sum("items").alias("items"), F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"),
+        F.count_distinct(txn).alias("orders"), F.count_distinct(sess).alias("sessions"))
     return t.select("tenant", "items", "revenue", F.col("quantity").cast("bigint").alias("quantity"),
                     "orders", "sessions", guarded_ratio("revenue", "items").alias("revenue_per_item"),
                     guarded_ratio("quantity", "items").alias("quantity_per_item"))
 
 
+def purchases_summary(feed: DataFrame) -> DataFrame:
+    """The summary of displayed feed rows, per tenant."""
+    return summarise_partials(purchase_partials(feed))
+
+
 def _trailing(items: DataFrame, as_of, days: int) -> DataFrame:
     first = as_date(as_of) - dt.timedelta(days=int(days))
     return items.where(F.col("event_timestamp") >= F.lit(utc_midnight(first)))

@@ -10,6 +10,7 @@ A failed run leaves no committed snapshot, so readers never see half a write.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,30 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def read_file(spark: SparkSession, path: str) -> str:
+    """Text of a short file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file that appears as a whole; fails if it exists."""
+    fs, target = _fs(spark, path)
+    folder, name = path.rsplit("/", 1)
+    _, draft = _fs(spark, f"{folder}/_{name}.{uuid.uuid4().hex[:8]}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+    if fs.exists(target) or not fs.rename(draft, target):
+        raise FileExistsError(path)
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller wrote earlier in the same run."""
+    """Remove a folder or file that the caller wrote earlier in the same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
 

@@ -111,7 +111,10 @@ def test_cart_recovery_ignores_arrival_order_and_restarts(spark, odd_dir, scratc
         read_dataset(spark, odd_dir, name).repartitionByRange(4, F.col("event_timestamp").desc()) \
             .write.parquet(f"{scratch}/{name}")
     paths = (f"{scratch}/cart_items", f"{scratch}/purchase_items", f"{scratch}/work")
-    jobs.stream_cart_recovery(spark, *paths, max_files_per_trigger=1, available_now=False, stop_after_batches=1)
+    live_list = jobs.stream_cart_recovery(spark, *paths, max_files_per_trigger=1, available_now=False)
+    while not live_list.query.recentProgress:
+        live_list.query.awaitTermination(1)
+    live_list.stop()
     final = jobs.stream_cart_recovery(spark, *paths, max_files_per_trigger=1)
     assert len(os.listdir(f"{scratch}/work/checkpoint/commits")) > 2
     assert_matches_sql(final, odd_dir, live.STREAM_CART_RECOVERY_SQL, "cart recovery")
