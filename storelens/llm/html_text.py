@@ -54,6 +54,13 @@ ASIDE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb b
                         "contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice pagination "
                         "popup promo recommended related replies share sharing sidebar social sponsor sponsored subscribe "
                         "toolbar widget".split())
+# Such a word names an element if it comes last in a class or id, or before these alone.
+PARTS = frozenset("area articles bar block bottom box buttons container form inner items label left links list outer panel posts right "
+                  "section signup slot top unit wrap wrapper".split())
+STATES = frozenset("has no with without".split())   # a class that begins so only says what the page has
+# These never stand beside the article, and what encloses the second kind holds the article itself.
+PAGE_TAGS, ARTICLE_SIGNS = frozenset("html body main article".split()), frozenset("main h1".split())
+SITE_TAGS = frozenset("header nav footer".split())  # may hold a heading of the site
 # What an opening tag closes when it is still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
@@ -64,31 +71,42 @@ def describe(tag: str, attributes: str) -> tuple[str, bool]:
     if not attributes:
         return tag, tag in ASIDE
     named = [(k.lower(), a or b or c) for k, a, b, c in NAMED.findall(attributes)]
-    words = {w for _, value in named for w in re.split(r"[^a-z]+", value.lower())}
+    names = [re.findall(r"[a-z]+", name) for _, value in named for name in value.lower().split()]
     label = tag + "".join("." + "-".join(sorted(re.sub(r"\d+", "", v).split())) for k, v in named if k != "role")
-    return label, tag in ASIDE or bool(words & ASIDE_WORDS)
+    return label, tag not in PAGE_TAGS and (tag in ASIDE or any(map(names_aside, names)))
+
+
+def names_aside(words: list[str]) -> bool:
+    """Whether the words of a class or id name something beside the article:
+    ``site-footer`` and ``comment-list`` do, ``social-history`` and ``no-sidebar`` don't."""
+    if not words or words[0] in STATES:
+        return False
+    while len(words) > 1 and words[-1] in PARTS:
+        words = words[:-1]
+    return words[-1] in ASIDE_WORDS
 
 
 def read_page(html: str) -> tuple[list[tuple[str, str, bool]], list[tuple[str, str]]]:
     """Blocks (container path, text, beside the article?) and tokens (tag or ``#``, text)."""
-    blocks, tokens, stack, words = [], [], [], []   # stack: tag, label, aside, path
-    lines: list[tuple[str, bool]] = []   # of the block that is being read
+    blocks, tokens, stack, words = [], [], [], []   # stack: tag, label, marks, path
+    marks: list[str] = []       # tags of the elements that seem to stand beside the article
+    around: set[int] = set()    # those of them that turn out to hold it
+    lines: list[tuple[str, tuple[int, ...]]] = []   # of the block that is being read, with the marks around each
     at, size, lowered = 0, len(html), None
 
     def end_line() -> None:
         text = " ".join("".join(words).split())
         words.clear()
         if text:
-            lines.append((text, bool(stack) and stack[-1][2]))
+            lines.append((text, stack[-1][2] if stack else ()))
 
     def flush() -> None:
         end_line()
-        for beside in (False, True) if lines else ():
-            text = "\n".join(line for line, aside in lines if aside == beside)
-            if text:
-                path = next((s[3] for s in reversed(stack) if s[0] in CONTAINERS), "")
-                blocks.append((path, text, beside))
-                tokens.append(("#", text))
+        path = next((s[3] for s in reversed(stack) if s[0] in CONTAINERS), "") if lines else ""
+        for inside in dict.fromkeys(m for _, m in lines):
+            text = "\n".join(line for line, m in lines if m == inside)
+            blocks.append((path, text, inside))
+            tokens.append(("#", text))
         lines.clear()
 
     def close(depth: int) -> None:
@@ -124,14 +142,23 @@ def read_page(html: str) -> tuple[list[tuple[str, str, bool]], list[tuple[str, s
                 if stack[i][0] in CONTAINERS or stack[i][0] in ("ul", "ol", "dl"):
                     break
             label, aside = describe(tag, found[3])
-            inside = stack[-1] if stack else ("", "", False, "")
+            inside = stack[-1] if stack else ("", "", (), "")
             article = any(s[0] in ("article", "main") for s in stack)
-            aside = inside[2] or aside or tag == "header" and not article
-            stack.append((tag, label, aside, inside[3] + "/" + label))
+            if tag in ARTICLE_SIGNS:
+                around.update(m for m in inside[2] if marks[m] not in SITE_TAGS)
+            own = inside[2]
+            if aside or tag == "header" and not article:
+                own += (len(marks),)
+                marks.append(tag)
+            stack.append((tag, label, own, inside[3] + "/" + label))
             tokens.append((label, ""))
     flush()
     close(0)
-    return blocks, tokens
+    # A form with most of the text is a form around the page.
+    forms = {m: sum(len(text) for _, text, own in blocks if m in own) for m, tag in enumerate(marks) if tag == "form"}
+    total = sum(len(text) for _, text, _ in blocks)
+    around.update(m for m, size in forms.items() if 2 * size > total)
+    return [(path, text, not around.issuperset(own)) for path, text, own in blocks], tokens
 
 
 Item = tuple[str, int, bool]   # shape, text hash (0: no text or a slot), optional

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import pytest
+
 from storelens.llm.html_text import align, extract_pages, fold, read_page
 
 # A made-up site: each page has its own menu, an advert, comments and one notice that never changes.
@@ -61,3 +63,22 @@ def test_notice_among_plain_paragraphs_is_template(spark):
             for i in range(8)]
     got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert got == {i: "\n".join([f"Title {i}", *(f"Part {i} {k}" for k in range(1 + i % 3)), f"End {i}"]) for i in range(8)}
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='no-sidebar'>{}</body>",
+    "<body><article class='post comments-open'>{}</article></body>",
+    "<body><form action='/'><nav>Menu</nav>{}</form></body>",
+    "<body><div class='page-wrapper has-sidebar ad'><main>{}</main></div><div class='comment-list'>Nice</div></body>",
+    "<body><header><h1>Site</h1></header>{}<div id='site-footer'>Imprint</div></body>"])
+def test_names_do_not_empty_a_page(spark, page):
+    body = "<h1>Title</h1><div class='social-history'><p>The guilds met here.</p></div><p>They left in spring.</p>"
+    df = spark.createDataFrame([(1, "http://a.example.org/", page.format(body))], "page_id bigint, url string, html string")
+    assert extract_pages(df).first().text == "Title\nThe guilds met here.\nThey left in spring."
+
+
+def test_long_pages_repeated_rows_and_other_columns(spark):
+    story = "".join(f"<p>Part {i}</p>" for i in range(20_000))
+    rows = [(1, "u", f"<article>{story}</article>", "x", 3)] * 2
+    df = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string, host int")
+    assert [r.text for r in extract_pages(df).collect()] == ["\n".join(f"Part {i}" for i in range(20_000))] * 2

@@ -47,6 +47,15 @@ def test_packed_pieces_hold_the_library_ids(odd_docs, no_docs):
     assert packing.pack_texts(no_docs, path).count() == 0
 
 
+@pytest.mark.parametrize("white", [" ", "\n", " \n\t\u00a0"])
+def test_long_white_space_is_encoded(white):
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encode = packing.byte_level_encoder(file.read())
+    text = f"Start{white * 300_000}end"
+    assert encode(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("lengths", [[5, 4, 3], [7, 7, 2], [9, 5, 4, 1], [6, 6, 6]])
 def test_fullest_combination(lengths):
     counts = {n: lengths.count(n) for n in lengths}
