@@ -1,4 +1,4 @@
-"""Result logs of streams: one part per micro-batch, merged as they grow.
+"""Logs of streams and repeated loads: one part per micro-batch, merged as they grow.
 
 A log is a folder of parts and a manifest that lists the live ones.  A
 micro-batch writes a new part and then commits a manifest that includes it, so
@@ -19,11 +19,19 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storelens.sources.store import create_file, delete_folder, list_children, read_file
 
 
+def newest_rows(log: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's row of its newest ``epoch``."""
+    others = [c for c in log.columns if c not in key]
+    packed = F.max_by(F.struct(*others), F.col("epoch")).alias("__row")
+    return log.groupBy(*key).agg(packed).select(*key, *[F.col("__row")[c].alias(c) for c in others])
+
+
 class EpochLog:
     """Rows of ``schema`` under ``root``.
 
@@ -82,6 +90,11 @@ class EpochLog:
         """All rows of the committed micro-batches; none before the first."""
         return self._rows(self._manifest()[1]["parts"])
 
+    @property
+    def epoch(self) -> int:
+        """The newest committed micro-batch, -1 before the first."""
+        return self._manifest()[1]["epoch"]
+
     def append(self, rows: DataFrame, epoch: int) -> None:
         """Commit the rows of micro-batch ``epoch``, unless it is committed already."""
         number, manifest = self._manifest()

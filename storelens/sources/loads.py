@@ -10,12 +10,12 @@ from __future__ import annotations
 import functools
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.expressions import utc_date
+from storelens.session import new_work_dir
 from storelens.sources.schemas import CONFIG, DDL, GROWING, column_names, schema_of
 from storelens.sources.store import list_children, path_exists
 from storelens.sources.tables import dataset_path, read_dataset
@@ -41,9 +41,9 @@ def unseen_files(spark: SparkSession, source_path: str, log: str) -> DataFrame:
     """Files below ``source_path`` that no completed load has taken.
 
     A file is known by path, size and modification time, so one that is
-    replaced counts as new."""
-    found = (spark.read.schema("event_id bigint").parquet(source_path)
-             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct())
+    replaced counts as new.  Files are only listed, not opened."""
+    found = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_path)
+             .select("path", "length", "modificationTime"))
     return found.join(spark.read.parquet(log), found.columns, "left_anti") if path_exists(spark, log) else found
 
 
@@ -88,7 +88,7 @@ def ingest_site_events(spark: SparkSession, source_path: str, table_path: str,
     files = unseen_files(spark, source_path, log).collect()
     if not files:
         return spark.read.schema(schema_of("site_events")).parquet(table_path).select(*EVENT_COLUMNS)
-    paths = sorted(unquote(f.file_path) for f in files)
+    paths = sorted(f.path for f in files)
     check_columns(spark, paths, "site_events")
     batch = spark.read.schema(schema_of("site_events")).parquet(*paths)
     # The source files do not change during a run, so the two writes below
@@ -122,6 +122,10 @@ def append_purchase_items(spark: SparkSession, items: DataFrame, table_path: str
     two halves in either order equals loading the whole."""
     new = items.distinct().withColumn("sale_date", utc_date("event_timestamp"))
     if path_exists(spark, table_path):
+        # Written once, because finding their days and known rows reads them again.
+        path = new_work_dir(spark, "new-sales")
+        new.write.parquet(path)
+        new = spark.read.schema(new.schema).parquet(path)
         current = stored_near(spark, table_path, SALES_SCHEMA, new, "sale_date")
         cond = [new[c].eqNullSafe(current[c]) for c in SALES_COLUMNS]
         new = new.join(current, cond, "left_anti")

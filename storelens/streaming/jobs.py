@@ -25,7 +25,7 @@ from storelens.functions.expressions import utc_date
 from storelens.operators.dedup import latest_version
 from storelens.plans.purchases import (PARTIAL_SCHEMA, feed_display, feed_projection, merge_partials,
                                        purchase_partials, summarise_partials)
-from storelens.sources.epochs import EpochLog
+from storelens.sources.epochs import EpochLog, newest_rows
 from storelens.sources.schemas import schema_of
 from storelens.sources.store import is_directory
 
@@ -62,13 +62,6 @@ def _run(rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_pa
     return read()
 
 
-def newest_rows(log: DataFrame, key: list[str]) -> DataFrame:
-    """Each key's row of its newest ``epoch``."""
-    others = [c for c in log.columns if c not in key]
-    packed = F.max_by(F.struct(*others), F.col("epoch")).alias("__row")
-    return log.groupBy(*key).agg(packed).select(*key, *[F.col("__row")[c].alias(c) for c in others])
-
-
 # ---------------------------------------------------------------- purchase feed
 
 def _feed_log(spark: SparkSession, sink_path: str) -> EpochLog:

@@ -148,3 +148,25 @@ def test_store_serves_fresh_reports_and_removes_its_expired_ones(spark, odd_dir,
     assert not path_exists(spark, gone["daily_funnel"].path) and path_exists(spark, gone["campaign_results"].path)
     kept = other.remove_expired(day).collect()
     assert len(kept) == 1 and not kept[0].removed and path_exists(spark, kept[0].path)
+
+
+def test_stopped_restatement_is_made_up_for(spark, odd_dir, scratch, monkeypatch):
+    events = read_dataset(spark, odd_dir, "site_events").where("event_id % 20 = 0")
+    first, second, third = (events.where(F.pmod(F.xxhash64("event_id"), F.lit(3)) == n) for n in range(3))
+    restate.restate_days(first, f"{scratch}/stopped")
+    finish = restate._bring_up_to_date
+    calls = []
+
+    def stopped(facts, results):
+        calls.append(1)
+        if len(calls) == 2:   # the facts are committed, their results are not
+            raise RuntimeError("stopped")
+        finish(facts, results)
+    monkeypatch.setattr(restate, "_bring_up_to_date", stopped)
+    with pytest.raises(RuntimeError):
+        restate.restate_days(second, f"{scratch}/stopped")
+    monkeypatch.setattr(restate, "_bring_up_to_date", finish)
+    restate.restate_days(third, f"{scratch}/stopped")   # another load follows, not the stopped one
+    restate.restate_days(events, f"{scratch}/whole")
+    assert_same_rows(spark_rows(restate.daily_results(spark, f"{scratch}/stopped"))[1],
+                     spark_rows(restate.daily_results(spark, f"{scratch}/whole"))[1], "after a stop")
