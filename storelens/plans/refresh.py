@@ -75,7 +75,7 @@ def report_materialize_job(spark: SparkSession, base_dir: str, store_root: str |
 
 def _reports(spark: SparkSession, base_dir: str, start, end, events_table: str | None = None
              ) -> dict[str, DataFrame]:
-    """Every report over the same inputs.  Events are de-duplicated once:
+    """Every report over the same inputs, but for those in ``SUMMARIES``.  Events are de-duplicated once:
     either ``events_table`` names the clean table written by the ingest job,
     or the raw events are de-duplicated and checkpointed here, and every
     report then reads them with ``already_unique=True``."""
@@ -97,16 +97,15 @@ def _reports(spark: SparkSession, base_dir: str, start, end, events_table: str |
     funnel = traffic.daily_funnel(events, start, end, already_unique=True)
     feed = purchases.recent_purchases(items.where(instant_on_dates("event_timestamp", start, end)))
     as_of = as_date(end) if end is not None else purchases.DEFAULT_AS_OF
+    business_now = orders.DEFAULT_AS_OF if end is None else dt.datetime.combine(as_of, dt.time(15), dt.timezone.utc)
     trend = purchases.item_weekly_trend(items, as_of)
     trend_page = purchases.product_trend(trend)
     stores = admin.stores_of(read_dataset(spark, base_dir, "site_events"))
     return {
         "channel_performance": perf,
-        "channel_summary": channel.channel_summary(perf),
         "traffic_detail": traffic._display(groups),
         "traffic_summary": traffic.groups_summary(groups),
         "daily_funnel": funnel,
-        "funnel_summary": traffic.funnel_summary(funnel),
         "campaign_results": ads.campaign_results(ads_now, start, end),
         "campaign_summary": ads.campaign_summary(ads_now, start, end),
         "creative_results": ads.creative_results(ads_now, start, end),
@@ -114,12 +113,10 @@ def _reports(spark: SparkSession, base_dir: str, start, end, events_table: str |
         "attributed_orders": orders.attributed_orders(orders_now, start, end, limit=None),
         "orders_summary": orders.orders_summary(orders_now, start, end),
         "recent_purchases": feed,
-        "recent_purchases_summary": purchases.purchases_summary(feed),
         "daily_revenue": purchases.daily_revenue(items, as_of),
         "top_products": purchases.top_products(items, as_of),
         "item_weekly_trend": trend,
         "product_trend": trend_page,
-        "product_trend_summary": purchases.product_trend_summary(trend_page),
         "shipping_quotes": catalog.shipping_quotes(quotes, start, end),
         "item_scores_report": catalog.item_scores_report(scores),
         "lead_orders_report": leads.lead_orders_report(pairs, start, end),
@@ -129,9 +126,28 @@ def _reports(spark: SparkSession, base_dir: str, start, end, events_table: str |
         "lead_summary": leads.lead_summary(pairs, start, end),
         "goals_with_defaults": admin.goals_with_defaults(stores, read_dataset(spark, base_dir, "goal_docs")),
         "category_list": admin.category_list(read_dataset(spark, base_dir, "traffic_rules")),
+        "traffic_detail_stacked": traffic.traffic_detail_stacked(events, start, end, already_unique=True),
+        "top_landing_pages": traffic.top_landing_pages(events, start, end, already_unique=True),
+        "attribution_model_comparison": channel.attribution_model_comparison(events, start, end, already_unique=True),
+        "coupon_performance": channel.coupon_performance(events, start, end, already_unique=True),
+        "campaign_attribution_gap": ads.campaign_attribution_gap(ads_now, events, start, end, already_unique=True),
+        "spend_reconciliation": ads.spend_reconciliation(ads_now.where(date_between("date", start, end)), events, already_unique=True),
+        "top_creatives_by_roas": ads.top_creatives_by_roas(ads_now, start, end),
+        "orders_by_sales_channel": orders.orders_by_sales_channel(orders_now, start, end),
+        "revenue_today": orders.revenue_today(orders_now, business_now),
+        "experiment_variant_totals": catalog.experiment_variant_totals(tests, start, end),
     }
 
 
+# Summaries are taken from the written report that they sum up.
+SUMMARIES = {
+    "channel_summary": ("channel_performance", channel.channel_summary),
+    "funnel_summary": ("daily_funnel", traffic.funnel_summary),
+    "recent_purchases_summary": ("recent_purchases", purchases.purchases_summary),
+    "product_trend_summary": ("product_trend", purchases.product_trend_summary),
+}
+
+
 def _write_report(spark: SparkSession, name: str, df: DataFrame, out_root: str) -> tuple[str, str, int]:
     path = f"{out_root.rstrip('/')}/{name}"
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -153,6 +169,8 @@ def daily_report_refresh(spark: SparkSession, base_dir: str, out_root: str, star
     reports = _reports(spark, base_dir, start, end, events_table)
     with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
         rows = list(pool.map(lambda item: _write_report(spark, item[0], item[1], out_root), reports.items()))
+        written = {name: spark.read.schema(reports[name].schema).parquet(path) for name, path, _ in rows}
+        rows += pool.map(lambda item: _write_report(spark, item[0], item[1][1](written[item[1][0]]), out_root), SUMMARIES.items())
     return spark.createDataFrame(rows, "report string, path string, row_count bigint") \
         .withColumn("refreshed_at", F.current_timestamp())
 

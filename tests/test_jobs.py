@@ -8,6 +8,10 @@ import inspect
 import pytest
 
 from storelens.jobs import JOBS, _parse, run_job
+from storelens.plans.refresh import daily_report_refresh
+from tests.compare import assert_same_rows, spark_rows
+
+PAGED = {name for name, job in JOBS.items() if "limit" in inspect.signature(job).parameters}
 
 
 def test_every_job_takes_spark_and_base_dir():
@@ -30,3 +34,13 @@ def test_run_job_checks_parameters(spark, sf001):
     assert top.agg({"rank": "max"}).first()[0] == 2
     with pytest.raises(ValueError):
         run_job(spark, "top_products", sf001, {"limit": "3"})
+
+
+def test_refresh_writes_what_each_report_returns(spark, odd_dir, scratch):
+    written = daily_report_refresh(spark, odd_dir, scratch).collect()
+    assert len({r.report for r in written}) == len(written) == 38
+    for r in written:
+        own = run_job(spark, r.report, odd_dir, {"limit": "0"} if r.report in PAGED else {})
+        columns = [c for c in own.columns if c not in ("total_rows", "has_more")]   # of a page, not of the report
+        got = spark.read.schema(own.schema).parquet(r.path).select(*columns)
+        assert_same_rows(spark_rows(got)[1], spark_rows(own.select(*columns))[1], r.report, abs_tol=0.0101)
