@@ -261,6 +261,8 @@ def near_links(codes: DataFrame, max_distance: int = MAX_DISTANCE, dense: int =
                    .mapInArrow(_links(max_distance, dense), "src long, dst long, crowded boolean"), "simhash-links")
     links = found.where("not crowded").select("src", "dst")
     crowded = found.where("crowded").select(F.col("src").alias("code")).distinct()
+    if max_distance % 2 and not crowded.isEmpty():
+        raise ValueError("an odd distance is not supported where more than `dense` fingerprints share a probe key")
     # Half the distance each: balls of that radius meet exactly when the codes are near.
     flips = [0, *(1 << i for i in range(BITS))]
     for _ in range(1, max_distance // 2):

@@ -86,6 +86,12 @@ def test_links_connect_what_brute_force_connects(spark, dense):
     assert {c: root(c) for c in codes} == components(codes, 2)
 
 
+def test_odd_distance_among_crowded_keys_is_refused(spark):
+    df = spark.createDataFrame([(c,) for c in range(40)], "code bigint")
+    with pytest.raises(ValueError, match="odd distance"):
+        simhash.near_links(df, 1, dense=3)
+
+
 def test_thresholds_cover_every_link():
     cost, chosen = simhash.allocate([[0, 5, 50, 500], [0, 1, 2, 900], [0, 9, 90, 900]], 2)
     assert sum(t + 1 for t in chosen) == 3 and (cost, chosen) == (7, [0, 1, -1])
