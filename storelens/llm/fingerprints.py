@@ -4,8 +4,7 @@ For code points c(0), c(1), ... the prefix array holds
 P(i) = sum of c(j) * B^j for j < i, modulo a prime.  The hash of any span
 [i, j) is (P(j) - P(i)) * B^-i, so spans of any two texts are compared in
 constant time, and the longest common extension of two positions is found by
-binary search.  Windows of an edited text that joins two known texts come from
-the arrays of both; only windows across the joint are hashed anew.
+binary search.
 
 A fingerprint holds the hash of the whole text and the smallest hashes of its
 windows, from which the share of text that two documents have in common is
@@ -14,17 +13,11 @@ estimated.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storelens.llm.common import read_table
-
 PRIME = np.uint64((1 << 31) - 1)
 BASES = (1_000_003, 754_974_721)   # two hashes together make chance matches negligible
 WINDOW = 24    # code points
@@ -35,7 +28,7 @@ def modulo(x: np.ndarray) -> np.ndarray:
     """x modulo PRIME for x < 2^63, without division."""
     x = (x & PRIME) + (x >> np.uint64(31))
     x = (x & PRIME) + (x >> np.uint64(31))
-    return np.where(x >= PRIME, x - PRIME, x)
+    return np.minimum(x, x - PRIME)   # wraps to a large number below PRIME
 
 
 class Powers:
@@ -107,9 +100,8 @@ def likeness(a: np.ndarray, b: np.ndarray, keep: int = SKETCH) -> float:
     """Estimated share (0 to 1) of windows that two sketched texts have in common."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    union = np.union1d(a, b)[:keep]
-    both = np.isin(union, a) & np.isin(union, b)
-    shared = both.sum() / len(union)
+    times = np.unique(np.concatenate([a, b]), return_counts=True)[1][:keep]
+    shared = (times == 2).mean()
     return float(2 * shared / (1 + shared))
 
 
@@ -117,99 +109,60 @@ def written(whole: tuple[int, ...], sketch: np.ndarray) -> str:
     return "".join(f"{h:08x}" for h in whole) + sketch.astype(">u4").tobytes().hex()
 
 
-def short_windows(text: Prefixes) -> np.ndarray:
-    """All windows; a text shorter than a window is a window of its own."""
+def sketch_in(fingerprint: str) -> np.ndarray:
+    return np.frombuffer(bytes.fromhex(fingerprint[8 * len(BASES):]), ">u4")
+
+
+def all_windows(text: Prefixes) -> np.ndarray:
+    """Hashes of all windows; a text shorter than a window is a window of its own."""
     if 0 < text.n < WINDOW:
         first, second = text.span(0, text.n)
         return np.array([first << 31 | second], np.uint64)
     return text.windows(0, text.n)
 
 
-def edited(own: str, a: Prefixes, after: str, b: Prefixes) -> tuple[str, tuple[int, ...], np.ndarray]:
-    """The text whose second half is replaced by the start of the next one, with
-    its hash and sketch, taken from the prefix arrays of both."""
-    half = a.n // 2
-    keep, take = a.n - half, min(half, b.n)
-    text = own[:keep] + after[:take]
-    if keep + take < WINDOW:
-        whole = Prefixes(text)
-        return text, whole.span(0, whole.n), smallest(short_windows(whole))
-    whole = tuple((int(s[keep]) + int(t[take]) * int(p.up[keep])) % int(PRIME) for s, t, p in zip(a.sums, b.sums, POWERS))
-    joint = Prefixes(text[max(0, keep - WINDOW + 1):keep + WINDOW - 1])
-    hashes = np.concatenate([a.windows(0, keep), joint.windows(0, joint.n), b.windows(0, take)])
-    return text, whole, smallest(hashes)
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by (part, later, doc_id); each is compared with the one after it."""
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "shared_start"]
-    last = None
-    for batch in batches:
-        rows = []
-        for start in range(0, batch.num_rows, 256):
-            for row in batch.slice(start, 256).to_pylist():
-                own = row["text"]
-                a = Prefixes(own)
-                now = (row, a, smallest(short_windows(a)))
-                if last and last[0]["part"] == row["part"] and not last[0]["ahead"]:
-                    before, p, sketch = last
-                    text, whole, changed = edited(before["text"], p, own, a)
-                    rows.append((before["doc_id"], p.n, hashlib.sha256(text.encode()).hexdigest(), written(p.span(0, p.n), sketch),
-                                 written(whole, changed), likeness(sketch, changed), likeness(sketch, now[2]),
-                                 common_extension(p, 0, a, 0)))
-                last = now
-        if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if name == "doc_id" else None) for name, c in zip(names, zip(*rows))], names=names)
-
-
-def fingerprint_documents(docs: DataFrame, parts: int | None = None) -> DataFrame:
-    """Fingerprint each text, its edited form and compare it with the next text.
-
-    The edited form replaces the last half of the code points (rounded down)
-    by as many from the start of the next document by ``doc_id``; the first
-    follows the last.  Returns ``doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next, shared_start``; the last is the
-    longest common start with the next text.  A null text is empty; two empty
-    texts are alike (1), an empty one and another are not (0).  Rows without a
-    ``doc_id`` come last, by text.  Rows that repeat a ``doc_id`` follow each
-    other by text.
-
-    Documents are cut into ranges of ``doc_id``; each range also gets a copy of
-    the next range's first document, so every text moves once.
-    """
-    spark = docs.sparkSession
-    known = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cuts = known.select("doc_id").approxQuantile("doc_id", [i / parts for i in range(1, parts)], 0.1 / parts)
-    edges = sorted({int(c) for c in cuts})
-    # The number of range starts up to an id is its range.
-    part = F.lit(0)
-    if edges:
-        starts = F.array(*[F.lit(e).cast("long") for e in edges])
-        part = F.when(F.col("doc_id").isNull(), len(edges)).otherwise(F.size(F.filter(starts, lambda e: e <= F.col("doc_id"))))
-    firsts = sorted((r.part, r.first) for r in known.select(part.alias("part"), "doc_id").groupBy("part")
-                    .agg(F.min("doc_id").alias("first")).collect())
-    if not firsts:
-        return spark.createDataFrame([], _SCHEMA)
-    # Each range's first document also closes the range before it.
-    ends = [(first, before) for (own, first), (before, _) in zip(firsts, [firsts[-1], *firsts])]
-    if ends[0][0] is None:   # no row has an id: the first by text closes the only range
-        closed = F.lit(0)
+def compared(own: str, other: str) -> tuple[str, str, float, int]:
+    """Fingerprints of two texts, their likeness and the length of their common start."""
+    a, b = Prefixes(own), Prefixes(other)
+    start = common_extension(a, 0, b, 0)
+    first = all_windows(a)
+    if start > WINDOW:   # windows of the common start are known
+        second = np.concatenate([first[:start - WINDOW + 1], b.windows(start - WINDOW + 1, b.n)])
     else:
-        closed = F.create_map(*[F.lit(x).cast("long") if i == 0 else F.lit(x) for end in ends for i, x in enumerate(end)])[F.col("doc_id")]
-    here = F.struct(part.alias("part"), F.lit(False).alias("ahead"))
-    there = F.struct(closed.alias("part"), F.lit(True).alias("ahead"))
-    placed = known.withColumn("at", F.explode(F.when(closed.isNull(), F.array(here))
-                                              .otherwise(F.array(here, there))))
-    return (placed.select("at.part", "at.ahead", "doc_id", "text").repartitionByRange(len(firsts), "part")
-            .sortWithinPartitions("part", "ahead", F.col("doc_id").asc_nulls_last(), "text").mapInArrow(_compare, _SCHEMA))
+        second = all_windows(b)
+    first, second = smallest(first), smallest(second)
+    return (written(a.span(0, a.n), first), written(b.span(0, b.n), second), likeness(first, second), start)
+
+
+COMPARISON = "fingerprint string, other_fingerprint string, likeness double, shared_start long"
+
+
+def compare_texts(own: Column, other: Column) -> Column:
+    """Compare two text columns: a struct of ``fingerprint, other_fingerprint,
+    likeness, shared_start``.
+
+    Fingerprints of equal texts are equal.  ``likeness`` (0 to 1) estimates the
+    share of windows that both texts have in common, ``shared_start`` is the
+    length of their longest common start in code points.  A null text is an
+    empty one; two empty texts are alike (1), an empty one and another are not
+    (0).  Whole texts are hashed, whatever their length.
+    """
+    @F.arrow_udf(COMPARISON)
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        rows = [compared(a.as_py(), b.as_py()) for a, b in zip(left, right)]
+        columns = list(zip(*rows)) or [()] * 4
+        types = [pa.string(), pa.string(), pa.float64(), pa.int64()]
+        names = ["fingerprint", "other_fingerprint", "likeness", "shared_start"]
+        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
+    return compare(*[F.coalesce(c.cast("string"), F.lit("")) for c in (own, other)])
 
-_SCHEMA = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-           "near_edited double, near_next double, shared_start long")
 
+def fingerprint_likeness(own: Column, other: Column) -> Column:
+    """Likeness (0 to 1) of the texts behind two fingerprints; NULL if either is missing."""
+    @F.arrow_udf("double")
+    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
+        pairs = zip(left.to_pylist(), right.to_pylist())
+        return pa.array([None if a is None or b is None else likeness(sketch_in(a), sketch_in(b)) for a, b in pairs], pa.float64())
 
-def fingerprint_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprints of every document and how like its edited form and the next document it is."""
-    return fingerprint_documents(read_table(spark, base_dir, "documents"))
+    return compare(own, other)

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from storelens.llm import bpe, fingerprints, packing
@@ -70,20 +71,21 @@ def test_common_extension_and_spans():
     assert a.span(2, 7) == b.span(0, 5) != b.span(1, 6)
 
 
-def test_fingerprints_of_edited_texts(odd_docs, no_docs):
-    docs = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    texts = [r.text or "" for r in sorted(docs.collect(), key=lambda r: r.doc_id)]
-    rows = sorted(fingerprints.fingerprint_documents(docs, parts=3).collect(), key=lambda r: r.doc_id)
-    assert len(rows) == len(texts)
-    for r, own, after in zip(rows, texts, texts[1:] + texts[:1]):
-        half = len(own) // 2
-        text = own[:len(own) - half] + after[:half]
-        whole = fingerprints.Prefixes(text)
-        assert r.n_chars == len(own) and r.edited_sha256 == hashlib.sha256(text.encode()).hexdigest()
-        assert r.edited_fingerprint == fingerprints.written(whole.span(0, whole.n), fingerprints.smallest(fingerprints.short_windows(whole)))
-        assert 0 <= r.near_edited <= 1 and r.shared_start == len(os.path.commonprefix([own, after]))
-    assert rows[0].fingerprint == rows[11].fingerprint and rows[11].near_next == 1  # the last is followed by the first
-    assert fingerprints.fingerprint_documents(odd_docs).count() == odd_docs.count()
-    nameless = odd_docs.selectExpr("CAST(NULL AS bigint) AS doc_id", "text")
-    assert [r.doc_id for r in fingerprints.fingerprint_documents(nameless).collect()] == [None] * odd_docs.count()
-    assert fingerprints.fingerprint_documents(no_docs).count() == 0
+def test_compared_texts(odd_docs, no_docs):
+    """Against all windows of both texts, counted in full."""
+    def windows(text):
+        return {text[i:i + fingerprints.WINDOW] for i in range(max(1, len(text) - fingerprints.WINDOW + 1))} if text else set()
+
+    pairs = odd_docs.withColumn("other", F.expr("concat(left(text, 60), ' and so on')"))
+    rows = pairs.select("text", "other", fingerprints.compare_texts(pairs.text, pairs.other).alias("c")).select(
+        "text", "other", "c.*", fingerprints.fingerprint_likeness(F.col("c.fingerprint"), F.col("c.other_fingerprint")).alias("again")).collect()
+    assert len(rows) == odd_docs.count()
+    for r in rows:
+        own, other = r.text or "", r.other or ""
+        a, b = windows(own), windows(other)
+        exact = 2 * len(a & b) / (len(a) + len(b)) if a or b else 1.0
+        assert abs(r.likeness - exact) < (0.25 if len(a | b) > fingerprints.SKETCH else 1e-9) and r.again == r.likeness
+        assert r.shared_start == len(os.path.commonprefix([own, other]))
+    marks = {r.text or "": r.fingerprint for r in rows}
+    assert len(set(marks.values())) == len(marks) and all(marks[r.text or ""] == r.fingerprint for r in rows)
+    assert no_docs.select(fingerprints.compare_texts(F.col("text"), F.col("key"))).count() == 0
