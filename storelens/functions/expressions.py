@@ -123,6 +123,15 @@ def utc_hour_bucket(ts) -> Column:
     return F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_HOUR)).cast("bigint")
 
 
+def utc_text(ts) -> Column:
+    """An instant as YYYY-MM-DDTHH:MM:SS.ffffff in UTC, independent of the session zone."""
+    micros = F.unix_micros(col(ts))
+    seconds = F.floor(F.pmod(micros, F.lit(MICROS_PER_DAY)) / F.lit(1_000_000)).cast("int")
+    clock = F.format_string("%02d:%02d:%02d.%06d", F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60,
+                            F.pmod(micros, F.lit(1_000_000)))
+    return F.concat(utc_date(ts).cast("string"), F.lit("T"), clock)
+
+
 def as_date(value) -> dt.date | None:
     if value is None or isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         return value

@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Of a key that a JSON object names twice, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Per-store pages of up to 50,000 rows are cut before the shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "50000",
     "spark.ui.enabled": "false",
