@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.operators.page_index import PageIndex
+
+# Pages that end after this many rows of a group are read through an index.
+DEEP_PAGE = 50_000
+
 
 def choose_sort(choice: str | None, allowed: Sequence[str], default: str) -> str:
     """The requested sort column if allowed, else the default."""
@@ -36,23 +41,24 @@ def page_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     rows per group: a store holding a third of the rows does not land whole
     in one task.  Group sizes come from a separate partial aggregation joined
     back on the group key.  ``limit=None`` keeps every row after ``offset``.
+
+    A page that ends beyond ``DEEP_PAGE`` would need most of a group in one
+    task; the rows are then stored in order once and the page is read from the
+    ranges that hold it.  Keep a ``PageIndex`` to read several such pages.
     """
     if limit is None and not offset:
         # Every row is wanted: nothing to number or sort.
         sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("total_rows"))
         return df.withColumn("__pos", F.lit(None).cast("int")).join(sizes, on=list(group)).withColumn("has_more", F.lit(False))
+    if limit is None or offset + limit > DEEP_PAGE:
+        return PageIndex(df, group, order).page(limit, offset)
     w = Window.partitionBy(*group).orderBy(*order)
     numbered = df.withColumn("__pos", F.row_number().over(w))
-    if limit is None:
-        page = numbered.where(F.col("__pos") > offset)
-        last = None
-    else:
-        last = offset + limit
-        page = numbered.where((F.col("__pos") > offset) & (F.col("__pos") <= last))
+    last = offset + limit
+    page = numbered.where((F.col("__pos") > offset) & (F.col("__pos") <= last))
     counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("total_rows"))
     out = page.join(counts, on=list(group), how="inner")
-    has_more = F.lit(False) if last is None else (F.col("total_rows") > F.lit(last))
-    return out.withColumn("has_more", has_more)
+    return out.withColumn("has_more", F.col("total_rows") > F.lit(last))
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators.dedup import latest_rows, latest_version
 from storelens.operators.graph import connected_components
+from storelens.operators.page_index import PageIndex
 from storelens.operators.paging import clamp_page, page_per_group, top_k_per_group
 from storelens.operators.sequence import number_within
 
@@ -49,6 +50,29 @@ def test_pages_concatenate_to_whole(spark):
     assert [(r.g, r.score, r.id) for r in first] == want
 
 
+def test_deep_pages_read_only_their_ranges(spark):
+    """A store with most rows, and many rows that the order does not tell apart."""
+    df = spark.range(120_000).selectExpr("if(id % 10 < 8, 'hot', concat('s', id % 10)) AS g", "id", "if(id % 3 = 0, 7, id % 1000) AS score")
+    order = [F.col("score").desc(), F.col("id").asc()]
+    want = sorted((-(7 if i % 3 == 0 else i % 1000), i) for i in range(120_000) if i % 10 < 8)
+    index = PageIndex(df, ["g"], order, ranges=12)
+    for limit, offset in ((10, 0), (500, 60_000), (100, 95_950), (None, 95_990), (5, 96_000)):
+        end = None if limit is None else offset + limit
+        got = index.page(limit, offset).where("g = 'hot'").orderBy("__pos").collect()
+        assert [(-r.score, r.id) for r in got] == want[offset:end]
+        assert [r["__pos"] for r in got] == list(range(offset + 1, offset + 1 + len(got)))
+        assert all(r.total_rows == 96_000 and r.has_more == (end is not None and end < 96_000) for r in got)
+        assert offset == 0 or index.holding(limit, offset).count() <= 2
+    assert index.counts.agg(F.max("__n")).first()[0] < 30_000
+    same = PageIndex(df, ["g"], [F.col("g").asc()], ranges=12)  # no order inside a store
+    pages = [same.page(40_000, offset).where("g = 'hot'") for offset in (0, 40_000, 80_000)]
+    assert pages[0].union(pages[1]).union(pages[2]).select("id").distinct().count() == 96_000
+    assert same.counts.where("g = 'hot'").count() > 6
+    through = page_per_group(df, ["g"], order, 3, 70_000).orderBy("__pos").collect()
+    assert [(-r.score, r.id) for r in through] == want[70_000:70_003]
+    assert PageIndex(df.limit(0), ["g"], order).page(5).count() == 0
+
+
 def test_clamp_page():
     assert clamp_page(0, -5, 100, 1000) == (100, 0)
     assert clamp_page(5000, 3, 100, 1000) == (1000, 3)
