@@ -29,6 +29,8 @@ CHAIN = 64          # lines of a document that one training chain holds
 ACCEPT = 0.3        # quality from which a document is predicted good
 MARKS = ".,;:?!'\"()-"
 OWN = 14            # features of a line itself
+LINES = 1 << 15     # lines whose features are held at once while scoring
+POINTS = 1 << 22    # characters of texts that are measured together
 
 
 def class_table() -> np.ndarray:
@@ -70,6 +72,32 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.column_stack([own, before, after, np.ones(len(lines))]), size, count
 
 
+def line_scores(texts: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-odds of good by its features alone and length of every line, and how
+    many lines each text has.  A text of very many lines is measured in pieces."""
+    count = np.array([t.count("\n") + 1 for t in texts])
+    odds, sizes = [], []
+    start = 0
+    while start < len(texts):
+        end, lines, points = start + 1, count[start], len(texts[start])
+        while end < len(texts) and lines + count[end] <= LINES and points + len(texts[end]) <= POINTS:
+            lines, points, end = lines + count[end], points + len(texts[end]), end + 1
+        if lines <= LINES:
+            features, size, _ = line_features(texts[start:end])
+            odds.append(features @ weights)
+            sizes.append(size)
+        else:
+            own = texts[start].split("\n")
+            for at in range(0, len(own), LINES):
+                # Features look one line ahead and, for repeated lines, two back.
+                back, here = min(at, 2), len(own[at:at + LINES])
+                features, size, _ = line_features(["\n".join(own[at - back:at + LINES + 1])])
+                odds.append(features[back:back + here] @ weights)
+                sizes.append(size[back:back + here])
+        start = end
+    return np.concatenate(odds), np.concatenate(sizes), count
+
+
 def steps(emission: np.ndarray, count: np.ndarray, link: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward and backward log-odds of good, per line of chains laid end to end.
 
@@ -101,16 +129,16 @@ class QualityModel:
     slope: float = 1.0
     shift: float = 0.0
 
-    def raw(self, features: np.ndarray, size: np.ndarray, count: np.ndarray) -> np.ndarray:
+    def raw(self, emission: np.ndarray, size: np.ndarray, count: np.ndarray) -> np.ndarray:
         """Log-odds of each text's length-weighted mean probability of good lines."""
-        forward, backward = steps(features @ self.weights, count, self.link)
+        forward, backward = steps(emission, count, self.link)
         weight, first = size + 1.0, np.cumsum(count) - count
         good = np.add.reduceat(sigmoid(forward + backward) * weight, first) / np.add.reduceat(weight, first)
         good = np.clip(good, 1e-4, 1 - 1e-4)
         return np.log(good / (1 - good))
 
     def score(self, texts: list[str]) -> np.ndarray:
-        return sigmoid(self.slope * self.raw(*line_features(texts)) + self.shift) if texts else np.zeros(0)
+        return sigmoid(self.slope * self.raw(*line_scores(texts, self.weights)) + self.shift) if texts else np.zeros(0)
 
 
 def fit_chain(features: np.ndarray, truth: np.ndarray, count: np.ndarray, rounds: int = 150, penalty: float = 1e-3) -> QualityModel:
@@ -166,23 +194,23 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE
             for batch in slices(whole, 128):
                 lines, size, count = line_features(batch.column("text").to_pylist())
                 ends = np.cumsum(count)
-                cut = [lines[e - n:e].astype(np.float32).ravel() for e, n in zip(ends, count)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("quality"), pa.array(cut, pa.list_(pa.float32())),
-                     pa.array([size[e - n:e] for e, n in zip(ends, count)], pa.list_(pa.int64()))],
+                    [batch.column("doc_id"), batch.column("quality"),
+                     pa.array([lines[e - n:e].astype(np.float32).tobytes() for e, n in zip(ends, count)], pa.binary()),
+                     pa.array([size[e - n:e].astype(np.int64).tobytes() for e, n in zip(ends, count)], pa.binary())],
                     names=["doc_id", "quality", "lines", "size"])
 
     width = 3 * OWN + 1
-    rows = sorted(texts.join(picked, "doc_id").mapInArrow(features, "doc_id long, quality int, lines array<float>, size array<long>")
+    rows = sorted(texts.join(picked, "doc_id").mapInArrow(features, "doc_id long, quality int, lines binary, size binary")
                   .toLocalIterator(), key=lambda r: (r.doc_id, len(r.lines)))
     if not rows:
         return QualityModel(np.zeros(width), np.zeros((2, 2)))
-    lines = np.concatenate([np.array(r.lines, np.float64) for r in rows]).reshape(-1, width)
-    size, count = np.concatenate([r.size for r in rows]), np.array([len(r.size) for r in rows])
+    lines = np.concatenate([np.frombuffer(r.lines, np.float32) for r in rows]).astype(np.float64).reshape(-1, width)
+    size, count = np.concatenate([np.frombuffer(r.size, np.int64) for r in rows]), np.array([len(r.size) // 8 for r in rows])
     truth = np.array([r.quality for r in rows])
     chains = np.concatenate([[CHAIN] * (n // CHAIN) + [n % CHAIN] * bool(n % CHAIN) for n in count.tolist()]).astype(int)
     model = fit_chain(lines, np.repeat(truth, count), chains)
-    return calibrate(model, model.raw(lines, size, count), truth)
+    return calibrate(model, model.raw(lines @ model.weights, size, count), truth)
 
 
 def quality_of(model: QualityModel):

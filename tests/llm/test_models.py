@@ -27,6 +27,16 @@ def test_quality_of_held_out_documents(spark, sf001):
     assert np.mean([truth[r.doc_id] == r.predicted for r in rows]) > 0.95
 
 
+def test_long_texts_are_measured_in_pieces(monkeypatch):
+    texts = ["a b\na b\nA1!\n\nlast", "", "x\n" * 50 + "y z", "one line", "\n".join(str(i // 3) for i in range(41))]
+    features, size, count = quality.line_features(texts)
+    weights = np.linspace(-1, 2, features.shape[1])
+    for lines in (1, 2, 7, 41, 1000):
+        monkeypatch.setattr(quality, "LINES", lines)
+        got = quality.line_scores(texts, weights)
+        assert np.allclose(got[0], features @ weights) and (got[1] == size).all() and (got[2] == count).all()
+
+
 def test_quality_of_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(0, 1), (6, 0), (8, None), (99, 1), (None, 0)], "doc_id bigint, quality int")
     rows = quality.score_quality(odd_docs, labels).collect()
