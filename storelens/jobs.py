@@ -82,6 +82,7 @@ JOBS = {
     "table_row_counts": loads.table_row_counts_job,
     "report_materialize": refresh.report_materialize_job,
     "daily_report_refresh": refresh.daily_report_refresh_job,
+    "channel_performance_current": refresh.channel_performance_current_job,
     "stream_purchases": live.stream_purchases_job,
     "stream_daily_revenue": live.stream_daily_revenue_job,
     "stream_hourly_category_sales": live.stream_hourly_category_sales_job,

@@ -14,6 +14,7 @@ from storelens.plans import admin, ads, catalog, channel, leads, orders, purchas
 from storelens.functions.expressions import as_date, date_between, instant_on_dates
 from storelens.operators.dedup import distinct_events
 from storelens.session import checkpoint_root, new_work_dir
+from storelens.sources.daily import DailyReport
 from storelens.sources.schemas import schema_of
 from storelens.sources.materialize import ReportStore, materialize_report
 from storelens.sources.tables import read_dataset
@@ -73,6 +74,23 @@ def report_materialize_job(spark: SparkSession, base_dir: str, store_root: str |
     return traffic.detail_page(groups, sort, limit, offset)
 
 
+# Reports whose results for a day depend on that day's events only.
+DAILY_REPORTS = {"channel_performance": channel.channel_performance, "daily_funnel": traffic.daily_funnel}
+
+
+def current_daily_report(spark: SparkSession, events: DataFrame, name: str, store_root: str) -> tuple[DataFrame, list[str]]:
+    """A report of ``DAILY_REPORTS`` over all ``events``, of which only days with
+    new or changed events are computed again; also returns those days."""
+    return DailyReport(spark, f"{store_root.rstrip('/')}/{name}", DAILY_REPORTS[name]).refresh(events)
+
+
+def channel_performance_current_job(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Channel performance from its stored days, brought up to date first.
+    Name a lasting ``store_root`` to keep the days between runs."""
+    events = read_dataset(spark, base_dir, "site_events")
+    return current_daily_report(spark, events, "channel_performance", store_root or new_work_dir(spark, "daily-reports"))[0]
+
+
 def _reports(spark: SparkSession, base_dir: str, start, end, events_table: str | None = None
              ) -> dict[str, DataFrame]:
     """Every report over the same inputs, but for those in ``SUMMARIES``.  Events are de-duplicated once:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storelens.sources.store import create_file, delete_folder, list_children, read_file
+from storelens.sources.store import create_file, delete_folder, newest_json
 
 
 def newest_rows(log: DataFrame, key: list[str]) -> DataFrame:
@@ -51,10 +51,8 @@ class EpochLog:
         self._retired: list[str] = []     # no longer listed; a reader may still be at them
 
     def _manifest(self) -> tuple[int, dict]:
-        numbers = [int(name[:-5]) for name in list_children(self.spark, f"{self.root}/manifest") if name.endswith(".json")]
-        if not numbers:
-            return 0, {"epoch": -1, "parts": []}
-        return max(numbers), json.loads(read_file(self.spark, f"{self.root}/manifest/{max(numbers):012d}.json"))
+        number, manifest = newest_json(self.spark, f"{self.root}/manifest")
+        return number, manifest or {"epoch": -1, "parts": []}
 
     def _commit(self, number: int, manifest: dict) -> None:
         path = f"{self.root}/manifest/{number + 1:012d}.json"

@@ -10,6 +10,7 @@ A failed run leaves no committed snapshot, so readers never see half a write.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -50,6 +51,14 @@ def read_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def newest_json(spark: SparkSession, folder: str) -> tuple[int, dict | None]:
+    """Number and content of the highest-numbered ``<number>.json`` in a folder; 0 and None without one."""
+    numbers = [int(name[:-5]) for name in list_children(spark, folder) if name.endswith(".json") and name[0] != "_"]
+    if not numbers:
+        return 0, None
+    return max(numbers), json.loads(read_file(spark, f"{folder}/{max(numbers):012d}.json"))
+
+
 def create_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file that appears as a whole; fails if it exists."""
     fs, target = _fs(spark, path)

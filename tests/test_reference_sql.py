@@ -71,6 +71,7 @@ CASES = [
     (loads.tenant_export_job, loads.TENANT_EXPORT_SQL),
     (loads.table_row_counts_job, loads.TABLE_ROW_COUNTS_SQL),
     (refresh.report_materialize_job, refresh.REPORT_MATERIALIZE_SQL),
+    (refresh.channel_performance_current_job, channel.CHANNEL_PERFORMANCE_SQL),
     (live.stream_purchases_job, live.STREAM_PURCHASES_SQL),
     (live.stream_daily_revenue_job, live.STREAM_DAILY_REVENUE_SQL),
     (growth.source_medium_trend_job, growth.SOURCE_MEDIUM_TREND_SQL),

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens.plans import purchases, refresh
+from storelens.sources.daily import DailyReport
 from storelens.sources.materialize import materialize_report, report_key
 from storelens.sources.tables import optional_columns, read_dataset
+from tests.compare import assert_same_rows, spark_rows
 
 
 def test_missing_dataset_is_an_error(spark, sf001):
@@ -67,3 +69,40 @@ def test_stored_traffic_report_serves_pages(spark, sf001, scratch):
     again, built = refresh.stored_traffic_groups(spark, sf001, scratch)
     assert not built and again.count() == groups.count()
     assert os.path.isdir(scratch)
+
+
+@pytest.mark.parametrize("name", sorted(refresh.DAILY_REPORTS))
+def test_new_events_rebuild_their_days_only(spark, sf0001, scratch, name):
+    events = read_dataset(spark, sf0001, "site_events")
+    late = F.col("loaded_at") >= F.lit(dt.datetime(2025, 11, 28, tzinfo=dt.timezone.utc))
+    refresh.current_daily_report(spark, events.where(~late), name, scratch)
+    report, rebuilt = refresh.current_daily_report(spark, events, name, scratch)
+    assert rebuilt == sorted({r[0].isoformat() for r in events.where(late).select("event_date").distinct().collect()})
+    assert 0 < len(rebuilt) < events.select("event_date").distinct().count()
+    assert_same_rows(spark_rows(refresh.DAILY_REPORTS[name](events))[1], spark_rows(report)[1], name)
+    assert refresh.current_daily_report(spark, events, name, scratch)[1] == []
+
+
+def test_daily_report_after_failures_removals_and_merges(spark, scratch):
+    """Made-up rows: two days and one row without a day."""
+    rows = spark.sql("""SELECT * FROM VALUES (date'2025-01-01', 1, timestamp'2025-01-05'), (date'2025-01-02', 2, timestamp'2025-01-05'),
+                        (NULL, 4, timestamp'2025-01-05') AS t(event_date, v, loaded_at)""")
+
+    def build(df):
+        return df.groupBy("event_date").agg(F.sum("v").alias("v"))
+
+    def fail(df):
+        raise RuntimeError("stopped")
+
+    def values(result):
+        return {str(r.event_date): r.v for r in result[0].collect()}, result[1]
+
+    stored = DailyReport(spark, scratch, build, most_parts=1)
+    assert values(stored.refresh(rows.limit(0))) == ({}, [])
+    assert values(stored.refresh(rows)) == ({"2025-01-01": 1, "2025-01-02": 2, "None": 4}, ["", "2025-01-01", "2025-01-02"])
+    more = rows.union(rows.where("v = 2"))
+    with pytest.raises(RuntimeError):
+        DailyReport(spark, scratch, fail).refresh(more)
+    assert values(stored.refresh(more)) == ({"2025-01-01": 1, "2025-01-02": 4, "None": 4}, ["2025-01-02"])
+    assert values(stored.refresh(more.where("v <> 1"))) == ({"2025-01-02": 4, "None": 4}, [])
+    assert values(stored.refresh(more)) == ({"2025-01-01": 1, "2025-01-02": 4, "None": 4}, ["2025-01-01"])
