@@ -52,7 +52,9 @@ JOBS = {
     "freight_failure_by_region": catalog.freight_failure_by_region_job,
     "experiment_results": catalog.experiment_results_job,
     "experiment_variant_totals": catalog.experiment_variant_totals_job,
+    "experiment_rolling_reach": catalog.experiment_rolling_reach_job,
     "lead_orders_report": leads.lead_orders_report_job,
+    "lead_orders_near": leads.lead_orders_near_job,
     "lead_summary": leads.lead_summary_job,
     "non_buyer_emails": leads.non_buyer_emails_job,
     "lead_source_conversion": leads.lead_source_conversion_job,

@@ -61,73 +61,91 @@ def _sum0(c: str, alias: str | None = None):
     return F.coalesce(F.sum(c), F.lit(0)).alias(alias or c)
 
 
+def _sums() -> list:
+    return [*[_sum0(c) for c in BASE_SUMS + PIXEL_SUMS], *[_sum0(src, dst) for src, dst in RENAMED_SUMS],
+            *[_sum0(c) for c in SUBSCRIPTION_SUMS]]
+
+
+CAMPAIGN_KEYS = ["tenant", "platform", "campaign_name", "date"]
+CREATIVE_KEYS = ["tenant", "platform", "campaign_name", "adset_id", "adset_name", "ad_id",
+                 "ad_name", "date"]
+_NUMBER_KEYS = ("adset_id", "ad_id")
+
+
+def _labelled(sums: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Sums with missing names as '' and missing ids as 0."""
+    return sums.select(*[F.col(k) if k in ("tenant", "date")
+                         else F.coalesce(k, F.lit(0 if k in _NUMBER_KEYS else "")).alias(k) for k in keys], *columns)
+
+
+_RENAMED = [name for _, name in RENAMED_SUMS]
+
+
+def _campaign_rows(sums: DataFrame) -> DataFrame:
+    return _labelled(sums, CAMPAIGN_KEYS, [*BASE_SUMS, *PIXEL_SUMS, *_RENAMED, *SUBSCRIPTION_SUMS])
+
+
+def _creative_rows(sums: DataFrame) -> DataFrame:
+    return _labelled(sums, CREATIVE_KEYS, [*BASE_SUMS, *_RENAMED])
+
+
+def _ad_ratios() -> dict:
+    return {"ctr": guarded_ratio("clicks", "impressions", 100.0), "cpm": guarded_ratio("cost", "impressions", 1000.0),
+            "cpc": guarded_ratio("cost", "clicks"), "conversion_rate": guarded_ratio("transactions", "clicks", 100.0),
+            "roas": guarded_ratio("revenue", "cost")}
+
+
+def _campaign_totals(sums: DataFrame) -> DataFrame:
+    def total(prefix: str, kind: str):
+        wanted = [c for c in SUBSCRIPTION_SUMS if c.startswith("fsm_") == bool(prefix) and c.endswith(kind)]
+        return sum((F.col(c) for c in wanted[1:]), F.col(wanted[0]))
+
+    return sums.select("tenant", *BASE_SUMS, *PIXEL_SUMS, *[ratio.alias(name) for name, ratio in _ad_ratios().items()],
+                       *[total(prefix, kind).alias(f"{prefix}{name}") for prefix in ("", "fsm_")
+                         for kind, name in (("subscriptions", "subscriptions"), ("revenue", "subscription_revenue"))])
+
+
+def _creative_totals(sums: DataFrame) -> DataFrame:
+    return sums.select("tenant", *BASE_SUMS, *[round_cents(ratio).alias(name) for name, ratio in _ad_ratios().items()])
+
+
 def campaign_results(current: DataFrame, start=None, end=None) -> DataFrame:
     """Thirty sums per tenant, platform, campaign and day."""
-    rows = current.where(date_between("date", start, end))
-    g = rows.groupBy("tenant", "platform", "campaign_name", "date").agg(
-        *[_sum0(c) for c in BASE_SUMS + PIXEL_SUMS],
-        *[_sum0(src, dst) for src, dst in RENAMED_SUMS],
-        *[_sum0(c) for c in SUBSCRIPTION_SUMS])
-    return g.select("tenant", F.coalesce("platform", F.lit("")).alias("platform"),
-                    F.coalesce("campaign_name", F.lit("")).alias("campaign_name"), "date",
-                    *[c for c in g.columns if c not in ("tenant", "platform", "campaign_name", "date")])
+    return _campaign_rows(current.where(date_between("date", start, end)).groupBy(*CAMPAIGN_KEYS).agg(*_sums()))
 
 
 def campaign_summary(current: DataFrame, start=None, end=None) -> DataFrame:
     """Per-tenant ad totals with CTR, CPM, CPC, conversion rate, ROAS and
     subscription totals (unrounded)."""
-    rows = current.where(date_between("date", start, end))
-    plain = [c for c in SUBSCRIPTION_SUMS if not c.startswith("fsm_")]
-    fsm = [c for c in SUBSCRIPTION_SUMS if c.startswith("fsm_")]
-
-    def total(cols, kind):
-        return sum((F.coalesce(F.col(c), F.lit(0)) for c in cols if c.endswith(kind)), F.lit(0))
-
-    t = rows.groupBy("tenant").agg(
-        *[_sum0(c) for c in BASE_SUMS + PIXEL_SUMS],
-        F.sum(total(plain, "subscriptions")).alias("subscriptions"),
-        F.sum(total(plain, "revenue")).alias("subscription_revenue"),
-        F.sum(total(fsm, "subscriptions")).alias("fsm_subscriptions"),
-        F.sum(total(fsm, "revenue")).alias("fsm_subscription_revenue"))
-    return t.select(
-        "tenant", *BASE_SUMS, *PIXEL_SUMS,
-        guarded_ratio("clicks", "impressions", 100.0).alias("ctr"),
-        guarded_ratio("cost", "impressions", 1000.0).alias("cpm"),
-        guarded_ratio("cost", "clicks").alias("cpc"),
-        guarded_ratio("transactions", "clicks", 100.0).alias("conversion_rate"),
-        guarded_ratio("revenue", "cost").alias("roas"),
-        F.col("subscriptions").cast("bigint").alias("subscriptions"),
-        F.col("subscription_revenue").cast("double").alias("subscription_revenue"),
-        F.col("fsm_subscriptions").cast("bigint").alias("fsm_subscriptions"),
-        F.col("fsm_subscription_revenue").cast("double").alias("fsm_subscription_revenue"))
-
-
-CREATIVE_KEYS = ["tenant", "platform", "campaign_name", "adset_id", "adset_name", "ad_id",
-                 "ad_name", "date"]
+    return _campaign_totals(current.where(date_between("date", start, end)).groupBy("tenant").agg(*_sums()))
 
 
 def creative_results(current: DataFrame, start=None, end=None) -> DataFrame:
     """Twelve sums per tenant, platform, campaign, ad set, ad and day."""
-    rows = current.where(date_between("date", start, end))
-    g = rows.groupBy(*CREATIVE_KEYS).agg(*[_sum0(c) for c in BASE_SUMS],
-                                        *[_sum0(src, dst) for src, dst in RENAMED_SUMS])
-    text = ("platform", "campaign_name", "adset_name", "ad_name")
-    keys = [F.col(k) if k in ("tenant", "date")
-            else F.coalesce(k, F.lit("" if k in text else 0)).alias(k) for k in CREATIVE_KEYS]
-    return g.select(*keys, *[c for c in g.columns if c not in CREATIVE_KEYS])
+    return _creative_rows(current.where(date_between("date", start, end)).groupBy(*CREATIVE_KEYS).agg(*_sums()))
 
 
 def creative_summary(current: DataFrame, start=None, end=None) -> DataFrame:
     """Per-tenant creative totals with the five ad ratios rounded to cents."""
-    rows = current.where(date_between("date", start, end))
-    t = rows.groupBy("tenant").agg(*[_sum0(c) for c in BASE_SUMS])
-    return t.select(
-        "tenant", *BASE_SUMS,
-        round_cents(guarded_ratio("clicks", "impressions", 100.0)).alias("ctr"),
-        round_cents(guarded_ratio("cost", "impressions", 1000.0)).alias("cpm"),
-        round_cents(guarded_ratio("cost", "clicks")).alias("cpc"),
-        round_cents(guarded_ratio("transactions", "clicks", 100.0)).alias("conversion_rate"),
-        round_cents(guarded_ratio("revenue", "cost")).alias("roas"))
+    return _creative_totals(current.where(date_between("date", start, end)).groupBy("tenant").agg(*_sums()))
+
+
+def ad_reports(current: DataFrame, start=None, end=None) -> dict[str, DataFrame]:
+    """The four reports above from one pass over the ad table.
+
+    Grouping sets sum campaigns, creatives and stores together.  The sums are
+    written once, in a folder per level, and each report reads its own."""
+    spark = current.sparkSession
+    level = (F.when(F.grouping("ad_id") == 0, "creative").when(F.grouping("date") == 0, "campaign")
+             .otherwise("store").alias("level"))
+    sums = (current.where(date_between("date", start, end))
+            .groupingSets([CAMPAIGN_KEYS, CREATIVE_KEYS, ["tenant"]], *CREATIVE_KEYS).agg(level, *_sums()))
+    path = new_work_dir(spark, "ad-reports")
+    sums.write.partitionBy("level").parquet(path)
+    stored = spark.read.schema(sums.schema).parquet(path)
+    views = {"campaign_results": ("campaign", _campaign_rows), "campaign_summary": ("store", _campaign_totals),
+             "creative_results": ("creative", _creative_rows), "creative_summary": ("store", _creative_totals)}
+    return {name: view(stored.where(F.col("level") == at)) for name, (at, view) in views.items()}
 
 
 def campaign_attribution_gap(current: DataFrame, events: DataFrame, start=None, end=None,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.expressions import (
     NOT_SET, as_date, date_between, guarded_ratio, round_cents, session_key, week_index)
+from storelens.operators.bitmaps import count_members, daily_bitmaps
 from storelens.sources.tables import read_dataset
 
 DEFAULT_AS_OF = dt.date(2025, 11, 30)
@@ -188,8 +189,29 @@ def experiment_significance(impressions: DataFrame, start=None, end=None, alpha:
                          F.coalesce(F.col("p_value") < F.lit(float(alpha)), F.lit(False)).alias("significant"))
 
 
+def experiment_rolling_reach(impressions: DataFrame, days: int = 7) -> DataFrame:
+    """Distinct sessions and users per experiment variant over the ``days`` up
+    to each day with impressions, so that reach can be followed while a test runs.
+
+    Each day's members are stored once as bitmaps and combined for every window,
+    instead of being counted anew for each."""
+    variant = ["tenant", "experiment_id", "experiment_variant"]
+    ahead = F.explode(F.sequence("event_date", F.date_add("event_date", days - 1))).alias("day")
+    reach = impressions.select(*variant, F.col("event_date").alias("day")).distinct()
+    for name, member in (("sessions", _exp_session()), ("users", F.col("user_pseudo_id"))):
+        windows = daily_bitmaps(impressions, variant, "event_date", member).select(*variant, ahead, "bucket", "members")
+        reach = reach.join(count_members(windows, [*variant, "day"], name), [*variant, "day"], "left")
+    none = F.lit(0).cast("bigint")
+    return reach.select(*variant, F.col("day").alias("event_date"), F.coalesce("sessions", none).alias("sessions"),
+                        F.coalesce("users", none).alias("users"))
+
+
 # ---------------------------------------------------------------- jobs
 
+def experiment_rolling_reach_job(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    return experiment_rolling_reach(read_dataset(spark, base_dir, "experiment_impressions"), days)
+
+
 def item_scores_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return item_scores_report(read_dataset(spark, base_dir, "item_scores"))
 
@@ -330,3 +352,13 @@ SELECT v.tenant, v.experiment_id, v.experiment_variant, v.n AS sessions, v.c AS
 FROM arms v JOIN arms k USING (tenant, experiment_id)
 WHERE k.experiment_variant = 'control' AND v.experiment_variant <> 'control'
 """
+
+EXPERIMENT_ROLLING_REACH_SQL = """
+SELECT d.tenant, d.experiment_id, d.experiment_variant, d.event_date,
+  count(DISTINCT e.user_pseudo_id || CAST(e.ga_session_id AS VARCHAR)) AS sessions,
+  count(DISTINCT e.user_pseudo_id) AS users
+FROM (SELECT DISTINCT tenant, experiment_id, experiment_variant, event_date FROM experiment_impressions) d
+JOIN experiment_impressions e ON e.tenant = d.tenant AND e.experiment_id = d.experiment_id
+  AND e.experiment_variant = d.experiment_variant AND e.event_date BETWEEN d.event_date - 6 AND d.event_date
+GROUP BY ALL
+"""

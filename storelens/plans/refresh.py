@@ -124,10 +124,7 @@ def _reports(spark: SparkSession, base_dir: str, start, end, events_table: str |
         "traffic_detail": traffic._display(groups),
         "traffic_summary": traffic.groups_summary(groups),
         "daily_funnel": funnel,
-        "campaign_results": ads.campaign_results(ads_now, start, end),
-        "campaign_summary": ads.campaign_summary(ads_now, start, end),
-        "creative_results": ads.creative_results(ads_now, start, end),
-        "creative_summary": ads.creative_summary(ads_now, start, end),
+        **ads.ad_reports(ads_now, start, end),
         "attributed_orders": orders.attributed_orders(orders_now, start, end, limit=None),
         "orders_summary": orders.orders_summary(orders_now, start, end),
         "recent_purchases": feed,

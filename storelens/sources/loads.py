@@ -19,6 +19,7 @@ from storelens.session import new_work_dir
 from storelens.sources.schemas import CONFIG, DDL, GROWING, column_names, schema_of
 from storelens.sources.store import list_children, path_exists
 from storelens.sources.tables import dataset_path, read_dataset
+from storelens.sources.whole_loads import LoadedTable
 
 EVENT_COLUMNS = column_names("site_events")
 
@@ -61,12 +62,11 @@ def check_columns(spark: SparkSession, files: list[str], dataset: str) -> None:
         list(pool.map(check, files))
 
 
-def stored_near(spark: SparkSession, table_path: str, ddl, new: DataFrame, day: str) -> DataFrame:
+def stored_near(current: DataFrame, new: DataFrame, day: str) -> DataFrame:
     """Rows of a table partitioned by tenant and ``day`` that lie in partitions
     ``new`` touches; the range of days prunes the scan before it starts."""
     touched = new.select("tenant", day).distinct()
     first, last = touched.agg(F.min(day), F.max(day)).first()
-    current = spark.read.schema(ddl).parquet(table_path)
     return current.where(F.col(day).between(F.lit(first), F.lit(last))).join(touched, ["tenant", day], "left_semi")
 
 
@@ -100,7 +100,8 @@ def ingest_site_events(spark: SparkSession, source_path: str, table_path: str,
     # Rows sharing an event_id are identical copies, so a hash distinct keeps one.
     valid = checked.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS).distinct()
     if any(child.startswith("tenant=") for child in list_children(spark, table_path)):
-        known = stored_near(spark, table_path, schema_of("site_events"), valid, "event_date")
+        current = spark.read.schema(schema_of("site_events")).parquet(table_path)
+        known = stored_near(current, valid, "event_date")
         valid = valid.join(known.select("tenant", "event_date", "event_id"),
                            ["tenant", "event_date", "event_id"], "left_anti")
     (valid.select(*EVENT_COLUMNS).hint("rebalance", "tenant", "event_date")
@@ -113,25 +114,31 @@ SALES_COLUMNS = column_names("purchase_items") + ["sale_date"]
 SALES_SCHEMA = DDL["purchase_items"] + ", sale_date DATE"
 
 
+def sales_table(spark: SparkSession, table_path: str) -> LoadedTable:
+    """Purchased item lines by tenant and sale_date, the UTC date of event_timestamp."""
+    return LoadedTable(spark, table_path, SALES_SCHEMA, ("tenant", "sale_date"))
+
+
 def append_purchase_items(spark: SparkSession, items: DataFrame, table_path: str) -> DataFrame:
-    """Append purchased item lines to the sales table partitioned by tenant
-    and sale_date (UTC date of event_timestamp), creating it if absent.
+    """Append purchased item lines to the sales table, creating it if absent.
 
     Exact copies collapse and rows already in the table are skipped, so
     re-running with the same or overlapping input adds nothing, and loading
-    two halves in either order equals loading the whole."""
+    two halves in either order equals loading the whole.  Readers see the
+    load as a whole or not at all."""
     new = items.distinct().withColumn("sale_date", utc_date("event_timestamp"))
-    if path_exists(spark, table_path):
+
+    def unseen(current: DataFrame | None) -> DataFrame:
+        if current is None:
+            return new
         # Written once, because finding their days and known rows reads them again.
         path = new_work_dir(spark, "new-sales")
         new.write.parquet(path)
-        new = spark.read.schema(new.schema).parquet(path)
-        current = stored_near(spark, table_path, SALES_SCHEMA, new, "sale_date")
-        cond = [new[c].eqNullSafe(current[c]) for c in SALES_COLUMNS]
-        new = new.join(current, cond, "left_anti")
-    (new.select(*SALES_COLUMNS).hint("rebalance", "tenant", "sale_date")
-     .write.mode("append").partitionBy("tenant", "sale_date").parquet(table_path))
-    return spark.read.schema(SALES_SCHEMA).parquet(table_path).select(*SALES_COLUMNS)
+        batch = spark.read.schema(new.schema).parquet(path)
+        known = stored_near(current, batch, "sale_date")
+        return batch.join(known, [batch[c].eqNullSafe(known[c]) for c in SALES_COLUMNS], "left_anti")
+
+    return sales_table(spark, table_path).append(unseen)
 
 
 def export_by_tenant(spark: SparkSession, base_dir: str, out_dir: str,

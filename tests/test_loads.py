@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from storelens.plans import ads, orders
-from storelens.sources import loads
+from storelens.sources import loads, whole_loads
 from storelens.sources.tables import read_dataset
 from tests.compare import assert_same_rows, spark_rows
 
@@ -74,12 +74,29 @@ def test_appends_read_only_touched_days(spark, odd_dir, scratch):
     items = read_dataset(spark, odd_dir, "purchase_items").where(F.col("tenant").isin(*STORES))
     sales = loads.append_purchase_items(spark, items, table)
     day = sales.agg(F.max("sale_date")).first()[0]
-    near = loads.stored_near(spark, table, loads.SALES_SCHEMA, sales.where(F.col("sale_date") == day), "sale_date")
+    near = loads.stored_near(loads.sales_table(spark, table).read(), sales.where(F.col("sale_date") == day), "sale_date")
     assert {r.sale_date for r in near.select("sale_date").distinct().collect()} == {day}
     plan = near._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(sale_date" in plan
 
 
+def test_stopped_append_leaves_the_table_as_it_was(spark, odd_dir, scratch, monkeypatch):
+    items = read_dataset(spark, odd_dir, "purchase_items").where(F.col("tenant").isin(*STORES))
+    early = items.where(F.hash("item_id") % 2 == 0)
+    before = spark_rows(loads.append_purchase_items(spark, early, scratch))[1]
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(whole_loads, "create_file", stopped)  # all rows are written, the commit is not
+        with pytest.raises(RuntimeError):
+            loads.append_purchase_items(spark, items, scratch)
+    table = loads.sales_table(spark, scratch)
+    assert_same_rows(spark_rows(table.read())[1], before, "after a stop")
+    loads.append_purchase_items(spark, items, scratch)
+    assert table.read().count() == items.distinct().count()
+
+
 def test_tied_ad_loads_keep_different_rows(spark, odd_dir, scratch):
     one = read_dataset(spark, odd_dir, "ad_daily").limit(1)
     other = one.withColumn("cost", F.lit(987.5))

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from storelens.plans import (admin, ads, baskets, catalog, channel, growth, live, loads, orders, purchases,
+from storelens.plans import (admin, ads, baskets, catalog, channel, growth, leads, live, loads, orders, purchases,
                              refresh, sessions, traffic)
 from tests.compare import assert_matches_sql
 
@@ -57,6 +57,8 @@ CASES = [
     (catalog.shipping_summary_job, catalog.SHIPPING_SUMMARY_SQL),
     (catalog.freight_failure_by_region_job, catalog.FREIGHT_FAILURE_BY_REGION_SQL),
     (catalog.experiment_results_job, catalog.EXPERIMENT_RESULTS_SQL),
+    (catalog.experiment_rolling_reach_job, catalog.EXPERIMENT_ROLLING_REACH_SQL),
+    (leads.lead_orders_near_job, leads.LEAD_ORDERS_NEAR_SQL),
     (catalog.experiment_variant_totals_job, catalog.EXPERIMENT_VARIANT_TOTALS_SQL),
     (admin.entitled_tenants_job, admin.ENTITLED_TENANTS_SQL),
     (admin.goals_with_defaults_job, admin.GOALS_WITH_DEFAULTS_SQL),

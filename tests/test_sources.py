@@ -8,10 +8,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.plans import purchases, refresh
+from storelens.plans import ads, leads, purchases, refresh
 from storelens.sources.daily import DailyReport
 from storelens.sources.materialize import materialize_report, report_key
 from storelens.sources.tables import optional_columns, read_dataset
+from storelens.sources.two_dates import TwoDateTable
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -106,3 +107,24 @@ def test_daily_report_after_failures_removals_and_merges(spark, scratch):
     assert values(stored.refresh(more)) == ({"2025-01-01": 1, "2025-01-02": 4, "None": 4}, ["2025-01-02"])
     assert values(stored.refresh(more.where("v <> 1"))) == ({"2025-01-02": 4, "None": 4}, [])
     assert values(stored.refresh(more)) == ({"2025-01-01": 1, "2025-01-02": 4, "None": 4}, ["2025-01-01"])
+
+
+def test_either_date_opens_few_files(spark, sf001, scratch):
+    pairs = read_dataset(spark, sf001, "lead_orders")
+    table = TwoDateTable(spark, scratch, "subscribe_timestamp", "purchase_timestamp")
+    table.write(pairs, files=64)
+    assert len(table.files_near()) > 32 and table.near().count() == pairs.count()
+    for start, end in (("2025-11-24", "2025-11-30"), ("2025-10-06", "2025-10-12"), (None, "2025-09-07")):
+        wanted = leads.leads_in_range(pairs, start, end)
+        assert leads.leads_in_range(table.near(start, end), start, end).exceptAll(wanted).isEmpty()
+        assert leads.leads_in_range(table.near(start, end), start, end).count() == wanted.count()
+        assert len(table.files_near(start, end)) < len(table.files_near()) / 2
+    assert table.near("1999-01-01", "1999-01-02").isEmpty()
+
+
+def test_ad_reports_read_the_table_once(spark, odd_dir):
+    current = ads.current_ad_results(read_dataset(spark, odd_dir, "ad_daily"))
+    for name, report in ads.ad_reports(current, "2025-10-01", "2025-11-15").items():
+        alone = getattr(ads, name)(current, "2025-10-01", "2025-11-15")
+        assert report.columns == alone.columns
+        assert_same_rows(spark_rows(report)[1], spark_rows(alone)[1], name, abs_tol=0.0101)
