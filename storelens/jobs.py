@@ -11,7 +11,7 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.plans import (admin, ads, baskets, catalog, channel, forecast, growth, leads, live, loads,
-                             orders, purchases, refresh, sessions, traffic)
+                             orders, purchases, refresh, sessions, traffic, watch)
 
 JOBS = {
     "channel_performance": channel.channel_performance_job,
@@ -103,6 +103,10 @@ JOBS = {
     "hourly_conversion_profile": traffic.hourly_conversion_profile_job,
     "landing_page_conversion": sessions.landing_page_conversion_job,
     "source_medium_trend": growth.source_medium_trend_job,
+    "daily_metric_anomalies": watch.daily_metric_anomalies_job,
+    "store_benchmarks": watch.store_benchmarks_job,
+    "experiment_validity": watch.experiment_validity_job,
+    "traffic_name_map": watch.traffic_name_map_job,
     "acquisition_payback": growth.acquisition_payback_job,
     "data_driven_attribution": growth.data_driven_attribution_job,
     "budget_allocation": growth.budget_allocation_job,
