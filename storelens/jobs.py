@@ -10,7 +10,7 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import (admin, ads, baskets, catalog, channel, forecast, growth, leads, live, loads,
+from storelens.plans import (admin, ads, baskets, catalog, channel, customers, forecast, growth, leads, live, loads,
                              orders, purchases, refresh, sessions, traffic, watch)
 
 JOBS = {
@@ -103,6 +103,9 @@ JOBS = {
     "hourly_conversion_profile": traffic.hourly_conversion_profile_job,
     "landing_page_conversion": sessions.landing_page_conversion_job,
     "source_medium_trend": growth.source_medium_trend_job,
+    "customer_segments": customers.customer_segments_job,
+    "ad_click_conversions": customers.ad_click_conversions_job,
+    "conversion_paths": customers.conversion_paths_job,
     "daily_metric_anomalies": watch.daily_metric_anomalies_job,
     "store_benchmarks": watch.store_benchmarks_job,
     "experiment_validity": watch.experiment_validity_job,
