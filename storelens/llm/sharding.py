@@ -93,8 +93,11 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
-    """Write ``docs`` (unique ``doc_id``) below ``path``, one folder and file per shard."""
-    shards = assign_shards(docs, limit).select("doc_id", "shard")
+    """Write ``docs`` (unique ``doc_id``) below ``path``, one folder and file per shard.
+
+    Folders are named ``s`` and the shard's digits: read back as numbers, shards
+    that differ in leading zeros would become one."""
+    shards = assign_shards(docs, limit).select("doc_id", F.concat(F.lit("s"), "shard").alias("shard"))
     docs.join(shards, "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
 
 
