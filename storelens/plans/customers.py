@@ -14,6 +14,7 @@ from storelens.operators.dedup import distinct_events
 from storelens.plans.orders import current_orders
 from storelens.plans.sessions import SESSION_SUMMARY_SQL, TRANSACTION_SEQUENCE_SQL, first_purchases, session_summary
 from storelens.session import checkpoint_root
+from storelens.sources.store import stored_once
 from storelens.sources.tables import read_dataset
 
 SCORES = {"recency_score": ("days_since_order", False), "frequency_score": ("orders", True), "monetary_score": ("revenue", True)}
@@ -86,20 +87,39 @@ def conversion_paths(sessions: DataFrame) -> DataFrame:
 
     ``sessions`` is the session table.  A visitor's visits form journeys; a visit
     with orders ends its journey.  Neighbouring visits from one source count as
-    one step of the path."""
-    visitor = ["tenant", "user_pseudo_id"]
-    before = Window.partitionBy(*visitor).orderBy("session_start", "ga_session_id").rowsBetween(Window.unboundedPreceding, -1)
-    won = F.col("orders") > 0
-    steps = sessions.withColumn("journey", F.coalesce(F.count_if(won).over(before), F.lit(0)))
-    visit = F.struct("session_start", "ga_session_id", blank_to("source", NOT_SET).alias("channel"))
-    journeys = steps.groupBy(*visitor, "journey").agg(
-        F.array_sort(F.collect_list(visit)).alias("visits"), F.sum("orders").alias("orders"),
-        F.sum(F.when(won, nan_to_zero("revenue")).otherwise(0.0)).alias("revenue"),
-        (F.max(F.unix_micros("session_start")) - F.min(F.unix_micros("session_start"))).alias("micros"))
-    channels = F.col("visits.channel")
-    path = F.filter(channels, lambda c, i: (i == 0) | (c != F.get(channels, i - 1)))
-    taken = journeys.select("tenant", path.alias("path"), won.alias("won"), "orders", "revenue", F.size("visits").alias("n"), "micros")
-    return taken.groupBy("tenant", "path").agg(
+    one step of the path.
+
+    Visits are ordered within an hour, and what came before it is carried over
+    from the visitor's table of hours, so no task sorts all visits of one visitor.
+    A lost journey counts only where a converted one took the same path, so steps
+    are collected for journeys with as many steps as some converted one."""
+    # Structs as keys: unlike plain columns, those with a null inside match in a join.
+    visits = stored_once(sessions.select(
+        F.struct("tenant", "user_pseudo_id").alias("visitor"), F.struct(utc_hour_bucket("session_start").alias("at")).alias("hour"),
+        F.col("session_start").alias("t"), F.col("ga_session_id").alias("id"), blank_to("source", NOT_SET).alias("channel"),
+        (F.col("orders") > 0).alias("won"), "orders", nan_to_zero("revenue").alias("revenue")), "visits")
+    visit = F.struct("t", "id", "channel", "won")
+    by_hour, inside = Window.partitionBy("visitor").orderBy("hour"), Window.partitionBy("visitor", "hour").orderBy("t", "id")
+
+    def so_far(count, window):
+        return F.coalesce(count.over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    hours = visits.groupBy("visitor", "hour").agg(F.max(visit).alias("last"), F.count_if("won").alias("wins")).select(
+        "visitor", "hour", F.lag("last").over(by_hour).alias("carried"), so_far(F.sum("wins"), by_hour).alias("earlier_wins"))
+    placed = visits.withColumns({"near": F.lag(visit).over(inside), "wins": so_far(F.count_if("won"), inside)}) \
+        .join(hours, ["visitor", "hour"]).withColumn("prev", F.coalesce("near", "carried"))
+    turns = F.col("prev").isNull() | F.col("prev.won") | (F.col("channel") != F.col("prev.channel"))
+    visits = stored_once(placed.select("visitor", (F.col("earlier_wins") + F.col("wins")).alias("journey"), "t", "id", "channel",
+                                       "won", "orders", "revenue", turns.alias("turns")), "journeys")
+
+    journeys = visits.groupBy("visitor", "journey").agg(
+        F.max("won").alias("won"), F.sum("orders").alias("orders"), F.sum(F.when(F.col("won"), F.col("revenue")).otherwise(0.0)).alias("revenue"),
+        F.count(F.lit(1)).alias("n"), (F.max(F.unix_micros("t")) - F.min(F.unix_micros("t"))).alias("micros"),
+        F.struct("visitor.tenant", F.count_if("turns").alias("steps")).alias("size"))
+    counted = journeys.join(journeys.where("won").select("size").distinct(), "size", "left_semi")
+    paths = visits.where("turns").join(counted.select("visitor", "journey"), ["visitor", "journey"], "left_semi") \
+        .groupBy("visitor", "journey").agg(F.array_sort(F.collect_list(F.struct("t", "id", "channel")))["channel"].alias("path"))
+    return counted.join(paths, ["visitor", "journey"]).groupBy(F.col("visitor.tenant").alias("tenant"), "path").agg(
         F.count(F.lit(1)).alias("journeys"), F.count_if("won").cast("bigint").alias("converted_journeys"),
         F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.avg(F.when(F.col("won"), F.col("n"))).alias("average_visits"),
         (F.avg(F.when(F.col("won"), F.col("micros"))) / MICROS_PER_DAY).alias("average_days")).where(F.col("converted_journeys") > 0)
