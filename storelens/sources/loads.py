@@ -70,6 +70,19 @@ def stored_near(current: DataFrame, new: DataFrame, day: str) -> DataFrame:
     return current.where(F.col(day).between(F.lit(first), F.lit(last))).join(touched, ["tenant", day], "left_semi")
 
 
+def unique_by_store_day(events: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Events without copies, gathered by tenant and event_date for writing.
+
+    Copies share their store and day, so one shuffle serves both purposes.  Days
+    of more than ``rows_per_task`` rows are dealt over several tasks by event_id;
+    there are few of them, so their list is small enough for every task."""
+    day = ["tenant", "event_date"]
+    large = events.groupBy(*day).agg(F.ceil(F.count(F.lit(1)) / rows_per_task).alias("__parts")).where(F.col("__parts") > 1)
+    part = F.coalesce(F.pmod(F.xxhash64("event_id"), "__parts"), F.lit(0))
+    return (events.join(F.broadcast(large), day, "left").select(*events.columns, part.alias("__part"))
+            .repartition(*day, "__part").distinct().drop("__part"))
+
+
 def ingest_site_events(spark: SparkSession, source_path: str, table_path: str,
                        quarantine_path: str) -> DataFrame:
     """Load raw event files into the clean event table.
@@ -97,14 +110,14 @@ def ingest_site_events(spark: SparkSession, source_path: str, table_path: str,
     name = hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
     (checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite")
      .option("partitionOverwriteMode", "static").parquet(f"{quarantine_path.rstrip('/')}/batch={name}"))
-    # Rows sharing an event_id are identical copies, so a hash distinct keeps one.
-    valid = checked.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS).distinct()
+    valid = checked.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS)
     if any(child.startswith("tenant=") for child in list_children(spark, table_path)):
         current = spark.read.schema(schema_of("site_events")).parquet(table_path)
         known = stored_near(current, valid, "event_date")
         valid = valid.join(known.select("tenant", "event_date", "event_id"),
                            ["tenant", "event_date", "event_id"], "left_anti")
-    (valid.select(*EVENT_COLUMNS).hint("rebalance", "tenant", "event_date")
+    # Rows sharing an event_id are identical copies, so a hash distinct keeps one.
+    (unique_by_store_day(valid.select(*EVENT_COLUMNS))
      .write.mode("append").partitionBy("tenant", "event_date").parquet(table_path))
     spark.createDataFrame(files).write.mode("append").parquet(log)
     return spark.read.schema(schema_of("site_events")).parquet(table_path).select(*EVENT_COLUMNS)

@@ -139,3 +139,15 @@ def test_current_tables_are_idempotent(spark, odd_dir, scratch):
     assert_same_rows(first, mixed, "ads with older loads")
     cur = orders.current_orders(read_dataset(spark, odd_dir, "order_touches"))
     assert_same_rows(spark_rows(cur)[1], spark_rows(orders.current_orders(cur))[1], "orders")
+
+
+def test_copies_and_folders_take_one_shuffle(spark):
+    events = spark.range(3000).selectExpr("id % 1000 AS event_id", "if(id % 1000 < 900, 'large', 'small') AS tenant",
+                                          "date_add(DATE '2025-11-01', int(id % 2)) AS event_date")
+    unique = loads.unique_by_store_day(events, rows_per_task=1000)
+    plan = unique._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the rows, and their number per store and day
+    tasks = unique.select("tenant", "event_id", F.spark_partition_id().alias("task"))
+    assert sorted(r.event_id for r in tasks.collect()) == list(range(1000))
+    counted = {r.tenant: r.n for r in loads.unique_by_store_day(events, 100).groupBy("tenant").agg(F.count("*").alias("n")).collect()}
+    assert counted == {"large": 900, "small": 100}
