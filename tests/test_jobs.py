@@ -8,7 +8,8 @@ import inspect
 import pytest
 
 from storelens.jobs import JOBS, _parse, run_job
-from storelens.plans.refresh import daily_report_refresh
+from storelens.plans.refresh import daily_report_refresh, unique_events
+from storelens.sources.tables import read_dataset
 from tests.compare import assert_same_rows, spark_rows
 
 PAGED = {name for name, job in JOBS.items() if "limit" in inspect.signature(job).parameters}
@@ -44,3 +45,10 @@ def test_refresh_writes_what_each_report_returns(spark, odd_dir, scratch):
         columns = [c for c in own.columns if c not in ("total_rows", "has_more")]   # of a page, not of the report
         got = spark.read.schema(own.schema).parquet(r.path).select(*columns)
         assert_same_rows(spark_rows(got)[1], spark_rows(own.select(*columns))[1], r.report, abs_tol=0.0101)
+
+
+def test_events_without_copies_are_stored_once(spark, odd_dir):
+    events = unique_events(spark, odd_dir)
+    assert "Exchange" not in events._jdf.queryExecution().executedPlan().toString()
+    raw = read_dataset(spark, odd_dir, "site_events")
+    assert events.count() == raw.select("event_id").distinct().count() < raw.count()
