@@ -8,7 +8,8 @@ import inspect
 import pytest
 
 from storelens.jobs import JOBS, _parse, run_job
-from storelens.plans.refresh import daily_report_refresh, unique_events
+from storelens.plans.refresh import EVENT_REPORTS, daily_report_refresh, stored_report, unique_events
+from storelens.sources.materialize import ReportStore
 from storelens.sources.tables import read_dataset
 from tests.compare import assert_same_rows, spark_rows
 
@@ -52,3 +53,10 @@ def test_events_without_copies_are_stored_once(spark, odd_dir):
     assert "Exchange" not in events._jdf.queryExecution().executedPlan().toString()
     raw = read_dataset(spark, odd_dir, "site_events")
     assert events.count() == raw.select("event_id").distinct().count() < raw.count()
+
+
+@pytest.mark.parametrize("name", EVENT_REPORTS)
+def test_stored_reports_from_shared_events(spark, odd_dir, scratch, name):
+    shared = stored_report(ReportStore(spark, f"{scratch}/a"), odd_dir, name, events=unique_events(spark, odd_dir))
+    alone = stored_report(ReportStore(spark, f"{scratch}/b"), odd_dir, name)
+    assert_same_rows(spark_rows(shared)[1], spark_rows(alone)[1], name, abs_tol=0.0101)
