order_touch_attribution: store only buyers' visits, with the columns in use

Symptom: Finding each order's touches shuffled 562 MB for 0.10 GB of tables, several times what it reads.
Evidence: The whole session table was stored with all columns, so every event was shuffled first to remove copies (242 MB), and four later steps each shuffled all 474,538 visits again to find those of buyers.
Fix: The session table is cut to the columns in use and to the visits of buyers before it is stored. The start and entry of a visit are minima that copies do not change, so Spark drops the shuffle that removes copies. Touches are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 940 -> 554 s, shuffle 5.96 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.75 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 3377 -> 2076 s, shuffle 36.23 -> 11.80 GB, spill 0.00 -> 0.00 GB, read 10.65 -> 10.53 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 791 -> 605 MB; with hot keys, at 1 GB of input CPU 936 -> 671 s, shuffle 7.00 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.68 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 604 -> 537 MB.

@@ -213,7 +213,7 @@ def order_touch_attribution(events: DataFrame, sessions: DataFrame | None = None
     (a running ``max`` over the small per-hour table).  No order is paired
     with all of its buyer's sessions, and only buyers' sessions are read.
 
-    The session table and the orders feed several branches of the plan;
+    The buyers' sessions and the orders feed several branches of the plan;
     with ``materialize`` they are checkpointed once (to the shared checkpoint
     folder) instead of being recomputed by each branch."""
     orders = first_purchases(events, already_unique).withColumnRenamed("first_seen", "order_time")
@@ -221,10 +221,13 @@ def order_touch_attribution(events: DataFrame, sessions: DataFrame | None = None
     if materialize:
         checkpoint_root(events.sparkSession)
         orders = orders.checkpoint()
-        if sessions is None:
-            sess = sess.checkpoint()
     buyers = orders.select("tenant", "user_pseudo_id").distinct()
-    sess = sess.join(buyers, ["tenant", "user_pseudo_id"], "left_semi")
+    # Cut to these columns before it is stored, the session table needs minima only; copies of
+    # events do not change them, so Spark's optimizer leaves out the shuffle that removes copies.
+    sess = sess.select(*SESSION_KEY, "session_start", "source", "medium", "campaign") \
+        .join(buyers, ["tenant", "user_pseudo_id"], "left_semi")
+    if materialize:
+        sess = sess.checkpoint()
     touch = F.struct(F.col("session_start").alias("t"), (-F.col("ga_session_id")).alias("neg_id"),
                      "source", "medium", "campaign")
     s_rows = sess.select("tenant", "user_pseudo_id", utc_hour_bucket("session_start").alias("day"),
