conversion_paths: build the session table without moving every event

Symptom: Finding the paths to an order shuffled 576 MB for 0.10 GB of tables, several times what it reads.
Evidence: The session table caused 427 MB of it. All events were shuffled to remove copies, then by visit and order, then by visit, though copies matter only to a visit's number of events and its revenue. Later, journeys were worked out three times.
Fix: A visit's start, end and entry are combined within each task first and shuffled once; orders and revenue come from the few purchase rows, read in a second, narrow scan. Journeys and their steps are joined once. Results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 717 s, shuffle 6.12 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.69 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 3272 -> 2354 s, shuffle 37.34 -> 16.59 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 10.25 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 1 GB of input CPU 945 -> 779 s, shuffle 6.89 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.98 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 604 -> 537 MB.

@@ -116,10 +116,10 @@ def conversion_paths(sessions: DataFrame) -> DataFrame:
         F.max("won").alias("won"), F.sum("orders").alias("orders"), F.sum(F.when(F.col("won"), F.col("revenue")).otherwise(0.0)).alias("revenue"),
         F.count(F.lit(1)).alias("n"), (F.max(F.unix_micros("t")) - F.min(F.unix_micros("t"))).alias("micros"),
         F.struct("visitor.tenant", F.count_if("turns").alias("steps")).alias("size"))
-    counted = journeys.join(journeys.where("won").select("size").distinct(), "size", "left_semi")
-    paths = visits.where("turns").join(counted.select("visitor", "journey"), ["visitor", "journey"], "left_semi") \
-        .groupBy("visitor", "journey").agg(F.array_sort(F.collect_list(F.struct("t", "id", "channel")))["channel"].alias("path"))
-    return counted.join(paths, ["visitor", "journey"]).groupBy(F.col("visitor.tenant").alias("tenant"), "path").agg(
+    counted = journeys.join(journeys.where("won").select("size").distinct(), "size", "left_semi").drop("size")
+    paths = visits.where("turns").select("visitor", "journey", "t", "id", "channel").join(counted, ["visitor", "journey"]) \
+        .groupBy(*counted.columns).agg(F.array_sort(F.collect_list(F.struct("t", "id", "channel")))["channel"].alias("path"))
+    return paths.groupBy(F.col("visitor.tenant").alias("tenant"), "path").agg(
         F.count(F.lit(1)).alias("journeys"), F.count_if("won").cast("bigint").alias("converted_journeys"),
         F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.avg(F.when(F.col("won"), F.col("n"))).alias("average_visits"),
         (F.avg(F.when(F.col("won"), F.col("micros"))) / MICROS_PER_DAY).alias("average_days")).where(F.col("converted_journeys") > 0)

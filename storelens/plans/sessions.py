@@ -25,29 +25,30 @@ def session_summary(events: DataFrame, already_unique: bool = False) -> DataFram
     purchase orders and net revenue.  Paid-media rows and rows without a
     user or session id are skipped.
 
-    Orders are distinct transaction ids, counted in two aggregation stages;
-    the entry event is the minimum of (created_at, event_id, ...), an
-    aggregate with a map-side partial step."""
+    Start, end and entry event are minima and maxima, which tasks work out for
+    their own rows before the shuffle; the entry event is the minimum of
+    (created_at, event_id, ...).  Orders are distinct transaction ids.  They and
+    the revenue come from the few purchase rows alone, so that Spark leaves out
+    what a report does not use: the purchases, or, without ``events``, the
+    shuffle of all events that removes copies."""
     ev = events.where((F.col("event_name") != "paid_media") & F.col("user_pseudo_id").isNotNull()
                       & F.col("ga_session_id").isNotNull())
-    ev = distinct_events(ev, [*SESSION_KEY, "created_at", "event_name", "page_location", "source",
-                              "medium", "campaign", "transaction_id", "value", "total_discounts",
-                              "shipping_value"], already_unique)
-    buy = F.col("event_name") == "purchase"
+    # A struct as key: unlike plain columns, one with a null inside matches in a join.
+    visit = F.struct(*SESSION_KEY).alias("visit")
     entry = F.struct("created_at", "event_id", "page_location", "source", "medium", "campaign")
-    stage1 = ev.groupBy(*SESSION_KEY, F.when(buy, F.col("transaction_id")).alias("txn")).agg(
-        F.min("created_at").alias("start"), F.max("created_at").alias("end"),
-        F.count(F.lit(1)).alias("n"), F.min(entry).alias("entry"),
-        F.sum(F.when(buy, net_revenue())).alias("revenue"))
-    stage2 = stage1.groupBy(*SESSION_KEY).agg(
-        F.min("start").alias("session_start"), F.max("end").alias("session_end"),
-        F.sum("n").alias("events"), F.min("entry").alias("entry"),
-        F.count("txn").alias("orders"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
-    return stage2.select(*SESSION_KEY, "session_start", "session_end",
-                         F.col("events").cast("bigint").alias("events"),
-                         F.col("entry.page_location").alias("landing_page"),
-                         F.col("entry.source").alias("source"), F.col("entry.medium").alias("medium"),
-                         F.col("entry.campaign").alias("campaign"), "orders", "revenue")
+    visits = distinct_events(ev, [*SESSION_KEY, "created_at", "page_location", "source", "medium", "campaign"],
+                             already_unique).groupBy(visit).agg(
+        F.min("created_at").alias("session_start"), F.max("created_at").alias("session_end"),
+        F.count(F.lit(1)).alias("events"), F.min(entry).alias("entry"))
+    buys = distinct_events(ev.where(F.col("event_name") == "purchase"),
+                           [*SESSION_KEY, "transaction_id", "value", "total_discounts", "shipping_value"], already_unique)
+    sales = buys.groupBy(visit, "transaction_id").agg(F.sum(net_revenue()).alias("revenue")) \
+        .groupBy("visit").agg(F.count("transaction_id").alias("orders"), F.sum("revenue").alias("revenue"))
+    return visits.join(sales, "visit", "left").select(
+        "visit.*", "session_start", "session_end", "events", F.col("entry.page_location").alias("landing_page"),
+        F.col("entry.source").alias("source"), F.col("entry.medium").alias("medium"),
+        F.col("entry.campaign").alias("campaign"), F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
 
 
 def first_purchases(events: DataFrame, already_unique: bool = False) -> DataFrame:

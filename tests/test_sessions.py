@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from storelens.plans import sessions
 from storelens.sources.schemas import schema_of
 
@@ -32,3 +34,17 @@ def test_touches_store_only_the_columns_they_need(spark):
     found = sessions.order_touch_attribution(invented_events(spark))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Scan ExistingRDD" in plan and "session_start" in plan and "landing_page" not in plan
+
+
+def test_visits_of_repeated_events_and_of_no_store(spark):
+    events = invented_events(spark)
+    nowhere = events.withColumn("tenant", F.lit(None).cast("string"))
+    found = sessions.session_summary(events.union(nowhere).union(nowhere)).select(
+        "tenant", "ga_session_id", "events", "source", "orders", "revenue").collect()
+    visits = [(1, 2, "google", 0, 0.0), (2, 2, None, 1, 10.0), (3, 1, "late", 0, 0.0), (5, 1, "google", 0, 0.0)]
+    assert sorted(map(tuple, found), key=str) == sorted([(t, *v) for t in (None, "shop") for v in visits], key=str)
+
+
+def test_entries_of_visits_take_one_shuffle(spark):
+    entries = sessions.session_summary(invented_events(spark)).select(*sessions.SESSION_KEY, "session_start", "source")
+    assert entries._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
