@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from storelens.functions.expressions import utc_date
 from storelens.session import new_work_dir
 from storelens.sources.schemas import CONFIG, DDL, GROWING, column_names, schema_of
-from storelens.sources.store import list_children, path_exists
+from storelens.sources.store import list_children, path_exists, stored_once
 from storelens.sources.tables import dataset_path, read_dataset
 from storelens.sources.whole_loads import LoadedTable
 
@@ -70,14 +70,28 @@ def stored_near(current: DataFrame, new: DataFrame, day: str) -> DataFrame:
     return current.where(F.col(day).between(F.lit(first), F.lit(last))).join(touched, ["tenant", day], "left_semi")
 
 
-def unique_by_store_day(events: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+def rejects_and_days(checked: DataFrame) -> DataFrame:
+    """The number of ``rows`` without a ``reject_reason`` per store and day, and each
+    row with one as a line of its own: whole in ``rejected``, with a ``number``.
+
+    Stored, so that one scan of the batch serves both."""
+    bad = F.col("reject_reason").isNotNull()
+    return stored_once(
+        checked.select("tenant", "event_date", F.when(bad, F.monotonically_increasing_id()).alias("number"),
+                       F.when(bad, F.struct(*checked.columns)).alias("rejected"))
+        .groupBy("tenant", "event_date", "number", "rejected").agg(F.count(F.lit(1)).alias("rows")), "checked-events")
+
+
+def unique_by_store_day(events: DataFrame, rows_per_task: int = 1_000_000, days: DataFrame | None = None) -> DataFrame:
     """Events without copies, gathered by tenant and event_date for writing.
 
     Copies share their store and day, so one shuffle serves both purposes.  Days
     of more than ``rows_per_task`` rows are dealt over several tasks by event_id;
-    there are few of them, so their list is small enough for every task."""
+    there are few of them, so their list is small enough for every task.  ``days``
+    gives the number of ``rows`` per store and day where it is known already."""
     day = ["tenant", "event_date"]
-    large = events.groupBy(*day).agg(F.ceil(F.count(F.lit(1)) / rows_per_task).alias("__parts")).where(F.col("__parts") > 1)
+    counted = events.groupBy(*day).agg(F.count(F.lit(1)).alias("rows")) if days is None else days
+    large = counted.select(*day, F.ceil(F.col("rows") / rows_per_task).alias("__parts")).where(F.col("__parts") > 1)
     part = F.coalesce(F.pmod(F.xxhash64("event_id"), "__parts"), F.lit(0))
     return (events.join(F.broadcast(large), day, "left").select(*events.columns, part.alias("__part"))
             .repartition(*day, "__part").distinct().drop("__part"))
@@ -104,20 +118,22 @@ def ingest_site_events(spark: SparkSession, source_path: str, table_path: str,
     paths = sorted(f.path for f in files)
     check_columns(spark, paths, "site_events")
     batch = spark.read.schema(schema_of("site_events")).parquet(*paths)
-    # The source files do not change during a run, so the two writes below
-    # may each re-read them; that costs less than materialising a copy.
+    # The source files do not change during a run, so they are read twice, to check
+    # and to load them; that costs less than materialising a copy.
     checked = batch.withColumn("reject_reason", event_reject_reason(batch))
     name = hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
-    (checked.where(F.col("reject_reason").isNotNull()).write.mode("overwrite")
+    found = rejects_and_days(checked)
+    days = found.where(F.col("number").isNull()).select("tenant", "event_date", "rows")
+    (found.where(F.col("number").isNotNull()).select("rejected.*").write.mode("overwrite")
      .option("partitionOverwriteMode", "static").parquet(f"{quarantine_path.rstrip('/')}/batch={name}"))
     valid = checked.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS)
     if any(child.startswith("tenant=") for child in list_children(spark, table_path)):
         current = spark.read.schema(schema_of("site_events")).parquet(table_path)
-        known = stored_near(current, valid, "event_date")
+        known = stored_near(current, days, "event_date")
         valid = valid.join(known.select("tenant", "event_date", "event_id"),
                            ["tenant", "event_date", "event_id"], "left_anti")
     # Rows sharing an event_id are identical copies, so a hash distinct keeps one.
-    (unique_by_store_day(valid.select(*EVENT_COLUMNS))
+    (unique_by_store_day(valid.select(*EVENT_COLUMNS), days=days)
      .write.mode("append").partitionBy("tenant", "event_date").parquet(table_path))
     spark.createDataFrame(files).write.mode("append").parquet(log)
     return spark.read.schema(schema_of("site_events")).parquet(table_path).select(*EVENT_COLUMNS)

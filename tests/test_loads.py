@@ -151,3 +151,29 @@ def test_copies_and_folders_take_one_shuffle(spark):
     assert sorted(r.event_id for r in tasks.collect()) == list(range(1000))
     counted = {r.tenant: r.n for r in loads.unique_by_store_day(events, 100).groupBy("tenant").agg(F.count("*").alias("n")).collect()}
     assert counted == {"large": 900, "small": 100}
+
+
+def test_checked_events_keep_equal_rejected_rows(spark):
+    """Invented rows: two equal ones without a store, one without a day, and valid ones."""
+    checked = spark.sql("""SELECT * FROM VALUES (1, NULL, DATE '2025-11-01', 'missing tenant'), (1, NULL, DATE '2025-11-01', 'missing tenant'),
+        (2, 'shop', NULL, 'no date'), (3, 'shop', DATE '2025-11-01', NULL), (3, 'shop', DATE '2025-11-01', NULL),
+        (4, 'shop', DATE '2025-11-02', NULL) AS t(event_id, tenant, event_date, reject_reason)""")
+    found = loads.rejects_and_days(checked)
+    rejected = found.where(F.col("number").isNotNull()).select("rejected.*").orderBy("event_id")
+    assert rejected.columns == checked.columns
+    assert [(r.event_id, r.reject_reason) for r in rejected.collect()] == [(1, "missing tenant"), (1, "missing tenant"), (2, "no date")]
+    days = found.where(F.col("number").isNull()).orderBy("event_date").collect()
+    assert [(r.tenant, r.event_date.day, r.rows) for r in days] == [("shop", 1, 2), ("shop", 2, 1)]
+
+
+def test_load_scans_checked_events_once(spark, odd_dir, scratch, monkeypatch):
+    plans, gather = [], loads.unique_by_store_day
+
+    def watched(*args, **kwargs):
+        rows = gather(*args, **kwargs)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(loads, "unique_by_store_day", watched)
+    loads.ingest_site_events(spark, small_events(spark, odd_dir, scratch), os.path.join(scratch, "e"), os.path.join(scratch, "q"))
+    assert [p.count("FileScan parquet [event_id") for p in plans] == [1]
